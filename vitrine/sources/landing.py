@@ -48,7 +48,7 @@ def parse_bodies(records: DataFrame) -> DataFrame:
     )
 
 
-def range_sorted(records: DataFrame, order: list[str], n_parts: int) -> DataFrame:
+def range_sorted(records: DataFrame, order: list, n_parts: int) -> DataFrame:
     """Range-partition and sort by `order`, tagging each row with its partition and position.
 
     Range partitioning splits even one huge file across many tasks, unlike a
@@ -82,3 +82,19 @@ def attach_dense_index(tagged: DataFrame, name: str = "src_index") -> DataFrame:
         .withColumn(name, F.col("_offset") + F.col("_pos"))
         .drop("_part", "_pos", "_offset")
     )
+
+
+def attach_group_ordinal(tagged: DataFrame, group: list[str], name: str = "ordinal") -> DataFrame:
+    """1-based position within each group of a range-sorted, materialised frame (see `range_sorted`).
+
+    Rows of one group are contiguous within a partition; offsets come from a
+    table of (partition, group) counts, bounded by partitions x groups.
+    """
+    counts = tagged.groupBy("_part", *group).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
+    w = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
+    return (
+        tagged.join(F.broadcast(offsets), ["_part", *group])
+        .withColumn(name, F.col("_offset") + F.col("_pos") - F.col("_first") + 1)
+        .drop("_part", "_pos", "_offset", "_first")
+    )

@@ -23,15 +23,33 @@ def vtype(fv: Column) -> Column:
 
 
 def json_type(fv: Column) -> Column:
-    """JSON type name of a VARIANT: object, array, string, number, boolean or null; NULL when absent."""
+    """JSON type name of a VARIANT: object, array, string, number, boolean or null; NULL when absent.
+
+    Containers are recognised by a cast (cheap) rather than by computing their full
+    schema, which would walk every nested element.
+    """
     t = vtype(fv)
     return (
         F.when(fv.isNull(), F.lit(None).cast("string"))
-        .when(t.startswith("OBJECT"), "object")
-        .when(t.startswith("ARRAY"), "array")
+        .when(F.is_variant_null(fv), "null")
+        .when(is_array(fv), "array")
+        .when(is_object(fv), "object")
         .when(t == "STRING", "string")
         .when(t == "BOOLEAN", "boolean")
-        .when(t == "VOID", "null")
+        .otherwise("number")
+    )
+
+
+def json_type_of_text(body: Column, parsed: Column) -> Column:
+    """JSON type of valid JSON text from its first non-blank character; 'invalid' when it did not parse."""
+    first = F.substring(F.ltrim(F.regexp_replace(body, r"^[ \t\r\n]+", "")), 1, 1)
+    return (
+        F.when(parsed.isNull(), "invalid")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first == '"', "string")
+        .when(first.isin("t", "f"), "boolean")
+        .when(first == "n", "null")
         .otherwise("number")
     )
 
@@ -41,11 +59,11 @@ def is_string(fv: Column) -> Column:
 
 
 def is_array(fv: Column) -> Column:
-    return fv.isNotNull() & vtype(fv).startswith("ARRAY")
+    return F.coalesce(F.try_variant_get(fv, "$", "array<variant>").isNotNull(), F.lit(False))
 
 
 def is_object(fv: Column) -> Column:
-    return fv.isNotNull() & vtype(fv).startswith("OBJECT")
+    return F.coalesce(F.try_variant_get(fv, "$", "map<string,variant>").isNotNull(), F.lit(False))
 
 
 def is_present(fv: Column) -> Column:
@@ -67,4 +85,4 @@ def as_text(fv: Column) -> Column:
 
 def as_array(fv: Column) -> Column:
     """array<variant> when the value is a JSON array, else NULL."""
-    return F.when(is_array(fv), F.try_variant_get(fv, "$", "array<variant>"))
+    return F.try_variant_get(fv, "$", "array<variant>")

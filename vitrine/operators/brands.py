@@ -21,19 +21,26 @@ MIN_EXTENSION = 2  # a repair must add at least this many key characters
 MAX_SUSPECT_KEY_LEN = 10  # brand keys up to this length are suspected when any seller extends them
 
 
-def brand_seller_vocabulary(objects: DataFrame) -> DataFrame:
-    """(kind, name, n, first_src_index) over object records, rejected ones included."""
+def brand_seller_vocabulary(objects: DataFrame, position: str = "src_index", by: list[str] | None = None) -> DataFrame:
+    """(kind, name, n, first_src_index) over object records, rejected ones included.
+
+    first_src_index is the smallest `position` among the records; any column that
+    orders records in file order will do (the merge jobs use (src_file, line_no)).
+    `by` adds grouping columns (such as the landing day).
+    """
     v = F.col("v")
+    by = by or []
     names = objects.select(
-        "src_index",
+        *by,
+        F.col(position).alias("src_index"),
         F.array(
             F.struct(F.lit("brand").alias("kind"), clean_text(as_string(field(v, "brand"))).alias("name")),
             F.struct(F.lit("seller").alias("kind"), clean_seller(clean_text(as_string(field(v, "seller")))).alias("name")),
         ).alias("kn"),
-    ).select("src_index", F.inline("kn"))
+    ).select(*by, "src_index", F.inline("kn"))
     return (
         names.filter(F.col("name").isNotNull())
-        .groupBy("kind", "name")
+        .groupBy(*by, "kind", "name")
         .agg(F.count(F.lit(1)).alias("n"), F.min("src_index").alias("first_src_index"))
     )
 

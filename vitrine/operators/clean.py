@@ -67,11 +67,13 @@ def detail_pairs(v: Column) -> Column:
     """
     items = as_array(field(v, "product_details"))
     indexed = F.transform(items, lambda x, i: F.struct((i + 1).alias("item"), x.alias("x")))
-    objs = F.filter(indexed, lambda e: F.schema_of_variant(e["x"]).startswith("OBJECT"))
+    as_maps = F.transform(indexed, lambda e: F.struct(
+        e["item"].alias("item"), F.try_variant_get(e["x"], "$", "map<string,variant>").alias("m")))
+    objs = F.filter(as_maps, lambda e: e["m"].isNotNull())
     per_item = F.transform(
         objs,
         lambda e: F.transform(
-            F.map_entries(F.try_variant_get(e["x"], "$", "map<string,variant>")),
+            F.map_entries(e["m"]),
             lambda kv: F.struct(e["item"].alias("item"), kv["key"].alias("key"), kv["value"].alias("value")),
         ),
     )

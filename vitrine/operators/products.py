@@ -44,7 +44,8 @@ def _position() -> Column:
 def product_aggregate(listings: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """One row per product_id with the first position, the winner row and the roll-ups.
 
-    Winner order: highest score, then earliest crawled_at (NULL last), then file order.
+    Winner order: highest score, then earliest crawled_at (NULL last), then file order
+    ((src_file, line_no), which src_index ranks densely).
     """
     carried = [c for c in PRODUCT_COLUMNS if c != "product_id"] + ["src_file", "line_no", "listing_id", "attrs"]
     carried += [c for c in (extra or []) if c not in carried]
@@ -52,7 +53,7 @@ def product_aggregate(listings: DataFrame, extra: list[str] | None = None) -> Da
         (-completeness_score()).alias("neg_score"),
         F.col("crawled_at").isNull().alias("no_crawl"),
         F.col("crawled_at").alias("crawled"),
-        F.col("src_index").alias("idx"),
+        _position().alias("pos"),
         F.struct(*[F.col(c) for c in carried]).alias("row"),
     )
     return listings.groupBy("product_id").agg(

@@ -60,7 +60,7 @@ class CatalogBuild:
         parsed = landing.parse_bodies(landing.distinct_records(self.landing_lines()))
         n = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
         tagged = self.stash.put("records_tagged", landing.range_sorted(parsed, landing.FILE_ORDER, n))
-        return landing.attach_dense_index(tagged)
+        return self.stash.put("records", landing.attach_dense_index(tagged))
 
     @cached_property
     def validated(self) -> DataFrame:

@@ -1,13 +1,29 @@
-"""Streaming ingest and incremental product merges."""
+"""Streaming ingest and incremental product merges over the landing table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vitrine.plans.catalog import catalog
+from vitrine.streaming import ingest, upsert
+
+
+def ingest_stream(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Stream the landing files into out_dir (listings, quarantine); resumable from out_dir/_checkpoint."""
+    c = catalog(spark, data_dir)
+    ingest.run_stream(spark, f"{c.data_dir}/crawl_records.parquet", out_dir, c.rules)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return ingest.settle(spark, out_dir, c.rules, n, c.stash)
 
 
 def streaming_listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    c = catalog(spark, data_dir)
+    listings = ingest_stream(spark, data_dir, c.stash.path("out/stream"))
+    return listings.select("src_file", "line_no", "listing_id")
 
 
 def incremental_products_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    c = catalog(spark, data_dir)
+    products = upsert.merge_all(spark, f"{c.data_dir}/crawl_records.parquet", c.stash.path("out/upsert"), c.rules)
+    return products.select("product_id", "n_listings", F.sort_array("listing_ids").alias("listing_ids"))

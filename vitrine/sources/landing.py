@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrine.functions.variant import json_type
+from vitrine.functions.variant import json_type_of_text
 
 LANDING_SCHEMA = T.StructType(
     [
@@ -42,10 +42,8 @@ def distinct_records(lines: DataFrame) -> DataFrame:
 
 def parse_bodies(records: DataFrame) -> DataFrame:
     """Adds `v` (the body as VARIANT, NULL when blank or not JSON) and `json_type`."""
-    v = F.try_parse_json(F.col("body"))
-    return records.withColumn("v", v).withColumn(
-        "json_type", F.coalesce(json_type(F.col("v")), F.lit("invalid"))
-    )
+    return records.withColumn("v", F.try_parse_json(F.col("body"))).withColumn(
+        "json_type", json_type_of_text(F.col("body"), F.col("v")))
 
 
 def range_sorted(records: DataFrame, order: list, n_parts: int) -> DataFrame:

@@ -302,3 +302,38 @@ def approx_distinct_keys(objects: DataFrame, rsd: float = 0.01) -> DataFrame:
     stack = ", ".join(f"'{n}', `{n}`" for n in names)
     return one.selectExpr(f"stack({len(names)}, {stack}) as (field, approx_distinct)").select(
         "field", F.col("approx_distinct").cast("long"))
+
+
+# Reference SQL (DuckDB) for the profiles that plain SQL can state; tables are views named as in the data folder.
+_OBJECTS_SQL = """
+WITH r AS (SELECT DISTINCT src_file, line_no, body FROM crawl_records),
+o AS (SELECT * FROM r WHERE json_valid(body) AND json_type(body::JSON) = 'OBJECT')
+"""
+
+PROFILE_STOCK_FLAG_SQL = _OBJECTS_SQL + """
+SELECT CASE WHEN x IS NULL OR json_type(x) = 'NULL' THEN 'missing'
+            WHEN json_type(x) = 'BOOLEAN' THEN CAST(x AS VARCHAR)
+            WHEN json_type(x) = 'VARCHAR' THEN 'type:string'
+            WHEN json_type(x) = 'ARRAY' THEN 'type:array'
+            WHEN json_type(x) = 'OBJECT' THEN 'type:object'
+            ELSE 'type:number' END AS value,
+       COUNT(*)::BIGINT AS n
+FROM (SELECT json_extract(body, '$.out_of_stock') AS x FROM o) GROUP BY 1
+"""
+
+PROFILE_CRAWL_MONTHS_SQL = _OBJECTS_SQL + """
+SELECT substr(s, 7, 4) || '-' || substr(s, 4, 2) AS month, COUNT(*)::BIGINT AS n
+FROM (SELECT json_extract_string(body, '$.crawled_at') AS s, json_type(json_extract(body, '$.crawled_at')) AS t FROM o)
+WHERE t = 'VARCHAR'
+  AND length(regexp_replace(s, '[\\s\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{0085}]', '', 'g')) > 0
+GROUP BY 1
+"""
+
+PROFILE_TEXT_LENGTHS_SQL = _OBJECTS_SQL + """
+SELECT f AS field, COUNT(*)::BIGINT AS n, MIN(length(s))::BIGINT AS min_len, MAX(length(s))::BIGINT AS max_len,
+       AVG(length(s)) AS mean_len
+FROM (SELECT 'title' AS f, json_extract_string(body, '$.title') AS s, json_type(json_extract(body, '$.title')) AS t FROM o
+      UNION ALL
+      SELECT 'description', json_extract_string(body, '$.description'), json_type(json_extract(body, '$.description')) FROM o)
+WHERE t = 'VARCHAR' GROUP BY f
+"""

@@ -1,10 +1,20 @@
 """Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
 
 Each constant lives beside the query's code; this module only gathers them.
+Queries whose result SQL cannot state simply (cleaning through VARIANT, brand
+repair, ordered merges) have no entry and are tested on hand-made rows instead.
 """
 
 from __future__ import annotations
 
+from vitrine.operators import profiling
+from vitrine.sources import manifest
+
 
 def oracle_sql() -> dict[str, str]:
-    return {}
+    return {
+        "source_manifest": manifest.SOURCE_MANIFEST_SQL,
+        "profile_stock_flag": profiling.PROFILE_STOCK_FLAG_SQL,
+        "profile_crawl_months": profiling.PROFILE_CRAWL_MONTHS_SQL,
+        "profile_text_lengths": profiling.PROFILE_TEXT_LENGTHS_SQL,
+    }

@@ -49,3 +49,12 @@ def source_manifest(records: DataFrame, n_parts: int) -> DataFrame:
     hashed = ordered.select("src_file", "body").mapInPandas(_hash_files, MANIFEST_SCHEMA)
     landed = records.groupBy("src_file").agg(F.min("landed_at").alias("first_landed_at"))
     return hashed.join(landed, "src_file")
+
+
+# Reference SQL (DuckDB): the same lineage computed by concatenating each file's lines in order.
+SOURCE_MANIFEST_SQL = """
+WITH r AS (SELECT DISTINCT src_file, line_no, landed_at, body FROM crawl_records)
+SELECT src_file, COUNT(*)::BIGINT AS lines, SUM(strlen(body) + 1)::BIGINT AS bytes,
+       sha256(string_agg(body || chr(10), '' ORDER BY line_no)) AS sha256, MIN(landed_at) AS first_landed_at
+FROM r GROUP BY src_file
+"""

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vitrine.functions.text import strip_ws
+
 # A finite decimal number as Python's float() would read it (no nan/inf words).
 NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INF = float("inf")
@@ -73,11 +75,11 @@ def clean_seller(clean: Column) -> Column:
 # Loose parsers used by the raw profiles: prices only lose commas and may be
 # zero or negative; a discount must read 'NN% off'.
 def loose_price(raw: Column) -> Column:
-    return to_finite_double(F.trim(F.translate(raw, ",", "")))
+    return to_finite_double(strip_ws(F.translate(strip_ws(raw), ",", "")))
 
 
 def loose_number(raw: Column) -> Column:
-    return to_finite_double(F.trim(raw))
+    return to_finite_double(strip_ws(raw))
 
 
 LOOSE_DISCOUNT = r"(?U)^\s*([0-9]+)\s*% off\s*$"

@@ -85,6 +85,12 @@ class CatalogBuild:
         core = clean_ops.listing_frame(acc, self.rules)
         return self.stash.put("listings_core", brand_ops.apply_brand_map(core, self.brand_map))
 
+    @cached_property
+    def attribute_key_map(self) -> DataFrame:
+        """Occurrences per (original, canonical) attribute key over accepted records."""
+        acc = self.validated.filter(F.col("accepted"))
+        return self.stash.put("attribute_key_map", clean_ops.attribute_key_mapping(acc, self.rules))
+
     @cached_property
     def product_agg(self) -> DataFrame:
         return self.stash.put("product_agg", product_ops.product_aggregate(self.listings_core))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import brands as brand_ops
-from vitrine.operators import clean as clean_ops
 from vitrine.operators import products as product_ops
 from vitrine.operators import validate as validate_ops
 from vitrine.plans.catalog import LISTING_COLUMNS, catalog
@@ -87,7 +86,7 @@ def listing_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_key_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     c = catalog(spark, data_dir)
-    mapping = clean_ops.attribute_key_mapping(c.validated.filter(F.col("accepted")), c.rules)
+    mapping = c.attribute_key_map
     path = c.stash.path("out/attribute_key_map")
     sinks.write_csv(mapping.orderBy(F.col("n").desc(), "attr_key_original", "attr_key").coalesce(1), path)
     return spark.read.schema("attr_key_original string, attr_key string, n long").option("header", True).csv(path)
@@ -183,7 +182,7 @@ def run_etl(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     write_quarantine(spark, data_dir, f"{out_dir}/quarantine")
     sinks.write_parquet(c.listings, f"{out_dir}/listings")
     sinks.write_parquet(c.attributes.drop("src_index"), f"{out_dir}/listing_attributes")
-    mapping = clean_ops.attribute_key_mapping(v.filter(F.col("accepted")), c.rules)
+    mapping = c.attribute_key_map
     sinks.write_csv(mapping.orderBy(F.col("n").desc(), "attr_key_original", "attr_key").coalesce(1), f"{out_dir}/attribute_key_map")
     rv = v.agg(
         F.count(F.lit(1)).alias("records_read"), F.count_if("accepted").alias("accepted"),

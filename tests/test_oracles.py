@@ -1,4 +1,4 @@
-"""Queries with reference SQL give the same rows in Spark and in DuckDB over the same tables."""
+"""Queries with expected-result SQL give the same rows in Spark and in DuckDB over the same tables."""
 
 from __future__ import annotations
 

@@ -304,7 +304,7 @@ def approx_distinct_keys(objects: DataFrame, rsd: float = 0.01) -> DataFrame:
         "field", F.col("approx_distinct").cast("long"))
 
 
-# Reference SQL (DuckDB) for the profiles that plain SQL can state; tables are views named as in the data folder.
+# Expected-result SQL (DuckDB) for the profiles that plain SQL can state; tables are views named as in the data folder.
 _OBJECTS_SQL = """
 WITH r AS (SELECT DISTINCT src_file, line_no, body FROM crawl_records),
 o AS (SELECT * FROM r WHERE json_valid(body) AND json_type(body::JSON) = 'OBJECT')

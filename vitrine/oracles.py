@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
+"""Expected-result SQL (DuckDB dialect) for queries whose result plain SQL can state.
 
 Each constant lives beside the query's code; this module only gathers them.
 Queries whose result SQL cannot state simply (cleaning through VARIANT, brand

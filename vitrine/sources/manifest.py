@@ -51,7 +51,7 @@ def source_manifest(records: DataFrame, n_parts: int) -> DataFrame:
     return hashed.join(landed, "src_file")
 
 
-# Reference SQL (DuckDB): the same lineage computed by concatenating each file's lines in order.
+# Expected-result SQL (DuckDB): the same lineage computed by concatenating each file's lines in order.
 SOURCE_MANIFEST_SQL = """
 WITH r AS (SELECT DISTINCT src_file, line_no, landed_at, body FROM crawl_records)
 SELECT src_file, COUNT(*)::BIGINT AS lines, SUM(strlen(body) + 1)::BIGINT AS bytes,

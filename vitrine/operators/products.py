@@ -41,13 +41,17 @@ def _position() -> Column:
     return F.struct(F.col("src_file").alias("f"), F.col("line_no").alias("l"))
 
 
-def product_aggregate(listings: DataFrame, extra: list[str] | None = None) -> DataFrame:
+BRAND_MAP_COLUMNS = ["brand_canonical", "brand_corrected", "brand_suspected_truncated"]
+
+
+def product_aggregate(listings: DataFrame, extra: list[str] | None = None, with_brand_map: bool = True) -> DataFrame:
     """One row per product_id with the first position, the winner row and the roll-ups.
 
     Winner order: highest score, then earliest crawled_at (NULL last), then file order
     ((src_file, line_no), which src_index ranks densely).
     """
-    carried = [c for c in PRODUCT_COLUMNS if c != "product_id"] + ["src_file", "line_no", "listing_id", "attrs"]
+    carried = [c for c in PRODUCT_COLUMNS if c != "product_id" and (with_brand_map or c not in BRAND_MAP_COLUMNS)]
+    carried += ["src_file", "line_no", "listing_id", "attrs"]
     carried += [c for c in (extra or []) if c not in carried]
     rank_key = F.struct(
         (-completeness_score()).alias("neg_score"),
@@ -67,6 +71,33 @@ def product_aggregate(listings: DataFrame, extra: list[str] | None = None) -> Da
     )
 
 
+def merge_product_aggregates(parts: DataFrame) -> DataFrame:
+    """Combine partial product aggregates (rows of `product_aggregate`) of the same product_id."""
+    return parts.groupBy("product_id").agg(
+        F.min("first_pos").alias("first_pos"),
+        F.min("winner").alias("winner"),
+        F.sum("n_listings").cast("int").alias("n_listings"),
+        F.sort_array(F.flatten(F.collect_list("listing_ids"))).alias("listing_ids"),
+        F.max("any_out_of_stock").alias("any_out_of_stock"),
+        F.min("min_selling_price").alias("min_selling_price"),
+        F.max("max_selling_price").alias("max_selling_price"),
+    )
+
+
+def attach_brand_map_to_winner(agg: DataFrame, brand_map: DataFrame) -> DataFrame:
+    """Fill the winner's brand_canonical / corrected / suspected from a brand map (aggregates built without it)."""
+    m = brand_map.select(F.col("brand").alias("_b"), F.col("brand_canonical").alias("_c"),
+                         F.col("brand_corrected").alias("_k"), F.col("brand_suspected_truncated").alias("_s"))
+    j = agg.withColumn("_b", F.col("winner.row.brand")).join(m, "_b", "left")
+    row = (
+        F.col("winner.row")
+        .withField("brand_canonical", F.when(F.col("_b").isNotNull(), F.coalesce(F.col("_c"), F.col("_b"))))
+        .withField("brand_corrected", F.coalesce(F.col("_k"), F.lit(False)))
+        .withField("brand_suspected_truncated", F.coalesce(F.col("_s"), F.lit(False)))
+    )
+    return j.withColumn("winner", F.col("winner").withField("row", row)).drop("_b", "_c", "_k", "_s")
+
+
 def flag_duplicates(listings: DataFrame, agg: DataFrame) -> DataFrame:
     """is_duplicate_product on every listing of a product but the first in file order.
 

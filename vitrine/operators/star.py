@@ -70,6 +70,17 @@ def dimensions_long(dims: dict[str, DataFrame]) -> DataFrame:
     return b.unionByName(c).unionByName(g).unionByName(s)
 
 
+def split_dimensions(long: DataFrame) -> dict[str, DataFrame]:
+    """Inverse of `dimensions_long`: the four lookup tables with their own column names."""
+    d = lambda name: long.filter(F.col("dimension") == name)
+    return {
+        "dim_brand": d("brand").select(F.col("id").alias("brand_id"), F.col("name").alias("brand_name"), "brand_raw", "is_canonicalized"),
+        "dim_category": d("category").select(F.col("id").alias("category_id"), F.col("name").alias("category"), "sub_category"),
+        "dim_gender": d("gender").select(F.col("id").alias("gender_id"), F.col("name").alias("gender")),
+        "dim_seller": d("seller").select(F.col("id").alias("seller_id"), F.col("name").alias("seller_name")),
+    }
+
+
 def resolve_keys(products: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Products with brand_id, category_id, gender_id, seller_id (NULL, unmatched or Unknown -> 0)."""
     b = dims["dim_brand"].where(F.col("brand_id") > 0).select(F.col("brand_name").alias("brand_canonical"), "brand_id")

@@ -59,8 +59,8 @@ class CatalogBuild:
         """Distinct records in file order with src_index, the parsed body and its JSON type."""
         parsed = landing.parse_bodies(landing.distinct_records(self.landing_lines()))
         n = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        tagged = self.stash.put("records_tagged", landing.range_sorted(parsed, landing.FILE_ORDER, n))
-        return self.stash.put("records", landing.attach_dense_index(tagged))
+        tagged = self.stash.put("records", landing.range_sorted(parsed, landing.FILE_ORDER, n))
+        return landing.attach_dense_index(tagged, offsets=landing.partition_offsets(tagged))
 
     @cached_property
     def validated(self) -> DataFrame:
@@ -127,9 +127,14 @@ class CatalogBuild:
         return product_ops.representative_raw_brand(self.products)
 
     @cached_property
-    def dims(self) -> dict[str, DataFrame]:
+    def dimensions(self) -> DataFrame:
+        """The four lookups written together as one long (dimension, id, name, ...) table."""
         built = star_ops.build_dimensions(self.products, self.raw_brand)
-        return {k: self.stash.put(k, v) for k, v in built.items()}
+        return self.stash.put("dimensions", star_ops.dimensions_long(built))
+
+    @cached_property
+    def dims(self) -> dict[str, DataFrame]:
+        return star_ops.split_dimensions(self.dimensions)
 
     @cached_property
     def keyed_products(self) -> DataFrame:

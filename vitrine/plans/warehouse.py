@@ -14,7 +14,7 @@ STAR_TABLES = ["dim_brand", "dim_category", "dim_gender", "dim_seller", "dim_pro
 
 
 def build_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star_ops.dimensions_long(catalog(spark, data_dir).dims)
+    return catalog(spark, data_dir).dimensions
 
 
 def build_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,12 @@ def publish_star(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
 
     c = catalog(spark, data_dir)
     tables = {**c.dims, "dim_product": c.dim_product, "fact_products": c.fact, "product_attributes": c.product_attributes}
-    rows = {name: tables[name].count() for name in STAR_TABLES}
+    counted = [tables[n].select(F.lit(n).alias("t")).groupBy("t").count() for n in STAR_TABLES]
+    union = counted[0]
+    for part in counted[1:]:
+        union = union.unionByName(part)
+    rows = {n: 0 for n in STAR_TABLES}
+    rows.update({r["t"]: r["count"] for r in union.collect()})  # one row per table
     violations = check_constraints(spark, data_dir).agg(F.coalesce(F.sum("violations"), F.lit(0))).first()[0]
     ok = violations == 0
     if ok:

@@ -60,13 +60,37 @@ def range_sorted(records: DataFrame, order: list, n_parts: int) -> DataFrame:
     )
 
 
-def attach_dense_index(tagged: DataFrame, name: str = "src_index") -> DataFrame:
+def partition_offsets(tagged: DataFrame) -> DataFrame:
+    """(_part, _offset) with one row per range partition, computed once and held as a local relation.
+
+    The table is bounded by the partition count, not by the data, so holding it
+    on the driver and broadcasting it is safe; later uses run no extra job.
+    """
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.withColumn(
+        "_offset",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ),
+    ).select("_part", "_offset")
+    rows = [(r["_part"], r["_offset"]) for r in offsets.collect()]
+    return tagged.sparkSession.createDataFrame(rows, "_part long, _offset long")
+
+
+def attach_dense_index(tagged: DataFrame, name: str = "src_index", offsets: DataFrame | None = None) -> DataFrame:
     """Global dense 0-based index from materialised `_part`/`_pos` tags.
 
     Per-partition counts form a table with one row per partition (bounded by the
     partition count, not the data), so its prefix sums run in one small task and
     are broadcast back.
     """
+    if offsets is not None:
+        return (
+            tagged.join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.col("_offset") + F.col("_pos"))
+            .drop("_part", "_pos", "_offset")
+        )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",

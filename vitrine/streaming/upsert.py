@@ -2,20 +2,25 @@
 
 Cleaning a listing needs nothing beyond its own record, so each landing day's
 records are cleaned on arrival into `listings/day=D`, with that day's brand and
-seller counts in `vocabulary/day=D` (rewriting a day's partition is
-idempotent).  A day's merge then
-
-  1. rebuilds the brand map over the counts of every day merged so far,
-  2. finds the products to recompute: those with a listing on day D, plus those
-     whose brand spelling changed its repair under the new map,
-  3. recomputes them from all their listings so far and carries every other
-     product row over (an anti-join plus a union -- the MERGE of a plain table
-     format), writing the table as a new version,
-  4. appends (day, version) to the merge log, which names the current table.
-
-File order is (src_file, line_no) and landing paths start with the day, so
-earlier days keep their order as later days arrive.  A restart resumes after the
-last logged day; replaying a logged day is skipped, so it changes nothing.
+seller counts in `vocabulary/day=D` (rewriting a day's partition is idempotent).
+
+The merge state is one row per product of *mergeable* partial aggregates: the
+first file position, the representative listing as `min(struct(ranking key,
+row))`, the listing count, the sorted listing ids, the stock flag and the price
+range.  None of them depends on the brand map, and each combines with a later
+day's partial aggregate by min / max / sum / concatenation.  A day's merge
+
+  1. aggregates only that day's listings per product,
+  2. combines them with the state rows of the same products (an update) and
+     keeps every other state row (an anti-join plus a union -- the MERGE of a
+     plain table format); new products are inserted,
+  3. adds the day's spelling counts to the running vocabulary,
+  4. appends (day, version) to the merge log.
+
+The products table is the state joined with the brand map of the running
+vocabulary, so products whose brand repair changed are updated too.  A restart
+resumes after the last logged day; a logged day is never applied twice, and a
+day interrupted before its log entry is recomputed from the previous version.
 """
 
 from __future__ import annotations
@@ -32,7 +37,7 @@ from vitrine.sources import landing
 from vitrine.streaming.ingest import _path_exists
 
 DAY = r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})"
-LOG_SCHEMA = "seq long, day string, version string"
+LOG_SCHEMA = "seq long, day string, state string, vocabulary string"
 
 
 def _day(c: str = "src_file"):
@@ -57,56 +62,54 @@ def merge_log(spark: SparkSession, state: str) -> list:
     return sorted(spark.read.schema(LOG_SCHEMA).json(f"{state}/log").collect(), key=lambda r: r["seq"])
 
 
-def _brand_map_through(spark: SparkSession, state: str, day: str, rules: Rules) -> DataFrame:
-    vocab = spark.read.parquet(f"{state}/vocabulary").filter(F.col("day") <= day).groupBy("kind", "name").agg(
-        F.sum("n").alias("n"), F.min("first_src_index").alias("first_src_index"))
-    return brand_ops.build_brand_map(vocab, rules.brand_overrides).cache()
-
-
-def merge_day(spark: SparkSession, state: str, day: str, seq: int, prev_version: str | None,
-              prev_map: DataFrame | None, rules: Rules) -> DataFrame:
-    """Merge one staged day into the products table; returns the brand map used."""
-    bmap = _brand_map_through(spark, state, day, rules)
-    listings = spark.read.parquet(f"{state}/listings").filter(F.col("day") <= day)
-    ids = listings.filter(F.col("day") == day).select("product_id")
-    if prev_map is not None:
-        same = (bmap["brand_canonical"].eqNullSafe(prev_map["brand_canonical"])
-                & bmap["brand_corrected"].eqNullSafe(prev_map["brand_corrected"])
-                & bmap["brand_suspected_truncated"].eqNullSafe(prev_map["brand_suspected_truncated"]))
-        changed = bmap.join(prev_map, "brand", "full_outer").filter(~same).select("brand")
-        ids = ids.unionByName(listings.join(changed, "brand", "left_semi").select("product_id"))
-    ids = ids.distinct()
-    affected = listings.join(ids, "product_id", "left_semi").drop("day")
-    fresh = product_ops.build_products(product_ops.product_aggregate(brand_ops.apply_brand_map(affected, bmap)), rules)
-    if prev_version is not None:
-        fresh = spark.read.parquet(prev_version).join(ids, "product_id", "left_anti").unionByName(fresh)
-    version = f"{state}/products/v-{seq:05d}"
-    fresh.write.mode("overwrite").parquet(version)
-    spark.createDataFrame([(seq, day, version)], LOG_SCHEMA).coalesce(1).write.mode("overwrite").json(f"{state}/log/seq={seq:05d}")
-    return bmap
+def merge_day(spark: SparkSession, state: str, day: str, seq: int, prev: dict | None) -> dict:
+    """Merge one staged day into the product state; returns the paths of the new versions."""
+    listings = spark.read.parquet(f"{state}/listings").filter(F.col("day") == day).drop("day")
+    partial = product_ops.product_aggregate(listings, with_brand_map=False)
+    day_vocab = spark.read.parquet(f"{state}/vocabulary").filter(F.col("day") == day).drop("day")
+    if prev is None:
+        merged, vocab = partial, day_vocab
+    else:
+        old = spark.read.parquet(prev["state"])
+        ids = partial.select("product_id")
+        updated = product_ops.merge_product_aggregates(old.join(ids, "product_id", "left_semi").unionByName(partial))
+        merged = old.join(ids, "product_id", "left_anti").unionByName(updated)
+        vocab = spark.read.parquet(prev["vocabulary"]).unionByName(day_vocab).groupBy("kind", "name").agg(
+            F.sum("n").alias("n"), F.min("first_src_index").alias("first_src_index"))
+    out = {"state": f"{state}/state/v-{seq:05d}", "vocabulary": f"{state}/vocab/v-{seq:05d}"}
+    merged.write.mode("overwrite").parquet(out["state"])
+    vocab.write.mode("overwrite").parquet(out["vocabulary"])
+    spark.createDataFrame([(seq, day, out["state"], out["vocabulary"])], LOG_SCHEMA).coalesce(1).write.mode(
+        "overwrite").json(f"{state}/log/seq={seq:05d}")
+    return out
+
+
+def products_at(spark: SparkSession, version: dict, rules: Rules) -> DataFrame:
+    """The products table of a merged state: the state with the brand map of its running vocabulary."""
+    bmap = brand_ops.build_brand_map(spark.read.parquet(version["vocabulary"]), rules.brand_overrides)
+    agg = product_ops.attach_brand_map_to_winner(spark.read.parquet(version["state"]), bmap)
+    return product_ops.build_products(agg, rules)
 
 
 def merge_all(spark: SparkSession, landing_path: str, state: str, rules: Rules) -> DataFrame:
-    """Stage new landing days, then merge every day not merged yet, in date order."""
+    """Stage new landing days, merge every day not merged yet in date order, and write the products table."""
     lines = landing.read_landing(spark, landing_path)
     log = merge_log(spark, state)
     done = {r["day"] for r in log}
     staged = set()
-    if _path_exists(spark, f"{state}/listings"):
+    if _path_exists(spark, f"{state}/vocabulary"):
         staged = {r["day"] for r in spark.read.parquet(f"{state}/vocabulary").select("day").distinct().collect()}
     days = sorted(r["d"] for r in lines.select(_day().alias("d")).distinct().collect())  # one per calendar day
     new_days = [d for d in days if d not in staged]
     if new_days:
         stage_days(spark, lines.filter(_day().isin(new_days)), state, rules)
-    prev_version = log[-1]["version"] if log else None
-    prev_map = _brand_map_through(spark, state, log[-1]["day"], rules) if log else None
+    prev = {"state": log[-1]["state"], "vocabulary": log[-1]["vocabulary"]} if log else None
     seq = log[-1]["seq"] if log else 0
     for day in days:
         if day in done:
             continue
         seq += 1
-        bmap = merge_day(spark, state, day, seq, prev_version, prev_map, rules)
-        if prev_map is not None:
-            prev_map.unpersist()
-        prev_map, prev_version = bmap, f"{state}/products/v-{seq:05d}"
-    return spark.read.parquet(prev_version)
+        prev = merge_day(spark, state, day, seq, prev)
+    path = f"{state}/products/v-{seq:05d}"
+    products_at(spark, prev, rules).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -30,6 +30,13 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def _staged_keys_before(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
     path = f"{out_dir}/staged_raw"
     if not _path_exists(spark, path):
@@ -53,13 +60,12 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir:
 
 def run_stream(spark: SparkSession, landing_path: str, out_dir: str, rules: Rules, files_per_trigger: int = 1) -> None:
     """Consume every landing file available now (resuming from the checkpoint), then stop."""
-    folder, _, name = landing_path.rstrip("/").rpartition("/")
-    stream = (
-        spark.readStream.schema(landing.LANDING_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", name)
-        .parquet(folder)
-    )
+    reader = spark.readStream.schema(landing.LANDING_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
+    if _is_dir(spark, landing_path):
+        stream = reader.parquet(landing_path)
+    else:  # a single landing file: watch its folder, admitting only that file name
+        folder, _, name = landing_path.rstrip("/").rpartition("/")
+        stream = reader.option("pathGlobFilter", name).parquet(folder)
     q = (
         stream.writeStream.foreachBatch(lambda df, bid: process_batch(spark, df, bid, out_dir, rules))
         .option("checkpointLocation", f"{out_dir}/_checkpoint")

@@ -15,6 +15,10 @@ JOBS = {
     "profile_stock_flag": profiling.profile_stock_flag,
     "profile_crawl_months": profiling.profile_crawl_months,
     "profile_text_lengths": profiling.profile_text_lengths,
+    "profile_fields": profiling.profile_fields,
+    "profile_categoricals": profiling.profile_categoricals,
+    "validate_records": etl.validate_records,
+    "quarantine_rejects": etl.quarantine_rejects,
 }
 
 
@@ -24,9 +28,10 @@ def _norm(v):
     return v
 
 
+@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(oracle_sql()))
-def test_matches_sql(spark, data_root, name):
-    folder = f"{data_root}/sf0.001"
+def test_matches_sql(spark, data_root, name, folder_name):
+    folder = f"{data_root}/{folder_name}"
     con = duckdb.connect()
     con.execute(f"CREATE VIEW crawl_records AS SELECT * FROM read_parquet('{folder}/crawl_records.parquet')")
     expected = sorted(tuple(_norm(x) for x in row) for row in con.execute(oracle_sql()[name]).fetchall())

@@ -307,7 +307,7 @@ def approx_distinct_keys(objects: DataFrame, rsd: float = 0.01) -> DataFrame:
 # Expected-result SQL (DuckDB) for the profiles that plain SQL can state; tables are views named as in the data folder.
 _OBJECTS_SQL = """
 WITH r AS (SELECT DISTINCT src_file, line_no, body FROM crawl_records),
-o AS (SELECT * FROM r WHERE json_valid(body) AND json_type(body::JSON) = 'OBJECT')
+o AS (SELECT * FROM r WHERE CASE WHEN json_valid(body) THEN json_type(body::JSON) = 'OBJECT' ELSE false END)
 """
 
 PROFILE_STOCK_FLAG_SQL = _OBJECTS_SQL + """
@@ -337,3 +337,50 @@ FROM (SELECT 'title' AS f, json_extract_string(body, '$.title') AS s, json_type(
       SELECT 'description', json_extract_string(body, '$.description'), json_type(json_extract(body, '$.description')) FROM o)
 WHERE t = 'VARCHAR' GROUP BY f
 """
+
+_FIELDS_SQL = ", ".join(f"('{f}')" for f in LISTING_FIELDS)
+
+PROFILE_FIELDS_SQL = _OBJECTS_SQL + f""",
+f(field) AS (VALUES {_FIELDS_SQL}),
+x AS (SELECT f.field, json_extract(o.body, '$.' || f.field) AS val FROM o CROSS JOIN f)
+SELECT field,
+       COUNT(val)::BIGINT AS present,
+       COUNT(*) FILTER (WHERE val IS NULL OR json_type(val) = 'NULL')::BIGINT AS missing,
+       COUNT(*) FILTER (WHERE json_type(val) = 'NULL')::BIGINT AS explicit_null,
+       COUNT(*) FILTER (WHERE (json_type(val) = 'VARCHAR' AND json_extract_string(val, '$') = '')
+                         OR (json_type(val) = 'ARRAY' AND json_array_length(val) = 0)
+                         OR (json_type(val) = 'OBJECT' AND val::VARCHAR = '{{}}'))::BIGINT AS empty,
+       COUNT(*) FILTER (WHERE json_type(val) = 'VARCHAR')::BIGINT AS n_string,
+       COUNT(*) FILTER (WHERE json_type(val) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT'))::BIGINT AS n_number,
+       COUNT(*) FILTER (WHERE json_type(val) = 'BOOLEAN')::BIGINT AS n_boolean,
+       COUNT(*) FILTER (WHERE json_type(val) = 'ARRAY')::BIGINT AS n_array,
+       COUNT(*) FILTER (WHERE json_type(val) = 'OBJECT')::BIGINT AS n_object
+FROM x GROUP BY field
+"""
+
+PROFILE_CATEGORICALS_SQL = _OBJECTS_SQL + """,
+nb AS (
+  SELECT CASE WHEN json_type(json_extract(body, '$.category')) = 'VARCHAR'
+               AND length(regexp_replace(json_extract_string(body, '$.category'), '[\\s\\x{00A0}]', '', 'g')) > 0
+              THEN json_extract_string(body, '$.category') END AS category,
+         CASE WHEN json_type(json_extract(body, '$.sub_category')) = 'VARCHAR'
+               AND length(regexp_replace(json_extract_string(body, '$.sub_category'), '[\\s\\x{00A0}]', '', 'g')) > 0
+              THEN json_extract_string(body, '$.sub_category') END AS sub_category,
+         CASE WHEN json_type(json_extract(body, '$.brand')) = 'VARCHAR'
+               AND length(regexp_replace(json_extract_string(body, '$.brand'), '[\\s\\x{00A0}]', '', 'g')) > 0
+              THEN json_extract_string(body, '$.brand') END AS brand,
+         CASE WHEN json_type(json_extract(body, '$.seller')) = 'VARCHAR'
+               AND length(regexp_replace(json_extract_string(body, '$.seller'), '[\\s\\x{00A0}]', '', 'g')) > 0
+              THEN json_extract_string(body, '$.seller') END AS seller
+  FROM o),
+long AS (
+  SELECT 'category' AS field, category AS value FROM nb UNION ALL
+  SELECT 'sub_category', sub_category FROM nb UNION ALL
+  SELECT 'brand', brand FROM nb UNION ALL
+  SELECT 'seller', seller FROM nb UNION ALL
+  SELECT 'category_x_sub', category || ' | ' || sub_category FROM nb),
+counts AS (SELECT field, value, COUNT(*)::BIGINT AS n FROM long WHERE value IS NOT NULL GROUP BY field, value),
+ranked AS (SELECT *, (row_number() OVER (PARTITION BY field ORDER BY n DESC, value))::INTEGER AS rank,
+                  (COUNT(*) OVER (PARTITION BY field))::BIGINT AS cardinality FROM counts)
+SELECT field, rank, value, n, cardinality FROM ranked WHERE field = 'category_x_sub' OR rank <= 50
+"""

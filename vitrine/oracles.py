@@ -7,7 +7,7 @@ repair, ordered merges) have no entry and are tested on hand-made rows instead.
 
 from __future__ import annotations
 
-from vitrine.operators import profiling
+from vitrine.operators import profiling, validate
 from vitrine.sources import manifest
 
 
@@ -17,4 +17,8 @@ def oracle_sql() -> dict[str, str]:
         "profile_stock_flag": profiling.PROFILE_STOCK_FLAG_SQL,
         "profile_crawl_months": profiling.PROFILE_CRAWL_MONTHS_SQL,
         "profile_text_lengths": profiling.PROFILE_TEXT_LENGTHS_SQL,
+        "profile_fields": profiling.PROFILE_FIELDS_SQL,
+        "profile_categoricals": profiling.PROFILE_CATEGORICALS_SQL,
+        "validate_records": validate.VALIDATE_RECORDS_SQL,
+        "quarantine_rejects": validate.QUARANTINE_REJECTS_SQL,
     }

@@ -17,6 +17,9 @@ JOBS = {
     "profile_text_lengths": profiling.profile_text_lengths,
     "profile_fields": profiling.profile_fields,
     "profile_categoricals": profiling.profile_categoricals,
+    "profile_invalid_values": profiling.profile_invalid_values,
+    "profile_discount_consistency": profiling.profile_discount_consistency,
+    "brand_seller_evidence": profiling.brand_seller_evidence,
     "validate_records": etl.validate_records,
     "quarantine_rejects": etl.quarantine_rejects,
 }
@@ -33,7 +36,8 @@ def _norm(v):
 def test_matches_sql(spark, data_root, name, folder_name):
     folder = f"{data_root}/{folder_name}"
     con = duckdb.connect()
-    con.execute(f"CREATE VIEW crawl_records AS SELECT * FROM read_parquet('{folder}/crawl_records.parquet')")
+    for t in ["crawl_records", "brand_overrides"]:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     expected = sorted(tuple(_norm(x) for x in row) for row in con.execute(oracle_sql()[name]).fetchall())
     got = sorted(tuple(_norm(x) for x in row) for row in JOBS[name](spark, folder).collect())
     assert got == expected

@@ -384,3 +384,59 @@ ranked AS (SELECT *, (row_number() OVER (PARTITION BY field ORDER BY n DESC, val
                   (COUNT(*) OVER (PARTITION BY field))::BIGINT AS cardinality FROM counts)
 SELECT field, rank, value, n, cardinality FROM ranked WHERE field = 'category_x_sub' OR rank <= 50
 """
+
+_WS = "[\\s\\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}\\x{0085}]"
+_NUMBER_SQL = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _strip_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _finite_sql(x: str) -> str:
+    return f"CASE WHEN regexp_matches({x}, '{_NUMBER_SQL}') AND isfinite(TRY_CAST({x} AS DOUBLE)) THEN TRY_CAST({x} AS DOUBLE) END"
+
+
+def _str_sql(field: str) -> str:
+    x = f"json_extract(body, '$.{field}')"
+    return f"CASE WHEN json_type({x}) = 'VARCHAR' THEN json_extract_string(body, '$.{field}') END"
+
+
+_LOOSE_SQL = _OBJECTS_SQL + f""",
+s AS (SELECT {_str_sql('actual_price')} AS mrp_s, {_str_sql('selling_price')} AS sp_s,
+             {_str_sql('average_rating')} AS r_s, {_str_sql('discount')} AS d_s,
+             json_extract(body, '$.discount') AS d_j FROM o),
+x AS (SELECT *, {_finite_sql(_strip_sql("replace(" + _strip_sql("mrp_s") + ", ',', '')"))} AS mrp,
+                {_finite_sql(_strip_sql("replace(" + _strip_sql("sp_s") + ", ',', '')"))} AS sp,
+                {_finite_sql(_strip_sql("r_s"))} AS r,
+                TRY_CAST(nullif(regexp_extract(d_s, '^{_WS}*([0-9]+){_WS}*% off{_WS}*$', 1), '') AS DOUBLE) AS d
+      FROM s)
+"""
+
+PROFILE_INVALID_VALUES_SQL = _LOOSE_SQL + """
+SELECT field, issue, COUNT(*)::BIGINT AS n FROM (
+  SELECT 'actual_price' AS field, CASE WHEN mrp_s IS NOT NULL AND mrp IS NULL THEN 'unparseable' END AS issue FROM x
+  UNION ALL SELECT 'selling_price', CASE WHEN sp_s IS NOT NULL AND sp IS NULL THEN 'unparseable' END FROM x
+  UNION ALL SELECT 'average_rating', CASE WHEN r_s IS NOT NULL AND r IS NULL THEN 'unparseable' WHEN r = 0 THEN 'zero'
+                                          WHEN r < 0 OR r > 5 THEN 'out_of_range' END FROM x
+  UNION ALL SELECT 'discount', CASE WHEN d_j IS NULL OR json_type(d_j) = 'NULL' OR d_s = '' THEN 'missing'
+                                    WHEN d IS NULL THEN 'malformed' WHEN d > 100 THEN 'out_of_range' END FROM x
+) WHERE issue IS NOT NULL GROUP BY field, issue
+"""
+
+PROFILE_DISCOUNT_CONSISTENCY_SQL = _LOOSE_SQL + """,
+st AS (SELECT CASE WHEN mrp IS NULL OR sp IS NULL OR d IS NULL THEN 'unverifiable'
+                   WHEN abs(round(CAST(mrp * (1 - d / 100.0) AS DECIMAL(38, 10)), 2) - sp) > 1.0 THEN 'mismatch'
+                   ELSE 'consistent' END AS status,
+              (mrp <= 0 OR sp <= 0) AS nonpos FROM x)
+SELECT 'consistent' AS status, COUNT(*) FILTER (WHERE status = 'consistent')::BIGINT AS n FROM st
+UNION ALL SELECT 'mismatch', COUNT(*) FILTER (WHERE status = 'mismatch')::BIGINT FROM st
+UNION ALL SELECT 'unverifiable', COUNT(*) FILTER (WHERE status = 'unverifiable')::BIGINT FROM st
+UNION ALL SELECT 'non_positive_price', COUNT(*) FILTER (WHERE nonpos)::BIGINT FROM st
+"""
+
+BRAND_SELLER_EVIDENCE_SQL = _OBJECTS_SQL + f""",
+b AS (SELECT {_strip_sql(_str_sql('brand'))} AS brand, {_str_sql('seller')} AS seller FROM o)
+SELECT brand, seller, COUNT(*)::BIGINT AS n FROM b
+WHERE brand IN (SELECT raw_brand FROM brand_overrides) GROUP BY brand, seller
+"""

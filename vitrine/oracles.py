@@ -19,6 +19,9 @@ def oracle_sql() -> dict[str, str]:
         "profile_text_lengths": profiling.PROFILE_TEXT_LENGTHS_SQL,
         "profile_fields": profiling.PROFILE_FIELDS_SQL,
         "profile_categoricals": profiling.PROFILE_CATEGORICALS_SQL,
+        "profile_invalid_values": profiling.PROFILE_INVALID_VALUES_SQL,
+        "profile_discount_consistency": profiling.PROFILE_DISCOUNT_CONSISTENCY_SQL,
+        "brand_seller_evidence": profiling.BRAND_SELLER_EVIDENCE_SQL,
         "validate_records": validate.VALIDATE_RECORDS_SQL,
         "quarantine_rejects": validate.QUARANTINE_REJECTS_SQL,
     }

@@ -16,17 +16,19 @@ NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INF = float("inf")
 
 
-def to_finite_double(s: Column) -> Column:
-    """A double for number-shaped text, NULL for anything else or an overflow to infinity."""
-    parsed = F.when(s.rlike(NUMBER), s.try_cast("double"))
-    return F.when(F.abs(parsed) < F.lit(INF), parsed)
+def to_finite_double(s: Column, low: float = -INF, low_open: bool = True) -> Column:
+    """A double for number-shaped text, NULL for anything else or an overflow to infinity.
+
+    One CASE with the regex test once; the cast is cheap enough to repeat.
+    """
+    x = s.try_cast("double")
+    above = (x > F.lit(low)) if low_open else (x >= F.lit(low))
+    return F.when(s.rlike(NUMBER) & above & (x < F.lit(INF)), x)
 
 
 def parse_price(clean: Column) -> Column:
     """'2,999' or '₹921' -> 2999.0 / 921.0; unreadable or <= 0 -> NULL."""
-    s = F.trim(F.translate(clean, ",₹", ""))
-    p = to_finite_double(s)
-    return F.when(p > 0, p)
+    return to_finite_double(F.trim(F.translate(clean, ",₹", "")), low=0.0)
 
 
 def parse_discount(clean: Column) -> Column:
@@ -38,24 +40,27 @@ def parse_discount(clean: Column) -> Column:
 
 def parse_rating(clean: Column) -> Column:
     """A finite number within [0, 5], else NULL."""
-    r = to_finite_double(clean)
-    return F.when(r.between(0.0, 5.0), r)
+    x = clean.try_cast("double")
+    return F.when(clean.rlike(NUMBER) & x.between(0.0, 5.0), x)
 
 
 CRAWL_TIME = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}),\s*([0-9]{2}):([0-5][0-9]):([0-5][0-9])$"
 
 
 def parse_crawl_time(clean: Column) -> Column:
-    """Day-first 'DD/MM/YYYY, HH:MM:SS' (space optional) -> TIMESTAMP_NTZ, NULL if impossible."""
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(clean, CRAWL_TIME, i).cast("int")
-
-    ok = clean.rlike(CRAWL_TIME) & (part(3) >= 1)
+    """Day-first 'DD/MM/YYYY, HH:MM:SS' (space optional) -> TIMESTAMP_NTZ, NULL if impossible.
+
+    Once the shape matches, every part sits at a fixed offset from the start
+    (date) or the end (time), so one regex test and plain substrings suffice.
+    """
+    date_part = lambda pos, n: F.substring(clean, pos, n).cast("int")
+    time = F.right(clean, F.lit(8))
+    time_part = lambda pos: F.substring(time, pos, 2).cast("int")
+    year = date_part(7, 4)
     ts = F.try_make_timestamp_ntz(
-        years=part(3), months=part(2), days=part(1), hours=part(4), mins=part(5), secs=part(6)
+        years=year, months=date_part(4, 2), days=date_part(1, 2), hours=time_part(1), mins=time_part(4), secs=time_part(7)
     )
-    return F.when(ok, ts)
+    return F.when(clean.rlike(CRAWL_TIME) & (year >= 1), ts)
 
 
 # Scraped tooltip text glued to seller names: an optional score just before
@@ -75,7 +80,7 @@ def clean_seller(clean: Column) -> Column:
 # Loose parsers used by the raw profiles: prices only lose commas and may be
 # zero or negative; a discount must read 'NN% off'.
 def loose_price(raw: Column) -> Column:
-    return to_finite_double(strip_ws(F.translate(strip_ws(raw), ",", "")))
+    return to_finite_double(strip_ws(F.translate(strip_ws(raw), ",", "")))  # zero and negatives allowed
 
 
 def loose_number(raw: Column) -> Column:

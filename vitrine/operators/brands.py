@@ -30,12 +30,17 @@ def brand_seller_vocabulary(objects: DataFrame, position: str = "src_index", by:
     """
     v = F.col("v")
     by = by or []
-    names = objects.select(
+    texts = objects.select(
         *by,
         F.col(position).alias("src_index"),
+        clean_text(as_string(field(v, "brand"))).alias("_brand"),
+        clean_text(as_string(field(v, "seller"))).alias("_seller"),
+    )
+    names = texts.select(
+        *by, "src_index",
         F.array(
-            F.struct(F.lit("brand").alias("kind"), clean_text(as_string(field(v, "brand"))).alias("name")),
-            F.struct(F.lit("seller").alias("kind"), clean_seller(clean_text(as_string(field(v, "seller")))).alias("name")),
+            F.struct(F.lit("brand").alias("kind"), F.col("_brand").alias("name")),
+            F.struct(F.lit("seller").alias("kind"), clean_seller(F.col("_seller")).alias("name")),
         ).alias("kn"),
     ).select(*by, "src_index", F.inline("kn"))
     return (

@@ -98,42 +98,70 @@ def first_value(attrs: Column, key: str) -> Column:
     return F.try_element_at(F.filter(attrs, lambda a: a["attr_key"] == key), F.lit(1))["attr_value"]
 
 
-def classify_gender(text: Column, rules: Rules) -> Column:
-    """Gender label from whole lower-case tokens of a text, NULL when no token matches."""
+def gender_matches(text: Column, rules: Rules) -> Column:
+    """Gender labels of the whole lower-case tokens of a text that appear in the token table."""
     gmap = _literal_map(rules.gender_tokens)
     if gmap is None:
-        return F.lit(None).cast("string")
+        return F.array().cast("array<string>")
     toks = F.filter(F.split(text, r"(?U)[,\s]+"), lambda t: t != "")
-    found = F.filter(F.transform(toks, lambda t: F.try_element_at(gmap, F.lower(t))), lambda g: g.isNotNull())
-    has = lambda g: F.array_contains(found, g)
+    return F.filter(F.transform(toks, lambda t: F.try_element_at(gmap, F.lower(t))), lambda g: g.isNotNull())
+
+
+def gender_label(found: Column) -> Column:
+    """Men with Women is Mixed; otherwise the first present of Men, Women, Kids, Mixed; NULL when none."""
+    has = lambda g: F.coalesce(F.array_contains(found, g), F.lit(False))
     expr = F.when(has("Men") & has("Women"), F.lit("Mixed"))
     for g in GENDER_ORDER:
         expr = expr.when(has(g), F.lit(g))
     return expr
 
 
-def repair_taxonomy_cols(cat: Column, sub: Column, rules: Rules) -> dict[str, Column]:
-    """sub_category, channel and sub_category_normalized from cleaned category / sub-category."""
+def classify_gender(text: Column, rules: Rules) -> Column:
+    return gender_label(gender_matches(text, rules))
+
+
+def taxonomy_matches(cat: Column, sub: Column, rules: Rules) -> dict[str, Column]:
+    """The three tests of the taxonomy repair, to be staged before `repair_taxonomy_cols`."""
     lsub, lcat = F.lower(sub), F.lower(cat)
-    case_same = sub.isNull() | (lsub == lcat)
-    case_suffix = F.endswith(lsub, lcat) & (F.length(sub) > F.length(cat))
-    lead = F.btrim(F.left(sub, F.length(sub) - F.length(cat)), F.lit(" ,"))
     if rules.channel_prefixes:
         prefixes = F.array(*[F.lit(p) for p in rules.channel_prefixes])
         hit = F.try_element_at(F.filter(prefixes, lambda p: F.startswith(lsub, F.lower(p))), F.lit(1))
     else:
         hit = F.lit(None).cast("string")
-    sub_out = F.when(case_same | case_suffix | hit.isNotNull(), cat).otherwise(sub)
-    channel = F.when(case_same, F.lit(None)).when(case_suffix, lead).otherwise(hit)
-    normalized = ~case_same & (case_suffix | hit.isNotNull())
+    return {
+        "_same": sub.isNull() | (lsub == lcat),
+        "_suffix": F.coalesce(F.endswith(lsub, lcat) & (F.length(sub) > F.length(cat)), F.lit(False)),
+        "_lead": F.btrim(F.left(sub, F.length(sub) - F.length(cat)), F.lit(" ,")),
+        "_hit": hit,
+    }
+
+
+def repair_taxonomy_cols(cat: Column, sub: Column, rules: Rules | None = None) -> dict[str, Column]:
+    """sub_category, channel and sub_category_normalized from the staged `taxonomy_matches` columns."""
+    same, suffix, lead, hit = F.col("_same"), F.col("_suffix"), F.col("_lead"), F.col("_hit")
+    sub_out = F.when(same | suffix | hit.isNotNull(), cat).otherwise(sub)
+    channel = F.when(same, F.lit(None)).when(suffix, lead).otherwise(hit)
+    normalized = ~same & (suffix | hit.isNotNull())
     return {"sub_category": sub_out, "channel": channel, "sub_category_normalized": normalized}
 
 
+TEXT_FIELDS = {
+    "url": "url", "title": "title", "description": "description", "category": "category", "sub_raw": "sub_category",
+    "brand": "brand", "seller_clean": "seller", "mrp_text": "actual_price", "price_text": "selling_price",
+    "disc_text": "discount", "rating_text": "average_rating", "crawl_text": "crawled_at",
+}
+RAW_PRESENCE = {"mrp_raw": "actual_price", "price_raw": "selling_price", "disc_raw": "discount",
+                "rating_raw": "average_rating", "crawl_raw": "crawled_at"}
+
+
 def listing_frame(accepted: DataFrame, rules: Rules) -> DataFrame:
     """Accepted, parsed records -> listing rows (before brand repair and duplicate flags).
 
-    Keeps `attrs`, the array of kept attributes, so that attribute rows, the pivot
-    and attribute previews come from it without re-reading the body.
+    Three staged projections: (1) pull and clean the text of each field from the
+    VARIANT once, (2) parse values and match tokens, (3) derive labels.  Catalyst
+    keeps the stages apart rather than re-evaluating an expensive expression in
+    every branch that uses it.  Keeps `attrs`, the array of kept attributes, so
+    attribute rows, the pivot and previews come from it without re-reading the body.
     """
     v = F.col("v")
     images = as_array(field(v, "images"))
@@ -141,44 +169,41 @@ def listing_frame(accepted: DataFrame, rules: Rules) -> DataFrame:
         F.filter(images, lambda x: clean_text(as_string(x)).isNotNull()),
         lambda x: F.variant_get(x, "$", "string"),
     )
-    raw = {
-        "mrp_raw": field(v, "actual_price"),
-        "price_raw": field(v, "selling_price"),
-        "disc_raw": field(v, "discount"),
-        "rating_raw": field(v, "average_rating"),
-        "crawl_raw": field(v, "crawled_at"),
-    }
+    keys = ["src_file", "line_no", "src_index"]
+    flags = ["title_missing", "crawled_at_missing", "images_not_list", "out_of_stock_not_bool"]
     stage1 = accepted.select(
-        "src_file", "line_no", "src_index",
-        "title_missing", "crawled_at_missing", "images_not_list", "out_of_stock_not_bool",
+        *keys, *flags,
         as_string(field(v, "_id")).alias("listing_id"),
         as_string(field(v, "pid")).alias("product_id"),
-        text_field("url").alias("url"),
-        text_field("title").alias("title"),
-        text_field("description").alias("description"),
-        text_field("category").alias("category"),
-        text_field("sub_category").alias("sub_raw"),
-        text_field("brand").alias("brand"),
-        clean_seller(text_field("seller")).alias("seller"),
-        *[is_present(c).alias(k + "_present") for k, c in raw.items()],
-        parse_price(clean_text(as_string(raw["mrp_raw"]))).alias("mrp"),
-        parse_price(clean_text(as_string(raw["price_raw"]))).alias("selling_price"),
-        parse_discount(clean_text(as_string(raw["disc_raw"]))).alias("discount_pct"),
-        parse_rating(clean_text(as_string(raw["rating_raw"]))).alias("avg_rating"),
-        parse_crawl_time(clean_text(as_string(raw["crawl_raw"]))).alias("crawled_at"),
+        *[text_field(src).alias(name) for name, src in TEXT_FIELDS.items()],
+        *[is_present(field(v, src)).alias(name + "_present") for name, src in RAW_PRESENCE.items()],
         truthy(field(v, "out_of_stock")).alias("is_out_of_stock"),
-        F.coalesce(F.size(kept_images), F.lit(0)).alias("image_count"),
-        F.try_element_at(kept_images, F.lit(1)).alias("primary_image"),
+        kept_images.alias("images"),
         kept_attributes(detail_pairs(v), rules).alias("attrs"),
     )
     ideal_for = first_value(F.col("attrs"), "Ideal For")
-    by_ideal = classify_gender(ideal_for, rules)
-    by_title = classify_gender(F.col("title"), rules)
-    pack = F.regexp_extract(first_value(F.col("attrs"), "Pack of"), "[0-9]+", 0)
-    tax = repair_taxonomy_cols(F.col("category"), F.col("sub_raw"), rules)
-    return stage1.select(
-        "src_file", "line_no", "src_index", "listing_id", "product_id", "url", "title", "description",
-        "category",
+    stage2 = stage1.select(
+        *keys, *flags, "listing_id", "product_id", "url", "title", "description", "category", "sub_raw", "brand",
+        *[name + "_present" for name in RAW_PRESENCE], "is_out_of_stock", "attrs",
+        clean_seller(F.col("seller_clean")).alias("seller"),
+        parse_price(F.col("mrp_text")).alias("mrp"),
+        parse_price(F.col("price_text")).alias("selling_price"),
+        parse_discount(F.col("disc_text")).alias("discount_pct"),
+        parse_rating(F.col("rating_text")).alias("avg_rating"),
+        parse_crawl_time(F.col("crawl_text")).alias("crawled_at"),
+        F.coalesce(F.size("images"), F.lit(0)).alias("image_count"),
+        F.try_element_at("images", F.lit(1)).alias("primary_image"),
+        ideal_for.alias("ideal_for"),
+        gender_matches(ideal_for, rules).alias("_g_ideal"),
+        gender_matches(F.col("title"), rules).alias("_g_title"),
+        F.regexp_extract(first_value(F.col("attrs"), "Pack of"), "[0-9]+", 0).alias("_pack"),
+        *[c.alias(n) for n, c in taxonomy_matches(F.col("category"), F.col("sub_raw"), rules).items()],
+    )
+    by_ideal = gender_label(F.col("_g_ideal"))
+    by_title = gender_label(F.col("_g_title"))
+    tax = repair_taxonomy_cols(F.col("category"), F.col("sub_raw"))
+    return stage2.select(
+        *keys, "listing_id", "product_id", "url", "title", "description", "category",
         tax["sub_category"].alias("sub_category"),
         tax["channel"].alias("channel"),
         tax["sub_category_normalized"].alias("sub_category_normalized"),
@@ -193,11 +218,11 @@ def listing_frame(accepted: DataFrame, rules: Rules) -> DataFrame:
         F.to_date(F.col("crawled_at")).alias("snapshot_date"),
         "image_count", "primary_image",
         F.size("attrs").alias("n_attributes"),
-        F.when(pack != "", pack.try_cast("int")).alias("pack_of"),
-        ideal_for.alias("ideal_for"),
+        F.when(F.col("_pack") != "", F.col("_pack").try_cast("int")).alias("pack_of"),
+        "ideal_for",
         F.coalesce(by_ideal, by_title, F.lit("Unknown")).alias("gender"),
         F.when(by_ideal.isNotNull(), "ideal_for").when(by_title.isNotNull(), "title").otherwise("none").alias("gender_source"),
-        "title_missing", "crawled_at_missing", "images_not_list", "out_of_stock_not_bool",
+        *flags,
         (F.col("mrp_raw_present") & F.col("mrp").isNull()).alias("has_invalid_mrp"),
         (F.col("price_raw_present") & F.col("selling_price").isNull()).alias("has_invalid_selling_price"),
         (F.col("rating_raw_present") & F.col("avg_rating").isNull()).alias("has_invalid_rating"),

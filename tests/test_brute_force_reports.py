@@ -138,3 +138,55 @@ def test_five_number(spark, world):
         g = got[seg]
         assert g["n"] == len(xs)
         assert close(g["q1"], q(xs, 0.25), 1e-6) and close(g["median"], q(xs, 0.5), 1e-6) and close(g["q3"], q(xs, 0.75), 1e-6)
+
+
+def test_view_questions(spark, world):
+    d, _, v, _ = world
+    by_cat = defaultdict(list)
+    for r in v:
+        by_cat[(r["category"], r["sub_category"])].append(r)
+    got = {(r["category"], r["sub_category"]): r.asDict() for r in warehouse.price_by_category(spark, d).collect()}
+    for k, rows in by_cat.items():
+        prices = [r["selling_price"] for r in rows if r["selling_price"] is not None]
+        g = got[k]
+        assert g["n_products"] == len(rows)
+        assert close(g["avg_selling_price"], mean(prices)) and close(g["median_selling_price"], median(prices))
+        assert g["min_price"] == (min(prices) if prices else None)
+    # top lists
+    rated = [r for r in v if r["has_rating"]]
+    want = sorted(rated, key=lambda r: (-r["avg_rating"], -(r["selling_price"] if r["selling_price"] is not None else float("inf")),
+                                        r["product_id"]))[:10]
+    assert [r["product_id"] for r in warehouse.top_rated_products(spark, d).orderBy("rank").collect()] == [r["product_id"] for r in want]
+    want = sorted(v, key=lambda r: (r["selling_price"] is None, -(r["selling_price"] or 0), r["product_id"]))[:10]
+    assert [r["product_id"] for r in warehouse.most_expensive_products(spark, d).orderBy("rank").collect()] == [r["product_id"] for r in want]
+    disc = [r for r in v if r["effective_discount_pct"] is not None]
+    want = sorted(disc, key=lambda r: (-r["effective_discount_pct"], r["product_id"]))[:10]
+    assert [r["product_id"] for r in warehouse.most_discounted_products(spark, d).orderBy("rank").collect()] == [r["product_id"] for r in want]
+    # leaders and shares
+    counts = Counter((r["category"], r["brand_name"]) for r in v if r["brand_name"] != "Unknown")
+    lead = {}
+    for (cat, b), n in counts.items():
+        if cat not in lead or (-n, b) < (-lead[cat][1], lead[cat][0]):
+            lead[cat] = (b, n)
+    got = {r["category"]: (r["brand_name"], r["n_products"]) for r in warehouse.leading_brand_by_department(spark, d).collect()}
+    assert got == lead
+    dept = Counter(r["category"] for r in v)
+    got = {r["category"]: (r["n_products"], r["pct"]) for r in warehouse.department_share(spark, d).collect()}
+    assert all(got[c][0] == n and close(got[c][1], 100 * n / len(v)) for c, n in dept.items())
+    share = warehouse.discounted_share(spark, d).first()
+    assert close(share["pct_with_discount"], 100 * sum(r["discount_pct"] is not None for r in v) / len(v))
+    assert close(share["pct_effectively_discounted"], 100 * sum((r["effective_discount_pct"] or 0) > 0 for r in v) / len(v))
+    sellers = Counter(r["seller_name"] for r in v if r["seller_name"] != "Unknown")
+    want = [s for s, _ in sorted(sellers.items(), key=lambda kv: (-kv[1], kv[0]))[:10]]
+    assert [r["seller_name"] for r in warehouse.largest_sellers(spark, d).orderBy("rank").collect()] == want
+    rb = defaultdict(list)
+    for r in v:
+        if r["has_rating"]:
+            rb[r["brand_name"]].append(r["avg_rating"])
+    got = {r["brand_name"]: r["avg_rating"] for r in warehouse.rating_by_brand(spark, d).collect()}
+    assert set(got) == {b for b, xs in rb.items() if len(xs) >= 10}
+    assert all(close(got[b], mean(rb[b])) for b in got)
+    dom = warehouse.filter_domains(spark, d).first()
+    assert dom["brands"] == sorted({r["brand_name"] for r in v})
+    prices = [r["selling_price"] for r in v if r["selling_price"] is not None]
+    assert (dom["price_lo"], dom["price_hi"]) == (int(min(prices)), int(max(prices)))

@@ -65,7 +65,12 @@ def detail_pairs(v: Column) -> Column:
     array<struct<item int (1-based item position), key string, value variant>>.
     Items that are not objects are skipped.
     """
-    items = as_array(field(v, "product_details"))
+    return detail_pairs_of(field(v, "product_details"))
+
+
+def detail_pairs_of(details: Column) -> Column:
+    """`detail_pairs` from the product_details value itself."""
+    items = as_array(details)
     indexed = F.transform(items, lambda x, i: F.struct((i + 1).alias("item"), x.alias("x")))
     as_maps = F.transform(indexed, lambda e: F.struct(
         e["item"].alias("item"), F.try_variant_get(e["x"], "$", "map<string,variant>").alias("m")))

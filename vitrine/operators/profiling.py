@@ -25,11 +25,23 @@ LISTING_FIELDS = [
 ]
 
 
+def raw_fields(objects: DataFrame) -> DataFrame:
+    """Object records with one VARIANT column per listing field (SQL NULL when absent).
+
+    Written once, this lets every profile read just the fields it needs instead
+    of the whole body.
+    """
+    return objects.select("src_file", "line_no", "src_index", *[field(F.col("v"), f).alias(f) for f in LISTING_FIELDS])
+
+
+def _fld(name: str) -> Column:
+    return F.col(f"`{name}`")
+
+
 def _fields_long(objects: DataFrame) -> DataFrame:
-    v = F.col("v")
     return objects.select(
         "src_index",
-        F.explode(F.array(*[F.struct(F.lit(f).alias("field"), field(v, f).alias("fv")) for f in LISTING_FIELDS])).alias("x"),
+        F.explode(F.array(*[F.struct(F.lit(f).alias("field"), _fld(f).alias("fv")) for f in LISTING_FIELDS])).alias("x"),
     ).select("src_index", "x.field", "x.fv")
 
 
@@ -79,10 +91,9 @@ def profile_uniqueness(records: DataFrame) -> DataFrame:
 
 
 def profile_text_lengths(objects: DataFrame) -> DataFrame:
-    v = F.col("v")
     long = objects.select(F.explode(F.array(
-        F.struct(F.lit("title").alias("field"), as_string(field(v, "title")).alias("s")),
-        F.struct(F.lit("description").alias("field"), as_string(field(v, "description")).alias("s")),
+        F.struct(F.lit("title").alias("field"), as_string(_fld("title")).alias("s")),
+        F.struct(F.lit("description").alias("field"), as_string(_fld("description")).alias("s")),
     )).alias("x")).select("x.*").filter(F.col("s").isNotNull())
     return long.groupBy("field").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.length("s")).cast("long").alias("min_len"),
@@ -90,7 +101,6 @@ def profile_text_lengths(objects: DataFrame) -> DataFrame:
 
 
 def _numeric_long(objects: DataFrame) -> DataFrame:
-    v = F.col("v")
     specs = [
         ("actual_price", lambda s: loose_price(s)),
         ("selling_price", lambda s: loose_price(s)),
@@ -98,7 +108,7 @@ def _numeric_long(objects: DataFrame) -> DataFrame:
         ("discount", lambda s: loose_discount(s)),
     ]
     return objects.select(F.explode(F.array(*[
-        F.struct(F.lit(name).alias("field"), as_string(field(v, name)).alias("s"), fn(as_string(field(v, name))).alias("x"))
+        F.struct(F.lit(name).alias("field"), as_string(_fld(name)).alias("s"), fn(as_string(_fld(name))).alias("x"))
         for name, fn in specs
     ])).alias("r")).select("r.*")
 
@@ -129,16 +139,15 @@ def profile_numeric(objects: DataFrame) -> DataFrame:
 
 
 def profile_invalid_values(objects: DataFrame) -> DataFrame:
-    v = F.col("v")
     rows = []
     for name in ["actual_price", "selling_price"]:
-        s = as_string(field(v, name))
+        s = as_string(_fld(name))
         rows.append(F.struct(F.lit(name).alias("field"), F.when(s.isNotNull() & loose_price(s).isNull(), "unparseable").alias("issue")))
-    rs = as_string(field(v, "average_rating"))
+    rs = as_string(_fld("average_rating"))
     r = loose_number(rs)
     rows.append(F.struct(F.lit("average_rating").alias("field"), F.when(rs.isNotNull() & r.isNull(), "unparseable").when(
         r == 0, "zero").when((r < 0) | (r > 5), "out_of_range").alias("issue")))
-    d = field(v, "discount")
+    d = _fld("discount")
     ds = as_string(d)
     dx = loose_discount(ds)
     missing = d.isNull() | (vtype(d) == "VOID") | (ds == "")
@@ -149,10 +158,9 @@ def profile_invalid_values(objects: DataFrame) -> DataFrame:
 
 
 def profile_discount_consistency(objects: DataFrame) -> DataFrame:
-    v = F.col("v")
-    mrp = loose_price(as_string(field(v, "actual_price")))
-    sp = loose_price(as_string(field(v, "selling_price")))
-    d = loose_discount(as_string(field(v, "discount")))
+    mrp = loose_price(as_string(_fld("actual_price")))
+    sp = loose_price(as_string(_fld("selling_price")))
+    d = loose_discount(as_string(_fld("discount")))
     base = objects.select(mrp.alias("mrp"), sp.alias("sp"), d.alias("d"))
     expected = round_half_up(F.col("mrp") * (F.lit(1.0) - F.col("d") / 100.0), 2)
     status = F.when(F.col("mrp").isNull() | F.col("sp").isNull() | F.col("d").isNull(), "unverifiable").when(
@@ -164,7 +172,7 @@ def profile_discount_consistency(objects: DataFrame) -> DataFrame:
 
 
 def profile_stock_flag(objects: DataFrame) -> DataFrame:
-    fv = field(F.col("v"), "out_of_stock")
+    fv = _fld("out_of_stock")
     t = json_type(fv)
     value = F.when(fv.isNull() | (t == "null"), "missing").when(
         t == "boolean", F.when(F.variant_get(fv, "$", "boolean"), "true").otherwise("false")).otherwise(F.concat(F.lit("type:"), t))
@@ -172,18 +180,17 @@ def profile_stock_flag(objects: DataFrame) -> DataFrame:
 
 
 def profile_crawl_months(objects: DataFrame) -> DataFrame:
-    s = as_string(field(F.col("v"), "crawled_at"))
+    s = as_string(_fld("crawled_at"))
     month = F.concat(F.substring(s, 7, 4), F.lit("-"), F.substring(s, 4, 2))
     return objects.filter(~is_blank(s)).groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def profile_arrays(objects: DataFrame) -> DataFrame:
-    v = F.col("v")
     base = objects.select(
-        F.size(as_array(field(v, "images"))).alias("img"),
-        is_array(field(v, "images")).alias("img_arr"),
-        F.size(as_array(field(v, "product_details"))).alias("pd"),
-        is_array(field(v, "product_details")).alias("pd_arr"),
+        F.size(as_array(_fld("images"))).alias("img"),
+        is_array(_fld("images")).alias("img_arr"),
+        F.size(as_array(_fld("product_details"))).alias("pd"),
+        is_array(_fld("product_details")).alias("pd_arr"),
     )
 
     def stats(col: str, arr: str, name: str) -> list[Column]:
@@ -207,9 +214,9 @@ def profile_arrays(objects: DataFrame) -> DataFrame:
 
 def raw_detail_pairs(objects: DataFrame) -> DataFrame:
     """(src_file, line_no, item, key, value) for every pair of object items of product_details."""
-    from vitrine.operators.clean import detail_pairs
+    from vitrine.operators.clean import detail_pairs_of
 
-    return objects.select("src_file", "line_no", "src_index", F.explode(detail_pairs(F.col("v"))).alias("p")).select(
+    return objects.select("src_file", "line_no", "src_index", F.explode(detail_pairs_of(_fld("product_details"))).alias("p")).select(
         "src_file", "line_no", "src_index", "p.item", "p.key", "p.value")
 
 
@@ -225,10 +232,9 @@ def profile_attribute_keys(objects: DataFrame) -> DataFrame:
 
 
 def profile_categoricals(objects: DataFrame, k: int = 50) -> DataFrame:
-    v = F.col("v")
 
     def nb(name: str) -> Column:
-        s = as_string(field(v, name))
+        s = as_string(_fld(name))
         return F.when(~is_blank(s), s)
 
     cat, sub = nb("category"), nb("sub_category")
@@ -252,50 +258,47 @@ def profile_examples(objects: DataFrame, k: int = 5) -> DataFrame:
 
 
 def duplicate_evidence(objects: DataFrame, n_pids: int = 4, rows: int = 8) -> DataFrame:
-    v = F.col("v")
-    base = objects.select("src_index", as_string(field(v, "pid")).alias("pid"), "v").filter(F.col("pid").isNotNull())
+    base = objects.select("src_index", as_string(_fld("pid")).alias("pid"), "title", "actual_price", "selling_price", "brand",
+                          "product_details").filter(F.col("pid").isNotNull())
     repeated = base.groupBy("pid").agg(F.count(F.lit(1)).alias("n"), F.min("src_index").alias("first")).filter(F.col("n") >= 2)
     chosen = top_k(repeated, [F.col("first").asc()], n_pids, "_r").select("pid")
     picked = base.join(F.broadcast(chosen), "pid", "left_semi")
     top = top_k_per_group(picked, ["pid"], [F.col("src_index").asc()], rows, "ordinal")
-    from vitrine.operators.clean import detail_pairs
+    from vitrine.operators.clean import detail_pairs_of
 
-    pairs = detail_pairs(v)
+    pairs = detail_pairs_of(_fld("product_details"))
 
     def joined(key: str) -> Column:
         vals = F.transform(F.filter(pairs, lambda p: p["key"] == F.lit(key)), lambda p: as_text(p["value"]))
         return F.nullif(F.array_join(vals, ", "), F.lit(""))
 
-    return top.select("pid", "ordinal", as_text(field(v, "title")).alias("title"),
-                      as_text(field(v, "actual_price")).alias("actual_price"),
-                      as_text(field(v, "selling_price")).alias("selling_price"), as_text(field(v, "brand")).alias("brand"),
+    return top.select("pid", "ordinal", as_text(_fld("title")).alias("title"),
+                      as_text(_fld("actual_price")).alias("actual_price"),
+                      as_text(_fld("selling_price")).alias("selling_price"), as_text(_fld("brand")).alias("brand"),
                       joined("Size").alias("sizes"), joined("Color").alias("colors"))
 
 
 def brand_seller_evidence(objects: DataFrame, overrides: DataFrame) -> DataFrame:
-    v = F.col("v")
-    base = objects.select(strip_ws(as_string(field(v, "brand"))).alias("brand"), as_string(field(v, "seller")).alias("seller"))
+    base = objects.select(strip_ws(as_string(_fld("brand"))).alias("brand"), as_string(_fld("seller")).alias("seller"))
     chosen = overrides.select(F.col("raw_brand").alias("brand")).distinct()
     return base.join(F.broadcast(chosen), "brand", "left_semi").groupBy("brand", "seller").agg(F.count(F.lit(1)).alias("n"))
 
 
 def anomaly_evidence(objects: DataFrame) -> DataFrame:
-    v = F.col("v")
-    toys = objects.filter(as_string(field(v, "category")) == "Toys").select(
-        F.lit("toys").alias("kind"), "src_file", "line_no", F.lit(0).alias("item"), as_string(field(v, "title")).alias("value"))
+    toys = objects.filter(as_string(_fld("category")) == "Toys").select(
+        F.lit("toys").alias("kind"), "src_file", "line_no", F.lit(0).alias("item"), as_string(_fld("title")).alias("value"))
     blank = raw_detail_pairs(objects).filter(strip_ws(F.col("key")) == "").select(
         F.lit("blank_key").alias("kind"), "src_file", "line_no", F.col("item").cast("int").alias("item"), as_text(F.col("value")).alias("value"))
-    empty = objects.filter(as_string(field(v, "average_rating")) == "").select(
+    empty = objects.filter(as_string(_fld("average_rating")) == "").select(
         F.lit("empty_rating").alias("kind"), "src_file", "line_no", F.lit(0).alias("item"), F.lit(None).cast("string").alias("value"))
     return toys.unionByName(blank).unionByName(empty)
 
 
 def approx_distinct_keys(objects: DataFrame, rsd: float = 0.01) -> DataFrame:
-    v = F.col("v")
     names = ["_id", "pid", "url", "brand", "seller"]
 
     def nb(name: str) -> Column:
-        s = as_string(field(v, name))
+        s = as_string(_fld(name))
         return F.when(~is_blank(s), s)
 
     one = objects.agg(*[F.approx_count_distinct(nb(n), rsd).alias(n) for n in names])

@@ -69,6 +69,13 @@ class CatalogBuild:
     def objects(self) -> DataFrame:
         return self.records.filter(F.col("json_type") == "object")
 
+    @cached_property
+    def raw_fields(self) -> DataFrame:
+        """Object records with one VARIANT column per listing field, for the raw profiles."""
+        from vitrine.operators.profiling import raw_fields
+
+        return self.stash.put("raw_fields", raw_fields(self.objects()))
+
     # -- brand repair ---------------------------------------------------------
     @cached_property
     def vocabulary(self) -> DataFrame:

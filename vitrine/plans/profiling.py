@@ -10,7 +10,7 @@ from vitrine.plans.catalog import catalog
 
 
 def _o(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog(spark, data_dir).objects()
+    return catalog(spark, data_dir).raw_fields
 
 
 def profile_fields(spark, data_dir): return pr.profile_fields(_o(spark, data_dir))
@@ -32,7 +32,7 @@ def approx_distinct_keys(spark, data_dir): return pr.approx_distinct_keys(_o(spa
 
 def brand_seller_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     c = catalog(spark, data_dir)
-    return pr.brand_seller_evidence(c.objects(), c.rules.brand_overrides)
+    return pr.brand_seller_evidence(c.raw_fields, c.rules.brand_overrides)
 
 
 SECTIONS = {

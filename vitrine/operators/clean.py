@@ -100,21 +100,39 @@ def kept_attributes(pairs: Column, rules: Rules) -> Column:
 
 
 def first_value(attrs: Column, key: str) -> Column:
-    return F.try_element_at(F.filter(attrs, lambda a: a["attr_key"] == key), F.lit(1))["attr_value"]
+    """attr_value of the first kept attribute named `key`; NULL when there is none.
+
+    A position lookup rather than a lambda, so the projection stays in generated code.
+    """
+    pos = F.array_position(attrs["attr_key"], key).cast("int")
+    return F.when(pos > 0, F.element_at(attrs, pos)["attr_value"])
+
+
+def word_tokens(text: Column) -> Column:
+    """Lower-case tokens of a text split at commas and white space.
+
+    Lower-casing never makes or removes a separator, so lower-casing the whole
+    text first gives the same tokens as lower-casing each token.
+    """
+    return F.split(F.lower(text), r"(?U)[,\s]+")
 
 
-def gender_matches(text: Column, rules: Rules) -> Column:
-    """Gender labels of the whole lower-case tokens of a text that appear in the token table."""
-    gmap = _literal_map(rules.gender_tokens)
-    if gmap is None:
-        return F.array().cast("array<string>")
-    toks = F.filter(F.split(text, r"(?U)[,\s]+"), lambda t: t != "")
-    return F.filter(F.transform(toks, lambda t: F.try_element_at(gmap, F.lower(t))), lambda g: g.isNotNull())
+def gender_of_tokens(toks: Column, rules: Rules) -> Column:
+    """Men with Women is Mixed; otherwise the first of Men, Women, Kids, Mixed named by a token; NULL when none.
+
+    Each label is one `arrays_overlap` of the tokens with that label's words from
+    the token table (empty tokens never match).
+    """
+    words: dict[str, list[str]] = {}
+    for tok, g in rules.gender_tokens.items():
+        if tok:
+            words.setdefault(g, []).append(tok)
 
+    def has(g: str) -> Column:
+        if g not in words:
+            return F.lit(False)
+        return F.coalesce(F.arrays_overlap(toks, F.array(*[F.lit(w) for w in words[g]])), F.lit(False))
 
-def gender_label(found: Column) -> Column:
-    """Men with Women is Mixed; otherwise the first present of Men, Women, Kids, Mixed; NULL when none."""
-    has = lambda g: F.coalesce(F.array_contains(found, g), F.lit(False))
     expr = F.when(has("Men") & has("Women"), F.lit("Mixed"))
     for g in GENDER_ORDER:
         expr = expr.when(has(g), F.lit(g))
@@ -122,17 +140,15 @@ def gender_label(found: Column) -> Column:
 
 
 def classify_gender(text: Column, rules: Rules) -> Column:
-    return gender_label(gender_matches(text, rules))
+    return gender_of_tokens(word_tokens(text), rules)
 
 
 def taxonomy_matches(cat: Column, sub: Column, rules: Rules) -> dict[str, Column]:
     """The three tests of the taxonomy repair, to be staged before `repair_taxonomy_cols`."""
     lsub, lcat = F.lower(sub), F.lower(cat)
-    if rules.channel_prefixes:
-        prefixes = F.array(*[F.lit(p) for p in rules.channel_prefixes])
-        hit = F.try_element_at(F.filter(prefixes, lambda p: F.startswith(lsub, F.lower(p))), F.lit(1))
-    else:
-        hit = F.lit(None).cast("string")
+    hit = F.lit(None).cast("string")
+    for p in reversed(rules.channel_prefixes):  # first prefix in priority order wins
+        hit = F.when(F.startswith(lsub, F.lower(F.lit(p))), F.lit(p)).otherwise(hit)
     return {
         "_same": sub.isNull() | (lsub == lcat),
         "_suffix": F.coalesce(F.endswith(lsub, lcat) & (F.length(sub) > F.length(cat)), F.lit(False)),
@@ -163,9 +179,11 @@ def listing_frame(accepted: DataFrame, rules: Rules) -> DataFrame:
     """Accepted, parsed records -> listing rows (before brand repair and duplicate flags).
 
     Three staged projections: (1) pull and clean the text of each field from the
-    VARIANT once, (2) parse values and match tokens, (3) derive labels.  Catalyst
+    VARIANT once, (2) parse values and split tokens, (3) derive labels.  Catalyst
     keeps the stages apart rather than re-evaluating an expensive expression in
-    every branch that uses it.  Keeps `attrs`, the array of kept attributes, so
+    every branch that uses it.  Only (1) holds lambdas (images, attributes), which
+    have no generated code; (2) and (3) use position and overlap lookups instead,
+    so they run as generated code.  Keeps `attrs`, the array of kept attributes, so
     attribute rows, the pivot and previews come from it without re-reading the body.
     """
     v = F.col("v")
@@ -199,13 +217,13 @@ def listing_frame(accepted: DataFrame, rules: Rules) -> DataFrame:
         F.coalesce(F.size("images"), F.lit(0)).alias("image_count"),
         F.try_element_at("images", F.lit(1)).alias("primary_image"),
         ideal_for.alias("ideal_for"),
-        gender_matches(ideal_for, rules).alias("_g_ideal"),
-        gender_matches(F.col("title"), rules).alias("_g_title"),
+        word_tokens(ideal_for).alias("_t_ideal"),
+        word_tokens(F.col("title")).alias("_t_title"),
         F.regexp_extract(first_value(F.col("attrs"), "Pack of"), "[0-9]+", 0).alias("_pack"),
         *[c.alias(n) for n, c in taxonomy_matches(F.col("category"), F.col("sub_raw"), rules).items()],
     )
-    by_ideal = gender_label(F.col("_g_ideal"))
-    by_title = gender_label(F.col("_g_title"))
+    by_ideal = gender_of_tokens(F.col("_t_ideal"), rules)
+    by_title = gender_of_tokens(F.col("_t_title"), rules)
     tax = repair_taxonomy_cols(F.col("category"), F.col("sub_raw"))
     return stage2.select(
         *keys, "listing_id", "product_id", "url", "title", "description", "category",

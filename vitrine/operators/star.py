@@ -157,9 +157,17 @@ def _dup_keys(df: DataFrame, table: str, keys: list[str], rule: str) -> DataFram
     return dups.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col("violations").cast("long"))
 
 
-def _orphans(child: DataFrame, parent: DataFrame, table: str, key: str, rule: str) -> DataFrame:
-    n = child.select(key).join(parent.select(key), key, "left_anti").agg(F.count(F.lit(1)).alias("violations"))
-    return n.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col("violations").cast("long"))
+def _orphans(child: DataFrame, parents: list[tuple[str, DataFrame]], table: str) -> DataFrame:
+    """fk_<key> violations for every (key, parent) of one child table, in one pass over the child.
+
+    Each parent contributes its distinct keys, so a left join never multiplies
+    child rows even when the parent's own key is not unique; a child row whose
+    key (NULL included) finds no parent is an orphan.
+    """
+    df = child.select(*dict.fromkeys(k for k, _ in parents))
+    for i, (k, parent) in enumerate(parents):
+        df = df.join(parent.select(k).distinct().withColumn(f"_found{i}", F.lit(True)), k, "left")
+    return _counts(df, table, {f"fk_{k}": F.col(f"_found{i}").isNull() for i, (k, _) in enumerate(parents)})
 
 
 def check_constraints(dims: dict[str, DataFrame], dim_product: DataFrame, fact: DataFrame, attrs: DataFrame) -> DataFrame:
@@ -212,10 +220,9 @@ def check_constraints(dims: dict[str, DataFrame], dim_product: DataFrame, fact:
     parts.append(_counts(attrs, "product_attributes", {
         "primary_key_not_null": F.col("product_id").isNull() | F.col("attr_key").isNull() | F.col("attr_value").isNull(),
     }))
-    for t, df in (("dim_product", dim_product), ("fact_products", fact)):
-        for k, parent in (("brand_id", dims["dim_brand"]), ("category_id", dims["dim_category"]),
-                          ("gender_id", dims["dim_gender"]), ("seller_id", dims["dim_seller"])):
-            parts.append(_orphans(df, parent, t, k, f"fk_{k}"))
-    parts.append(_orphans(fact, dim_product, "fact_products", "product_id", "fk_product_id"))
-    parts.append(_orphans(attrs, dim_product, "product_attributes", "product_id", "fk_product_id"))
+    lookups = [("brand_id", dims["dim_brand"]), ("category_id", dims["dim_category"]),
+               ("gender_id", dims["dim_gender"]), ("seller_id", dims["dim_seller"])]
+    parts.append(_orphans(dim_product, lookups, "dim_product"))
+    parts.append(_orphans(fact, [*lookups, ("product_id", dim_product)], "fact_products"))
+    parts.append(_orphans(attrs, [("product_id", dim_product)], "product_attributes"))
     return reduce(DataFrame.unionByName, parts)

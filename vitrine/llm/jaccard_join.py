@@ -3,8 +3,9 @@
 The join is exact. Copies collapse into one class first. Two similar sets share one of
 their first shingles under any common order (prefix filter); ordering frequent shingles
 last keeps shared boilerplate out of those prefixes. Classes meet in tiles of one prefix
-shingle and one size band. Hashed bitmaps bound the overlap from above by bit counts, and
-only pairs that pass are settled by intersecting their sorted shingle arrays.
+shingle and one size band. Hashed bitmaps bound the overlap from above by bit counts: first
+short ones of fixed size, then ones that match the sets' sizes. Only pairs that pass are
+settled by intersecting their sorted shingle arrays.
 
 No tile is expanded into all its pairs: every member is first compared with a leader of
 its tile, and after that only members of different components meet.
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
@@ -43,25 +44,34 @@ def _class(own: np.ndarray) -> tuple[int, int]:
     return int(own.sum(dtype=np.uint64).view(np.int64)), int(mix(own + np.uint64(1)).sum(dtype=np.uint64).view(np.int64))
 
 
+def _bitmap(own: np.ndarray, size: int) -> np.ndarray:
+    """Bytes of a bitmap of `size` bits (a power of two) that marks the low bits of every shingle."""
+    bits = np.zeros(size, np.uint8)
+    bits[(own & np.uint64(size - 1)).astype(np.int64)] = 1
+    return np.packbits(bits)
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size and class of every document; then how often each bucket of shingles occurs in this share."""
+    """Size, class and bitmaps of every document; then how often each bucket of shingles occurs in this share."""
     rows, seen, buckets = [], set(), np.zeros(1 << BUCKET_BITS, np.int64)
 
     def out(rows: list, blocks: list) -> pa.RecordBatch:
-        columns = list(zip(*rows)) if rows else [[]] * 4
+        columns = list(zip(*rows)) if rows else [[]] * 6
+        short = np.array(columns[5], np.int64).reshape(-1, BITMAP_WORDS).T.tolist()
         pad, none = [None] * len(blocks), [None] * len(rows)
         return pa.RecordBatch.from_arrays([
-            *(pa.array([*c, *pad], pa.int64()) for c in columns),
+            *(pa.array([*c, *pad], pa.int64()) for c in columns[:4]), pa.array([*columns[4], *pad], pa.binary()), *(pa.array([*c, *pad], pa.int64()) for c in short),
             pa.array([*none, *range(len(blocks))], pa.int32()), pa.array([*none, *blocks], pa.binary())],
-            ["doc_id", "n_shingles", "low", "high", "block", "counts"])
+            ["doc_id", "n_shingles", "low", "high", "bitmap", *BITS, "block", "counts"])
 
     for doc_id, own in _sets(batches):
         low, high = _class(own)
-        rows.append((doc_id, len(own), low, high))
+        fitted = _bitmap(own, max(64 * BITMAP_WORDS, 2 << len(own).bit_length()))
+        rows.append((doc_id, len(own), low, high, fitted.tobytes(), _bitmap(own, 64 * BITMAP_WORDS).view(np.int64)))
         if low not in seen:  # copies say nothing new about frequency
             seen.add(low)
             np.add.at(buckets, (own >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), 1)
-        if len(rows) == 20_000:
+        if len(rows) == 5_000:
             yield out(rows, [])
             rows = []
         if len(seen) > 1_000_000:
@@ -147,32 +157,37 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield link(np.ascontiguousarray(kept))
 
 
-def _bitmap(own: np.ndarray) -> np.ndarray:
-    bits = np.zeros(64 * BITMAP_WORDS, np.uint8)
-    bits[(own & np.uint64(64 * BITMAP_WORDS - 1)).astype(np.int64)] = 1
-    return np.packbits(bits).view(np.int64)
+def _may_link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs whose overlap may suffice. Every marked bit that the other set lacks is a shingle it lacks."""
+    for b in batches:
+        keep = []
+        for n, m, x, y in zip(b["n_a"].to_pylist(), b["n_b"].to_pylist(), b["bitmap_a"], b["bitmap_b"]):
+            x, y = (np.frombuffer(v.as_buffer(), np.uint8) for v in (x, y))
+            while len(x) > len(y):
+                x = x[:len(x) // 2] | x[len(x) // 2:]
+            while len(y) > len(x):
+                y = y[:len(y) // 2] | y[len(y) // 2:]
+            shared = min(n - int(np.bitwise_count(x & ~y).sum()), m - int(np.bitwise_count(y & ~x).sum()))
+            keep.append(9 * shared >= 4 * (n + m))
+        yield b.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _arrays(wanted: np.ndarray):
-    """Shingle arrays and bitmaps of the documents that the filter lets through."""
+    """Shingle arrays of the documents that the filter lets through."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def marked() -> Iterator[pa.RecordBatch]:
             for b in batches:
                 place = b["place"].to_numpy()
                 yield b.filter(pa.array((wanted[place >> 3] >> (place & 7)) & 1 == 1))
 
-        rows: list = []
-
-        def out() -> pa.RecordBatch:
-            bits = np.array([r[2] for r in rows], np.int64).reshape(-1, BITMAP_WORDS)
-            return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary()), *map(pa.array, bits.T)], ["node", "own", *BITS])
-
+        ids, owned = [], []
         for doc_id, own in _sets(marked()):
-            rows.append((doc_id, own.tobytes(), _bitmap(own)))
-            if len(rows) == 1000:
-                yield out()
-                rows = []
-        yield out()
+            ids.append(doc_id)
+            owned.append(own.tobytes())
+            if len(ids) == 1000:
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(owned, pa.binary())], ["node", "own"])
+                ids, owned = [], []
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(owned, pa.binary())], ["node", "own"])
     return emit
 
 
@@ -204,10 +219,18 @@ def _place(doc_id):
     return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS)) + 1
 
 
-def _verified(pairs: DataFrame, arrays: DataFrame) -> DataFrame:
-    side = arrays.select("node", "own")
-    both = (pairs.join(side.withColumnsRenamed({"node": "a", "own": "own_a"}), "a").join(side.withColumnsRenamed({"node": "b", "own": "own_b"}), "b"))
-    return both.select("a", "b", "own_a", "own_b").mapInArrow(_similar, "a long, b long")
+def _with_both(pairs: DataFrame, side: DataFrame) -> DataFrame:
+    """Add the columns of `side` (by node) to both members of each pair, as x_a and x_b."""
+    for k in ("a", "b"):
+        pairs = pairs.join(side.withColumnsRenamed({c: k if c == "node" else f"{c}_{k}" for c in side.columns}), k)
+    return pairs
+
+
+def _bound(a: str, b: str) -> Column:
+    """Whether sizes and short bitmaps allow a link between the documents of columns named by the two patterns."""
+    missing = lambda x, y: sum((F.bit_count(F.col(x.format(c)).bitwiseAND(F.bitwise_not(y.format(c)))) for c in BITS), F.lit(0))
+    n, m = F.col(a.format("n")), F.col(b.format("n"))
+    return (10 * n >= 8 * m) & (10 * m >= 8 * n) & (9 * (n - missing(a, b)) >= 4 * (n + m)) & (9 * (m - missing(b, a)) >= 4 * (n + m))
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -219,7 +242,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """
     stash = Stash(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").cast("binary").alias("text"))
-    described = stash.put("sets", texts.mapInArrow(_describe, "doc_id long, n_shingles long, low long, high long, block int, counts binary"))
+    described = stash.put("sets", texts.mapInArrow(_describe, f"doc_id long, n_shingles long, low long, high long, bitmap binary, {', '.join(f'{b} long' for b in BITS)}, block int, counts binary"))
     sets = described.filter("block is null").select("doc_id", "n_shingles", "low", "high")
     classes = stash.put("classes", sets.filter("n_shingles > 0").groupBy("low", "high", "n_shingles").agg(F.min("doc_id").alias("node")))
 
@@ -230,29 +253,29 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     members = stash.put("members", tiles.join(node, ["cls", "n"]).select("key", "node", "n", "leader")
                         .join(node.select(F.col("cls").alias("leader"), F.col("node").alias("led_by")), "leader").select("key", "node", "n", "led_by"))
 
-    marks = _marks(members.select("node").distinct())
-    arrays = stash.put("arrays", texts.select("doc_id", "text", (_place(F.col("doc_id")) - 1).alias("place")).mapInArrow(
-        _arrays(marks), f"node long, own binary, {', '.join(f'{b} long' for b in BITS)}"))
+    short = described.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), *BITS)
+    fitted = described.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "bitmap")
+
+    def verified(name: str, pairs: DataFrame) -> DataFrame:
+        pairs = stash.put(f"{name}-pairs", _with_both(pairs, fitted).select("a", "b", "n_a", "n_b", "bitmap_a", "bitmap_b").mapInArrow(_may_link, "a long, b long"))
+        wanted = _marks(pairs.select(F.col("a").alias("node")).union(pairs.select("b")))
+        arrays = stash.put(f"{name}-arrays", texts.select("doc_id", "text", (_place(F.col("doc_id")) - 1).alias("place")).mapInArrow(_arrays(wanted), "node long, own binary"))
+        return stash.put(name, _with_both(pairs, arrays).select("a", "b", "own_a", "own_b").mapInArrow(_similar, "a long, b long"))
 
     # Each member against the leader it shares most tiles with.
-    votes = members.filter("node != led_by").groupBy("node", "led_by").agg(F.count("*").alias("k"))
-    led = votes.groupBy("node").agg(F.max(F.struct("k", "led_by")).alias("best")).select(F.col("node").alias("a"), F.col("best.led_by").alias("b"))
-    links = stash.put("links", _verified(led, arrays))
+    votes = members.filter("node != led_by").groupBy(F.col("node").alias("a"), F.col("led_by").alias("b")).agg(F.count("*").alias("k"))
+    best = votes.groupBy("a").agg(F.max(F.struct("k", "b")).alias("best")).select("a", "best.b")
+    led = _with_both(best, short).filter(_bound("{}_a", "{}_b")).select("a", "b")
+    links = verified("led", led)
     found = connected_components(links)
 
-    # Then all pairs of a tile that are still apart and whose sizes and bit counts allow a link.
-    placed = members.join(found, "node", "left").select("key", "node", "n", F.coalesce("component", "node").alias("component"))
+    # Then all pairs of a tile that are still apart, if sizes and bit counts allow a link.
+    placed = members.join(found, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
     open_tiles = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("key")
-    rest = placed.join(open_tiles, "key").join(arrays.drop("own"), "node")
-    rest = stash.put("apart", rest)
-    a, b = rest.alias("a"), rest.alias("b")
-    missing = lambda x, y: sum((F.bit_count(F.col(f"{x}.{c}").bitwiseAND(F.bitwise_not(f"{y}.{c}"))) for c in BITS), F.lit(0))
-    needed = 4 * (F.col("a.n") + F.col("b.n"))
-    pairs = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
-                    & (10 * F.col("a.n") >= 8 * F.col("b.n")) & (10 * F.col("b.n") >= 8 * F.col("a.n"))
-                    & (9 * (F.col("a.n") - missing("a", "b")) >= needed) & (9 * (F.col("b.n") - missing("b", "a")) >= needed))
+    rest = stash.put("apart", placed.join(open_tiles, "key").join(short, "node"))
+    pairs = (rest.alias("a").join(rest.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & _bound("a.{}", "b.{}"))
              .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
-    more = stash.put("more-links", _verified(pairs, arrays))
+    more = verified("apart-links", pairs)
     if not more.isEmpty():
         found = connected_components(links.union(more))
 

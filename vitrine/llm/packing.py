@@ -23,6 +23,7 @@ END_OF_TEXT = 1
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACED = f"{PIECE}, sequence_id long, offset long, fill long"
 ITEMS_PER_TASK = 50_000
+TEXTS_AT_ONCE = 100
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,9 +63,10 @@ def _batches(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer_path: str, capacity: int) -> Iterator[tuple[int, int, int, int, int]]:
     encoder, end = word_encoder(tokenizer_path), np.array([END_OF_TEXT], "<u4").tobytes()
-    for b in batches:
-        for doc_id, text in zip(b["doc_id"].to_pylist(), b["text"]):
-            ids = b"".join([*encoder.encode(encoder.chunks(text.as_py())), end])
+    for part in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
+        texts = [encoder.chunks(t) for t in part["text"].to_pylist()]
+        for doc_id, found in zip(part["doc_id"].to_pylist(), encoder.encode_texts(texts)):
+            ids = b"".join([*found, end])
             for k, lo in enumerate(range(0, len(ids), 4 * capacity)):
                 piece = ids[lo:lo + 4 * capacity]
                 yield doc_id, k, lo // 4, len(piece) // 4, zlib.crc32(piece)

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from vitrine.llm.tokens import WordEncoder, word_encoder
 
 
+TEXTS_AT_ONCE = 100
+
+
 class PrefixCounts:
     """`ends[i]`: characters up to the end of chunk i; `counts[i]`: tokens up to there."""
 
@@ -25,11 +28,11 @@ class PrefixCounts:
         self.ends, self.counts = ends, counts
 
     @classmethod
-    def of(cls, text: str | None, encoder: WordEncoder) -> PrefixCounts:
-        chunks = encoder.chunks(text)
-        lengths = np.fromiter(map(len, chunks), dtype=np.int64, count=len(chunks))
-        tokens = np.fromiter(map(len, encoder.encode(chunks)), dtype=np.int64, count=len(chunks)) // 4
-        return cls(np.cumsum(lengths + 1) - 1, np.cumsum(tokens))
+    def of(cls, texts: list[str | None], encoder: WordEncoder) -> list[PrefixCounts]:
+        """The table of each text."""
+        chunks = [encoder.chunks(t) for t in texts]
+        sizes = lambda parts: np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
+        return [cls(np.cumsum(sizes(c) + 1) - 1, np.cumsum(sizes(ids) // 4)) for c, ids in zip(chunks, encoder.encode_texts(chunks))]
 
     def total(self) -> int:
         return int(self.counts[-1]) if len(self.counts) else 0
@@ -52,8 +55,8 @@ def prefix_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_path)
         for b in batches:
-            for part in (b.slice(i, 500) for i in range(0, b.num_rows, 500)):
-                rows = [PrefixCounts.of(t, encoder) for t in part["text"].to_pylist()]
+            for part in (b.slice(i, TEXTS_AT_ONCE) for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
+                rows = PrefixCounts.of(part["text"].to_pylist(), encoder)
                 as_lists = [pa.array([getattr(r, k).astype(np.int32) for r in rows], pa.list_(pa.int32())) for k in ("ends", "counts")]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], *as_lists], ["doc_id", "ends", "counts"])
 
@@ -70,12 +73,9 @@ def token_budget(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
     """
     def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_path)
-        for b in batches:
-            total, fit = [], []
-            for text in b["text"]:
-                table = PrefixCounts.of(text.as_py(), encoder)
-                total.append(table.total())
-                fit.append(table.longest_prefix(limit))
+        for b in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
+            found = PrefixCounts.of(b["text"].to_pylist(), encoder)
+            total, fit = [t.total() for t in found], [t.longest_prefix(limit) for t in found]
             yield pa.RecordBatch.from_arrays(
                 [b["doc_id"], b["n_bytes"], pa.array(total, pa.int64()), pa.array([n > limit for n in total], pa.bool_()), pa.array(fit, pa.int64())],
                 ["doc_id", "n_bytes", "n_tokens", "over_limit", "fit_chars"])

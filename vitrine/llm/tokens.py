@@ -23,18 +23,17 @@ def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -
 class WordEncoder:
     """Ids (unsigned 32-bit, little-endian, as bytes) of chunks between blanks.
 
-    At most `max_chunks` chunks are remembered; beyond that the memory starts afresh,
-    which costs time and never changes a result.
+    About twice `max_chunks` chunks are remembered; the bound costs time and never changes a result.
     """
 
-    def __init__(self, path: str, max_chunks: int = 700_000):
+    def __init__(self, path: str, max_chunks: int = 450_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._max = max_chunks
-        self._chunks: dict[str, bytes] = {}
-        self._words: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {}
+        self._old: dict[str, bytes] = {}  # what was known before the last time the memory was full
         vocab = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocab.values(), default=0) + 1, dtype=bool)
         self._ends_word[[i for piece, i in vocab.items() if piece.endswith("</w>")]] = True
@@ -44,50 +43,55 @@ class WordEncoder:
         return text.replace("\n", " ").split(" ") if text else []
 
     def encode(self, chunks: list[str]) -> list[bytes]:
-        """The ids of each chunk."""
-        try:
-            return list(map(self._chunks.__getitem__, chunks))
-        except KeyError:
-            if len(self._chunks) > self._max:
-                self._chunks.clear()
-                self._words.clear()
-            self._learn({c for c in chunks if c not in self._chunks})
-            return list(map(self._chunks.__getitem__, chunks))
+        """The ids of each chunk of one text."""
+        return self.encode_texts([chunks])[0]
+
+    def encode_texts(self, texts: list[list[str]]) -> list[list[bytes]]:
+        """The ids of each chunk of several texts; what is new in them is encoded together."""
+        if len(self._known) > self._max:
+            self._old, self._known = self._known, {}
+        found = [list(map(self._known.get, chunks)) for chunks in texts]
+        gaps = [[i for i, ids in enumerate(row) if ids is None] for row in found]
+        self._learn({chunks[i] for chunks, row in zip(texts, gaps) for i in row})
+        for chunks, ids, row in zip(texts, found, gaps):
+            for i in row:
+                ids[i] = self._known[chunks[i]]
+        return found
 
     def _learn(self, new: set[str]) -> None:
         plain: dict[str, tuple[str, str]] = {}
-        other: list[str] = []
+        other: set[str] = set()
         for c in new:
+            if c in self._old:
+                self._known[c] = self._old[c]
+                continue
             word = c.rstrip(TRAILING)
             if word.isalpha() and "Σ" not in word and "İ" not in word:
                 plain[c] = (word.lower(), c[len(word):])
             else:
-                other.append(c)
-        self._remember_words({w for w, _ in plain.values() if w not in self._words})
-        tails = {t for _, t in plain.values() if t and t not in self._chunks}
-        for c, ids in zip([*other, *tails], self._each([*other, *tails])):
-            self._chunks[c] = ids
+                other.add(c)
+        self._learn_words([w for w in {w for w, _ in plain.values()} if w not in self._known])
+        self._learn_each(list(other | {t for _, t in plain.values() if t and t not in self._known}))
         for c, (word, tail) in plain.items():
-            self._chunks[c] = self._words[word] + (self._chunks[tail] if tail else b"")
+            self._known[c] = self._known[word] + self._known[tail] if tail else self._known[word]
 
-    def _remember_words(self, new: set[str]) -> None:
+    def _learn_words(self, words: list[str]) -> None:
         """Words of letters only: encode many in one text and cut the ids after each word's last token."""
-        words = list(new)
         for lo in range(0, len(words), 1000):
             part = words[lo:lo + 1000]
             ids = np.array(self._tokenizer.encode(" ".join(part), add_special_tokens=False).ids, dtype="<u4")
             cuts = np.flatnonzero(self._ends_word[ids]) + 1
             if len(cuts) == len(part):
-                raw, lo_byte = ids.tobytes(), 0
+                raw, start = ids.tobytes(), 0
                 for w, end in zip(part, (cuts * 4).tolist()):
-                    self._words[w] = raw[lo_byte:end]
-                    lo_byte = end
+                    self._known[w] = raw[start:end]
+                    start = end
             else:  # a letter that the tokenizer's own tables do not know as one
-                self._words.update(zip(part, self._each(part)))
+                self._learn_each(part)
 
-    def _each(self, texts: list[str]) -> list[bytes]:
+    def _learn_each(self, texts: list[str]) -> None:
         found = self._tokenizer.encode_batch(texts, add_special_tokens=False) if texts else []
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        self._known.update((t, np.array(e.ids, dtype="<u4").tobytes()) for t, e in zip(texts, found))
 
 
 @lru_cache(maxsize=2)

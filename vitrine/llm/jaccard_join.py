@@ -7,8 +7,8 @@ shingle and one size band. Hashed bitmaps bound the overlap from above by bit co
 short ones of fixed size, then ones that match the sets' sizes. Only pairs that pass are
 settled by intersecting their sorted shingle arrays.
 
-No tile is expanded into all its pairs: every member is first compared with a leader of
-its tile, and after that only members of different components meet.
+No tile is expanded into all its pairs: every member is first compared with a few others
+of its tiles, and after that only members of different components meet.
 """
 
 from __future__ import annotations
@@ -267,17 +267,23 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     best = votes.groupBy("a").agg(F.max(F.struct("k", "b")).alias("best")).select("a", "best.b")
     led = _with_both(best, short).filter(_bound("{}_a", "{}_b")).select("a", "b")
     links = verified("led", led)
-    found = connected_components(links)
 
-    # Then all pairs of a tile that are still apart, if sizes and bit counts allow a link.
-    placed = members.join(found, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    open_tiles = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("key")
-    rest = stash.put("apart", placed.join(open_tiles, "key").join(short, "node"))
-    pairs = (rest.alias("a").join(rest.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & _bound("a.{}", "b.{}"))
-             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
-    more = verified("apart-links", pairs)
-    if not more.isEmpty():
-        found = connected_components(links.union(more))
+    # Then members of one tile that are still apart: first with a random one of their tile, which
+    # connects most of a large group, and at last all pairs that sizes and bit counts allow.
+    for step in ("pivots", "apart"):
+        placed = members.join(connected_components(links), "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+        open_tiles = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y").select("key")
+        rest = stash.put(step, placed.join(open_tiles, "key").join(short, "node"))
+        if step == "pivots":
+            row = F.struct(*rest.columns)
+            others = rest.groupBy("key").agg(F.min_by(row, F.xxhash64("key", "node")).alias("r")).select("r.*")
+            apart = F.col("a.component") != F.col("b.component")
+        else:
+            others, apart = rest, F.col("a.component") < F.col("b.component")
+        pairs = (rest.alias("a").join(others.alias("b"), (F.col("a.key") == F.col("b.key")) & apart & _bound("a.{}", "b.{}"))
+                 .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
+        links = links.union(verified(f"{step}-links", pairs))
+    found = connected_components(links)
 
     placed = classes.join(found, "node", "left").select("low", "high", "n_shingles", F.coalesce("component", "node").alias("component_id"))
     return (sets.join(placed, ["low", "high", "n_shingles"], "left")

@@ -26,7 +26,7 @@ class WordEncoder:
     About twice `max_chunks` chunks are remembered; the bound costs time and never changes a result.
     """
 
-    def __init__(self, path: str, max_chunks: int = 450_000):
+    def __init__(self, path: str, max_chunks: int = 650_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -40,7 +40,12 @@ class WordEncoder:
 
     @staticmethod
     def chunks(text: str | None) -> list[str]:
-        return text.replace("\n", " ").split(" ") if text else []
+        """What stands between blanks. The tokenizer ignores case but for special strings, so fewer chunks differ in lower case."""
+        if not text:
+            return []
+        if "<|" not in text and "Σ" not in text and "İ" not in text:
+            text = text.lower()
+        return text.replace("\n", " ").split(" ")
 
     def encode(self, chunks: list[str]) -> list[bytes]:
         """The ids of each chunk of one text."""
@@ -79,7 +84,7 @@ class WordEncoder:
         """Words of letters only: encode many in one text and cut the ids after each word's last token."""
         for lo in range(0, len(words), 1000):
             part = words[lo:lo + 1000]
-            ids = np.array(self._tokenizer.encode(" ".join(part), add_special_tokens=False).ids, dtype="<u4")
+            ids = np.array(self._tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, dtype="<u4")
             cuts = np.flatnonzero(self._ends_word[ids]) + 1
             if len(cuts) == len(part):
                 raw, start = ids.tobytes(), 0
@@ -90,7 +95,7 @@ class WordEncoder:
                 self._learn_each(part)
 
     def _learn_each(self, texts: list[str]) -> None:
-        found = self._tokenizer.encode_batch(texts, add_special_tokens=False) if texts else []
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False) if texts else []
         self._known.update((t, np.array(e.ids, dtype="<u4").tobytes()) for t, e in zip(texts, found))
 
 

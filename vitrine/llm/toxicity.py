@@ -26,11 +26,11 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "*": "aeiou"}
 SIGNS = re.escape("".join(LOOKALIKES))
 WORD = re.compile(r"[^\W\d_]+")
-# A letter next to a look-alike inside one word; three equal letters; four or more single letters set apart.
-DISGUISED = re.compile(
-    rf"(?<![\w{SIGNS}])(?=[\w{SIGNS}]*[^\W\d_][{SIGNS}]|[{SIGNS}]+[^\W\d_])[\w{SIGNS}]*[^\W_](?![\w])"
-    r"|(?<!\w)[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*(?!\w)"
-    r"|(?<!\w)[^\W\d_](?:[ .\-_*][^\W_]){3,}(?!\w)")
+SIGN = re.compile(f"[{SIGNS}]")
+# Words with look-alikes among letters; with three equal letters; and four or more single letters set apart.
+WITH_SIGNS = re.compile(rf"(?<![\w{SIGNS}])(?=[\w{SIGNS}]*[^\W\d_][{SIGNS}]|[{SIGNS}]+[^\W\d_])[\w{SIGNS}]*[^\W_](?!\w)")
+REPEATED = re.compile(r"(?<!\w)[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*(?!\w)")
+SET_APART = re.compile(r"(?<!\w)[^\W\d_](?:[ .\-_*][^\W_]){3,}(?!\w)")
 SPACING = re.compile(r"[ .\-_*]")
 STEM = 5  # letters that related words share
 LONGEST = 40  # characters of one disguised run that are decoded together
@@ -65,6 +65,16 @@ def count_characters(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("text").cast("string")).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
+def disguised(low: str) -> Iterator[str]:
+    """Runs of a lower-cased text that may hide a word. Cheap tests rule out most texts first."""
+    if SIGN.search(low):
+        yield from (m[0] for m in WITH_SIGNS.finditer(low))
+    raw = np.frombuffer(low.encode("utf-32-le", "replace"), "<u4")
+    if ((raw[2:] == raw[1:-1]) & (raw[1:-1] == raw[:-2]) & (raw[2:] >= 97)).any():
+        yield from (m[0] for m in REPEATED.finditer(low))
+    yield from (SPACING.sub("", m[0]) for m in SET_APART.finditer(low))
+
+
 class CharacterModel:
     """Smoothed log-probability of a letter after the two before it."""
 
@@ -116,8 +126,7 @@ class Restorer:
             return set()
         low = text.lower()
         found = set(WORD.findall(low))
-        for m in DISGUISED.finditer(low):
-            run = SPACING.sub("", m[0]) if m[0][1:2] in " .-_*" else m[0]
+        for run in disguised(low):
             for lo in range(0, len(run), LONGEST):
                 found.add(self.decode(run[lo:lo + LONGEST]))
         return found | {w[:STEM] + "*" for w in found if len(w) > STEM}

@@ -65,7 +65,7 @@ def count_pieces(docs: DataFrame, vocabulary_path: str) -> DataFrame:
 class PieceModel:
     """Piece probabilities of each language as a trie, and a memory of the words scored so far."""
 
-    def __init__(self, counts: pd.DataFrame, max_words: int = 1_000_000):
+    def __init__(self, counts: pd.DataFrame, max_words: int = 400_000):
         self.langs = sorted(counts["lang"].unique())
         table = counts.pivot_table(index="piece", columns="lang", values="n", aggfunc="sum", fill_value=0.0).reindex(columns=self.langs)
         table = table[~table.index.str.startswith("<")]

@@ -102,7 +102,7 @@ def key_norm(x: str) -> str:
 
 def expected_layers(folder: str):
     """(listings by (src_file, line_no), products by id, brand map, vocabulary) for a data folder."""
-    q = lambda sql: duckdb.sql(sql).fetchall()
+    q = lambda sql: duckdb.sql(sql).fetchall()
     rows = q(f"select distinct src_file, line_no, body from '{folder}/crawl_records.parquet' order by src_file, line_no")
     syn = dict(q(f"select raw_key, canonical_key from '{folder}/attr_key_synonyms.parquet'"))
     prefixes = [r[0] for r in q(f"select prefix from '{folder}/channel_prefixes.parquet' order by priority")]
@@ -188,7 +188,7 @@ def expected_layers(folder: str):
         g1, g2 = gender_of(ideal), gender_of(title)
         pack = next((a[2] for a in attrs if a[0] == "Pack of"), None)
         digits = re.search(r"[0-9]+", pack) if pack else None
-        present = lambda k: k in o and o[k] is not None
+        present = lambda k: k in o and o[k] is not None
         listings[(f, line)] = dict(
             src_index=i, listing_id=o["_id"], product_id=o["pid"], url=clean(o.get("url")), title=title,
             description=clean(o.get("description")), category=cat, sub_category=tax[0], channel=tax[1],

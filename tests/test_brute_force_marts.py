@@ -64,7 +64,7 @@ def test_positioning_and_sample(spark, world):
             brand[c["brand"]].append(c["selling_price"])
         if c["avg_rating"] is not None:
             seg_r[c["segment"]].append(c["avg_rating"])
-    mean = lambda xs: sum(xs) / len(xs) if xs else None
+    mean = lambda xs: sum(xs) / len(xs) if xs else None
     got = {r["product_id"]: r for r in serving.product_positioning(spark, d).collect()}
     for c in cards:
         m = mean(seg[c["segment"]])

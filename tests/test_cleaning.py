@@ -15,7 +15,7 @@ def listings(spark, tmp_path_factory, data_root):
     tmp = tmp_path_factory.mktemp("cleaning")
     recs = [
         default_listing(),
-        default_listing(_id="00000000-0000-4000-8000-000000000002", pid="P2", actual_price="", selling_price="₹921",
+        default_listing(_id="00000000-0000-4000-8000-000000000002", pid="P2", actual_price="", selling_price="₹640",
                         discount="off", average_rating="7.0", crawled_at="31/09/2025, 10:00:00", title="  Women  Kurta  Set ",
                         product_details=[{"Pack Of": "Pack of 3"}, {" ": "note"}, {"Colour": None}, "stray text"],
                         seller="Shop244.5Seller changed recently", out_of_stock="false", images="one.jpg"),
@@ -25,7 +25,7 @@ def listings(spark, tmp_path_factory, data_root):
                         category="Footwear"),
         default_listing(_id="00000000-0000-4000-8000-000000000004", pid="P4", actual_price="1000", selling_price="499.5",
                         discount="55 % off", average_rating="4", crawled_at="02/10/2021,20:11:51", title=None,
-                        product_details=[{"Ideal For": "Men's"}], seller="Marca Disati Stores(Not Enough Ratings)Seller changed",
+                        product_details=[{"Ideal For": "Men's"}], seller="Juniper and Sons(Not Enough Ratings)Seller changed",
                         sub_category="clothing and accessories", out_of_stock=0),
         default_listing(_id="00000000-0000-4000-8000-000000000005", pid="P5", actual_price="1000", selling_price="700",
                         description="", product_details=[{"Ideal For": "Boys"}], sub_category=DROP, category="Toys",
@@ -37,10 +37,10 @@ def listings(spark, tmp_path_factory, data_root):
 
 def test_prices_discounts_and_ratings(listings):
     rows, _ = listings
-    assert rows["1"]["mrp"] == 2999.0 and rows["1"]["selling_price"] == 921.0 and rows["1"]["discount_pct"] == 69
-    assert rows["1"]["avg_rating"] == 3.9 and rows["1"]["has_rating"]
+    assert rows["1"]["mrp"] == 1850.0 and rows["1"]["selling_price"] == 740.0 and rows["1"]["discount_pct"] == 60
+    assert rows["1"]["avg_rating"] == 3.7 and rows["1"]["has_rating"]
     assert rows["2"]["mrp"] is None and rows["2"]["has_invalid_mrp"]
-    assert rows["2"]["selling_price"] == 921.0
+    assert rows["2"]["selling_price"] == 640.0
     assert rows["2"]["discount_pct"] is None and rows["2"]["has_malformed_discount"]
     assert rows["2"]["avg_rating"] is None and rows["2"]["has_invalid_rating"]
     assert rows["3"]["discount_pct"] is None and rows["3"]["avg_rating"] is None
@@ -58,7 +58,7 @@ def test_derived_values(listings):
 
 def test_crawl_times(listings):
     rows, _ = listings
-    assert rows["1"]["crawled_at"] == dt.datetime(2021, 10, 2, 20, 11, 51)
+    assert rows["1"]["crawled_at"] == dt.datetime(2021, 10, 2, 7, 45, 30)
     assert rows["1"]["snapshot_date"] == dt.date(2021, 10, 2)
     assert rows["4"]["crawled_at"] == dt.datetime(2021, 10, 2, 20, 11, 51)
     assert rows["2"]["crawled_at"] is None and rows["2"]["has_invalid_crawled_at"]
@@ -70,7 +70,7 @@ def test_text_sellers_and_flags(listings):
     assert rows["2"]["title"] == "Women Kurta Set"
     assert rows["2"]["seller"] == "Shop2"
     assert rows["3"]["seller"] == "Kora Mart"
-    assert rows["4"]["seller"] == "Marca Disati Stores"
+    assert rows["4"]["seller"] == "Juniper and Sons"
     assert rows["4"]["title"] is None and rows["4"]["title_missing"]
     assert rows["2"]["is_out_of_stock"] and rows["2"]["out_of_stock_not_bool"]  # the string "false" is truthy
     assert not rows["4"]["is_out_of_stock"] and rows["4"]["out_of_stock_not_bool"]

@@ -20,7 +20,7 @@ def folder(spark, tmp_path_factory, data_root):
     recs, files = [], []
     # day 1: the truncated brand has too little seller evidence to be repaired
     for i in range(3):
-        recs.append(default_listing(_id=lid(i), pid=f"A{i}", brand="Black Beat", seller="Black Beatle"))
+        recs.append(default_listing(_id=lid(i), pid=f"A{i}", brand="Velvet Harb", seller="Velvet Harbor"))
         files.append("landing/dt=2021-10-01/crawler-000-000.jsonl")
     # day 2: re-crawls of A0 with a better listing, a new product, and a rejected line
     recs.append(default_listing(_id=lid(10), pid="A0", description="", images=[]))
@@ -29,7 +29,7 @@ def folder(spark, tmp_path_factory, data_root):
     files += ["landing/dt=2021-10-02/crawler-000-000.jsonl"] * 3
     # day 3: enough seller evidence arrives, so day-1 products get their brand repaired
     for i in range(10):
-        recs.append(default_listing(_id=lid(20 + i), pid=f"C{i}", brand="York", seller="Black Beatle"))
+        recs.append(default_listing(_id=lid(20 + i), pid=f"C{i}", brand="Nordvik", seller="Velvet Harbor"))
         files.append("landing/dt=2021-10-03/crawler-001-000.jsonl")
     return make_data_dir(spark, tmp, data_root, recs, files)
 
@@ -46,7 +46,7 @@ def test_merges_equal_batch_products(spark, folder, tmp_path):
     cols = [x for x in want.columns if x != "attrs"]
     assert _rows(got.select(cols), cols) == _rows(want.select(cols), cols)
     repaired = {r["product_id"]: r["brand_canonical"] for r in got.filter("product_id like 'A%'").collect()}
-    assert set(repaired.values()) == {"Black Beatle"}
+    assert set(repaired.values()) == {"Velvet Harbor"}
     assert [r["day"] for r in upsert.merge_log(spark, state)] == ["2021-10-01", "2021-10-02", "2021-10-03"]
     again = upsert.merge_all(spark, f"{folder}/crawl_records.parquet", state, c.rules)  # replay changes nothing
     assert _rows(again.select(cols), cols) == _rows(want.select(cols), cols)

@@ -18,11 +18,11 @@ def lid(i: int) -> str:
 @pytest.fixture(scope="module")
 def build(spark, tmp_path_factory, data_root):
     tmp = tmp_path_factory.mktemp("pipeline")
-    beat = dict(brand="Black Beat", seller="Black Beatle")
+    beat = dict(brand="Velvet Harb", seller="Velvet Harbor")
     recs = [
         default_listing(_id=lid(1), pid="PID1", **beat),
         default_listing(_id=lid(2), pid="PID1", **beat),
-        default_listing(_id=lid(3), pid="PID2", seller="RetailNet4.5Seller changed recently"),
+        default_listing(_id=lid(3), pid="PID2", seller="ParcelHub4.5Seller changed recently"),
         default_listing(_id=lid(4), pid="PID3", title="", description="", average_rating="", actual_price=""),
         default_listing(_id=lid(5), pid="PID4", brand="Tarine Athle"),
         "just a string",
@@ -61,22 +61,22 @@ def test_listings_and_products(build):
 
 def test_brand_repair(build):
     rows = {r["brand"]: r for r in build.listings.select("brand", "brand_canonical", "brand_corrected").distinct().collect()}
-    assert rows["Black Beat"]["brand_canonical"] == "Black Beatle" and rows["Black Beat"]["brand_corrected"]
+    assert rows["Velvet Harb"]["brand_canonical"] == "Velvet Harbor" and rows["Velvet Harb"]["brand_corrected"]
     assert rows["Tarine Athle"]["brand_canonical"] == "Tarine Athletics"  # override table
-    assert rows["York"]["brand_canonical"] == "York" and not rows["York"]["brand_corrected"]
+    assert rows["Nordvik"]["brand_canonical"] == "Nordvik" and not rows["Nordvik"]["brand_corrected"]
 
 
 def test_brand_map_rules(spark):
     # made-up vocabulary: brand and seller spellings with counts
     vocab = spark.createDataFrame(
-        [("brand", "Black Beat", 560, 0), ("brand", "True Bl", 996, 1), ("brand", "York", 50, 2), ("brand", "V", 10, 3),
-         ("seller", "Black Beatle", 560, 4), ("seller", "ArvindTrueBlue", 528, 5), ("seller", "York", 50, 6)],
+        [("brand", "Velvet Harb", 41, 0), ("brand", "Copper La", 87, 1), ("brand", "Nordvik", 19, 2), ("brand", "V", 7, 3),
+         ("seller", "Velvet Harbor", 41, 4), ("seller", "MehraCopperLane", 63, 5), ("seller", "Nordvik", 19, 6)],
         "kind string, name string, n long, first_src_index long")
-    overrides = spark.createDataFrame([("True Bl", "True Blue")], "raw_brand string, canonical_brand string")
+    overrides = spark.createDataFrame([("Copper La", "Copper Lane")], "raw_brand string, canonical_brand string")
     m = {r["brand"]: r for r in brand_ops.build_brand_map(vocab, overrides).collect()}
-    assert m["Black Beat"]["brand_canonical"] == "Black Beatle" and m["Black Beat"]["brand_suspected_truncated"]
-    assert m["True Bl"]["brand_canonical"] == "True Blue" and m["True Bl"]["brand_corrected"]
-    assert m["York"]["brand_canonical"] == "York" and not m["York"]["brand_corrected"]
+    assert m["Velvet Harb"]["brand_canonical"] == "Velvet Harbor" and m["Velvet Harb"]["brand_suspected_truncated"]
+    assert m["Copper La"]["brand_canonical"] == "Copper Lane" and m["Copper La"]["brand_corrected"]
+    assert m["Nordvik"]["brand_canonical"] == "Nordvik" and not m["Nordvik"]["brand_corrected"]
     assert not m["V"]["brand_suspected_truncated"]
 
 

@@ -26,19 +26,19 @@ def L(n: int) -> str:
 
 @pytest.fixture(scope="module")
 def tables(spark):
-    d, t = dt.date(2026, 1, 1), dt.datetime(2026, 1, 1)
+    d, t = dt.date(2024, 6, 3), dt.datetime(2024, 6, 3)
     rows = []
     for i, (pid, title, brand, canon, cat, sub, mrp, sp, disc, rating, band, bucket, img, nl, pack, has, susp, ids) in enumerate([
-        ("p1", "A", "Alpha", "alpha", "Men", "Shirts", 100.0, 50.0, 50, 4.5, "budget", "high", 1, 1, 2, True, False, [L(1)]),
-        ("p2", "B", None, None, "Women", "Dresses", 200.0, 100.0, 50, None, "budget", None, 2, 2, 3, False, False, [L(2), L(3)]),
-        ("p3", "C", "Zeta", "zeta", "Men", "Shirts", None, None, None, 3.0, None, "mid", 3, 1, 1, True, True, [L(4)]),
+        ("p1", "Canvas tote", "Nordvik", "nordvik", "Bags", "Totes", 480.0, 360.0, 25, 4.6, "budget", "high", 4, 1, 5, True, False, [L(1)]),
+        ("p2", "Wool scarf", None, None, "Winter", "Scarves", 300.0, 240.0, 20, None, "budget", None, 2, 2, 1, False, False, [L(2), L(3)]),
+        ("p3", "Canvas duffel", "Velvet", "velvet", "Bags", "Totes", None, None, None, 3.2, None, "mid", 6, 1, 2, True, True, [L(4)]),
     ]):
         rows.append((pid, title, f"u{i+1}", f"s{i+1}", brand, canon, cat, cat, sub, "site", "pattern", None, None, mrp, sp, sp, sp,
                      disc, disc, rating, band, bucket, img, 1, nl, pack, has, susp, False, False, False, False, False, d, t, ids))
     p = spark.createDataFrame(rows, PRODUCT_SCHEMA)
     listings = spark.createDataFrame([(L(i), pid) for i, pid in [(1, "p1"), (2, "p2"), (3, "p2"), (4, "p3"), (5, "p3")]],
                                      "listing_id string, product_id string")
-    attrs = spark.createDataFrame([("p1", "color", "blue"), ("p1", "color", "blue"), ("p2", "size", "M")],
+    attrs = spark.createDataFrame([("p1", "strap", "leather"), ("p1", "strap", "leather"), ("p2", "length", "180 cm")],
                                   "product_id string, attr_key string, attr_value string")
     return p, listings, attrs
 

@@ -53,9 +53,9 @@ def parse_crawl_time(clean: Column) -> Column:
     Once the shape matches, every part sits at a fixed offset from the start
     (date) or the end (time), so one regex test and plain substrings suffice.
     """
-    date_part = lambda pos, n: F.substring(clean, pos, n).cast("int")
+    date_part = lambda pos, n: F.substring(clean, pos, n).cast("int")
     time = F.right(clean, F.lit(8))
-    time_part = lambda pos: F.substring(time, pos, 2).cast("int")
+    time_part = lambda pos: F.substring(time, pos, 2).cast("int")
     year = date_part(7, 4)
     ts = F.try_make_timestamp_ntz(
         years=year, months=date_part(4, 2), days=date_part(1, 2), hours=time_part(1), mins=time_part(4), secs=time_part(7)

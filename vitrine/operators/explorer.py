@@ -1,8 +1,8 @@
 """The product explorer: saved explorer requests answered over the product cards.
 
 A request filters cards by text, brand, segment, gender, price, rating and
-stock, sorts by one key and returns a page.  Requests come from a capped
-parameter table that is broadcast; each report is then grouped by query_id.
+stock, sorts by one key and returns a page.  Requests are broadcast in blocks of
+bounded size; each report is then grouped by query_id.
 """
 
 from __future__ import annotations
@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrine.functions.blocks import join_in_blocks
 from vitrine.functions.labels import pct
 from vitrine.functions.text import strip_ws
 from vitrine.functions.ranking import top_k_per_group
 
 PAGE_SIZE = 15
-MAX_REQUESTS = 10_000
 PRESETS = {"0-500": (0.0, 500.0), "500-1500": (500.0, 1500.0), "1500-4000": (1500.0, 4000.0), "4000+": (4000.0, None)}
 SORT_KEYS = {"title": "title", "brand": "brand", "segment": "segment", "price": "selling_price", "rating": "avg_rating"}
 TEXT_KEYS = {"title", "brand", "segment"}
@@ -23,12 +23,6 @@ SEARCH_PRODUCTS = 12
 SEARCH_BRANDS = 60
 
 
-def bounded_requests(requests: DataFrame) -> DataFrame:
-    if requests.limit(MAX_REQUESTS + 1).count() > MAX_REQUESTS:
-        raise ValueError(f"more than {MAX_REQUESTS} explorer requests")
-    return requests
-
-
 def search_term(c: Column) -> Column:
     return F.lower(strip_ws(F.coalesce(c, F.lit(""))))
 
@@ -41,7 +35,7 @@ def _matches_text(q: Column) -> Column:
 
 def explorer_selection(cards: DataFrame, requests: DataFrame) -> DataFrame:
     """(query_id, sort_key, sort_desc, page, card columns...) for every card each request selects."""
-    r = bounded_requests(requests).select(
+    r = requests.select(
         "query_id", F.col("search_text").alias("_text"), F.col("brand").alias("_brand"),
         F.col("sub_category").alias("_segment"), F.col("gender").alias("_gender"), F.col("min_rating").alias("_min_rating"),
         F.col("stock").alias("_stock"), F.col("price_preset").alias("_preset"), F.col("price_min").alias("_pmin"),
@@ -65,7 +59,7 @@ def explorer_selection(cards: DataFrame, requests: DataFrame) -> DataFrame:
         & (F.col("_stock").isNull() | ((F.col("_stock") == "in") & F.col("available")) | ((F.col("_stock") == "out") & ~F.col("available")))
         & price_ok
     )
-    sel = cards.join(F.broadcast(r), cond, "inner")
+    sel = join_in_blocks(cards, r, "query_id", cond)
     return sel.drop("_text", "_brand", "_segment", "_gender", "_min_rating", "_stock", "_preset", "_pmin", "_pmax")
 
 
@@ -141,7 +135,7 @@ def facet_counts(cards: DataFrame) -> DataFrame:
 
 def catalog_search(cards: DataFrame, brand_names: DataFrame, requests: DataFrame) -> DataFrame:
     """Per request: the first 12 matching products by id and the first 60 matching brands by name."""
-    q = bounded_requests(requests).select("query_id", search_term(F.col("search_text")).alias("_q"))
+    q = requests.select("query_id", search_term(F.col("search_text")).alias("_q"))
     products = cards.select("product_id", "title", "brand").join(F.broadcast(q), _matches_text(F.col("_q")))
     p = top_k_per_group(products, ["query_id"], [F.col("product_id").asc()], SEARCH_PRODUCTS, "ordinal").select(
         "query_id", F.lit("product").alias("kind"), "ordinal", F.col("product_id").alias("value"))

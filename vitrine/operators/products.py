@@ -134,7 +134,7 @@ def pivot_columns(attrs: Column, rules: Rules) -> list[Column]:
 
 def build_products(agg: DataFrame, rules: Rules) -> DataFrame:
     """The products table: representative listing, roll-ups and wide attribute columns."""
-    row = lambda c: F.col(f"winner.row.{c}").alias(c)
+    row = lambda c: F.col(f"winner.row.{c}").alias(c)
     return agg.select(
         "product_id",
         *[row(c) for c in PRODUCT_COLUMNS if c != "product_id"],

@@ -195,16 +195,16 @@ def catalog_insights(products: DataFrame, max_insights: int = 6) -> DataFrame:
         return F.when(cond, F.struct(F.lit(iid).alias("insight_id"), subject.cast("string").alias("subject"),
                                      n.cast("long").alias("n"), value.cast("double").alias("value"), F.lit(tone).alias("tone")))
 
-    share = lambda a, b: round_half_up(pct(a, b), 1)
+    share = lambda a, b: round_half_up(pct(a, b), 1)
     t = F.col("total")
     items = F.array(
-        item(F.col("gn") / t > 0.5, "gender-dominant", F.col("gender"), F.col("gn"), share(F.col("gn"), t), "accent"),
-        item(F.col("bn").isNotNull(), "top-brand", F.col("brand_canonical"), F.col("bn"), share(F.col("bn"), t), "accent"),
-        item(F.lit(True), "premium-share", F.lit("premium+luxury"), F.col("premium"), share(F.col("premium"), t), "positive"),
-        item(F.col("rated") > 0, "high-rated", F.lit("rating>4.5"), F.col("high"), share(F.col("high"), F.col("rated")), "positive"),
-        item(t - F.col("rated") > 0, "rating-gap", F.lit("unrated"), t - F.col("rated"), share(t - F.col("rated"), t), "warn"),
-        item(F.col("oos") > 0, "oos", F.lit("out_of_stock"), F.col("oos"), share(F.col("oos"), t), "warn"),
-        item(F.col("disc").isNotNull(), "discount", F.lit("avg_effective_discount"), F.lit(None), F.col("disc"), "info"),
+        item(F.col("gn") / t > 0.5, "main_gender", F.col("gender"), F.col("gn"), share(F.col("gn"), t), "highlight"),
+        item(F.col("bn").isNotNull(), "biggest_brand", F.col("brand_canonical"), F.col("bn"), share(F.col("bn"), t), "highlight"),
+        item(F.lit(True), "upper_price_share", F.lit("premium+luxury"), F.col("premium"), share(F.col("premium"), t), "good"),
+        item(F.col("rated") > 0, "excellent_ratings", F.lit("rating>4.5"), F.col("high"), share(F.col("high"), F.col("rated")), "good"),
+        item(t - F.col("rated") > 0, "products_without_rating", F.lit("unrated"), t - F.col("rated"), share(t - F.col("rated"), t), "watch"),
+        item(F.col("oos") > 0, "missing_stock", F.lit("out_of_stock"), F.col("oos"), share(F.col("oos"), t), "watch"),
+        item(F.col("disc").isNotNull(), "typical_discount", F.lit("avg_effective_discount"), F.lit(None), F.col("disc"), "note"),
     )
     kept = F.slice(F.filter(items, lambda x: x.isNotNull()), 1, max_insights)
     return one.select(F.posexplode(kept).alias("_i", "ins")).select(

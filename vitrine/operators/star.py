@@ -72,7 +72,7 @@ def dimensions_long(dims: dict[str, DataFrame]) -> DataFrame:
 
 def split_dimensions(long: DataFrame) -> dict[str, DataFrame]:
     """Inverse of `dimensions_long`: the four lookup tables with their own column names."""
-    d = lambda name: long.filter(F.col("dimension") == name)
+    d = lambda name: long.filter(F.col("dimension") == name)
     return {
         "dim_brand": d("brand").select(F.col("id").alias("brand_id"), F.col("name").alias("brand_name"), "brand_raw", "is_canonicalized"),
         "dim_category": d("category").select(F.col("id").alias("category_id"), F.col("name").alias("category"), "sub_category"),
@@ -86,7 +86,7 @@ def resolve_keys(products: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     b = dims["dim_brand"].where(F.col("brand_id") > 0).select(F.col("brand_name").alias("brand_canonical"), "brand_id")
     c = dims["dim_category"].where(F.col("category_id") > 0).select("category", "sub_category", "category_id")
     g = dims["dim_gender"].where(F.col("gender_id") > 0).select("gender", "gender_id")
-    s = dims["dim_seller"].where(F.col("seller_id") > 0).select(F.col("seller_name").alias("seller"), "seller_id")
+    s = dims["dim_seller"].where((F.col("seller_id") > 0) & (F.col("seller_name") != "Unknown")).select(F.col("seller_name").alias("seller"), "seller_id")
     keyed = (
         products.join(b, "brand_canonical", "left")
         .join(c, ["category", "sub_category"], "left")

@@ -153,13 +153,19 @@ class CatalogBuild:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return self.stash.put("fact_products", star_ops.build_fact_products(self.keyed_products))
+        fact = star_ops.build_fact_products(self.keyed_products)
+        stored = self.stash.put("fact_products", fact, partition_by=["snapshot_date"])
+        return stored.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in fact.schema.fields))
 
     @cached_property
+    def _view(self) -> DataFrame:
+        return self.stash.put("vw_product", star_ops.product_view(self.fact, self.dim_product, self.dims))
+
+    @property
     def view(self) -> DataFrame:
-        v = self.stash.put("vw_product", star_ops.product_view(self.fact, self.dim_product, self.dims))
-        v.createOrReplaceTempView("vw_product")
-        return v
+        """The base view; SQL on `vw_product` answers from the build that was asked last."""
+        self._view.createOrReplaceTempView("vw_product")
+        return self._view
 
     @cached_property
     def cards(self) -> DataFrame:
@@ -169,13 +175,14 @@ class CatalogBuild:
         return self.stash.put("product_cards", product_cards(self.products, preview))
 
 
-_BUILDS: dict[tuple[str, str], CatalogBuild] = {}
+_BUILDS: dict[tuple[str, ...], CatalogBuild] = {}
 _LOCK = threading.Lock()
 
 
 def catalog(spark: SparkSession, data_dir: str) -> CatalogBuild:
-    """The session's build for `data_dir`, created on first use."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    """The session's build for `data_dir`, created on first use and again when landing files were added or removed."""
+    files = sorted(spark.read.parquet(f"{data_dir}/crawl_records.parquet").inputFiles())
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), *files)
     with _LOCK:
         if key not in _BUILDS:
             _BUILDS[key] = CatalogBuild(spark, data_dir)

@@ -89,7 +89,7 @@ def attribute_key_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     mapping = c.attribute_key_map
     path = c.stash.path("out/attribute_key_map")
     sinks.write_csv(mapping.orderBy(F.col("n").desc(), "attr_key_original", "attr_key").coalesce(1), path)
-    return spark.read.schema("attr_key_original string, attr_key string, n long").option("header", True).csv(path)
+    return spark.read.schema("attr_key_original string, attr_key string, n long").option("header", True).option("escape", '"').csv(path)
 
 
 def infer_gender(spark: SparkSession, data_dir: str) -> DataFrame:

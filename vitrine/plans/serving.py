@@ -147,6 +147,10 @@ def export_selection(spark: SparkSession, data_dir: str) -> DataFrame:
         "mrp", F.col("avg_rating").alias("rating"), "available")
     path = c.stash.path("out/export_selection")
     ordered.write.mode("overwrite").partitionBy("query_id").option("header", True).option("nullValue", "").csv(path)
+    # a request that selects nothing still gets its folder, with a header row only
+    empty = ordered.sparkSession.createDataFrame([], ordered.drop("query_id").schema).coalesce(1)
+    for r in _requests(spark, data_dir).select("query_id").distinct().join(ordered.select("query_id").distinct(), "query_id", "left_anti").collect():
+        empty.write.mode("overwrite").option("header", True).csv(f"{path}/query_id={r['query_id']}")
     return ordered
 
 

@@ -1,7 +1,7 @@
 """Rule and parameter tables that steer cleaning.
 
-They are fixed-size configuration, read once and turned into literal lookup
-expressions (a few dozen rows); a guard refuses tables that outgrow that role.
+They are configuration kept by hand, read once and turned into literal lookup
+expressions; every row takes effect.
 """
 
 from __future__ import annotations
@@ -10,15 +10,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-MAX_RULE_ROWS = 10_000
-
-
-def _small(df: DataFrame, name: str) -> list:
-    rows = df.limit(MAX_RULE_ROWS + 1).collect()
-    if len(rows) > MAX_RULE_ROWS:
-        raise ValueError(f"rule table {name} has more than {MAX_RULE_ROWS} rows")
-    return rows
-
 
 @dataclass(frozen=True)
 class Rules:
@@ -40,12 +31,12 @@ def load_rules(spark: SparkSession, data_dir: str) -> Rules:
     def read(name: str) -> DataFrame:
         return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
-    syn = {r["raw_key"]: r["canonical_key"] for r in _small(read("attr_key_synonyms"), "attr_key_synonyms")}
-    pre = [r["prefix"] for r in sorted(_small(read("channel_prefixes"), "channel_prefixes"), key=lambda r: r["priority"])]
-    gen = {r["token"]: r["gender"] for r in _small(read("gender_tokens"), "gender_tokens")}
+    syn = {r["raw_key"]: r["canonical_key"] for r in read("attr_key_synonyms").collect()}
+    pre = [r["prefix"] for r in sorted(read("channel_prefixes").collect(), key=lambda r: r["priority"])]
+    gen = {r["token"]: r["gender"] for r in read("gender_tokens").collect()}
     cols = [
         (r["attr_key"], r["column_name"])
-        for r in sorted(_small(read("attribute_columns"), "attribute_columns"), key=lambda r: r["position"])
+        for r in sorted(read("attribute_columns").collect(), key=lambda r: r["position"])
     ]
     overrides = read("brand_overrides").select("raw_brand", "canonical_brand")
     return Rules(syn, pre, gen, cols, overrides)

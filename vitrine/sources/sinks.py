@@ -16,14 +16,14 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header; array columns become JSON text, NULL an empty field."""
+    """CSV with a header; array columns become JSON text, NULL an empty field; outer white space stays."""
     cols = [
         F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) else F.col(f.name)
         for f in df.schema.fields
     ]
     df.select(*cols).write.mode("overwrite").option("header", True).option("escape", '"').option(
         "nullValue", ""
-    ).option("emptyValue", '""').csv(path)
+    ).option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:

@@ -52,6 +52,19 @@ def test_merges_equal_batch_products(spark, folder, tmp_path):
     assert _rows(again.select(cols), cols) == _rows(want.select(cols), cols)
 
 
+def test_late_lines_of_a_merged_day_arrive(spark, folder, tmp_path):
+    c = CatalogBuild(spark, folder)
+    state, lines = str(tmp_path / "state"), spark.read.parquet(f"{folder}/crawl_records.parquet")
+    late = lines.filter("line_no % 2 = 0")
+    lines.subtract(late).write.parquet(str(tmp_path / "early"))
+    lines.write.parquet(str(tmp_path / "all"))
+    first = upsert.merge_all(spark, str(tmp_path / "early"), state, c.rules)
+    assert first.count() < c.products.count()
+    got = upsert.merge_all(spark, str(tmp_path / "all"), state, c.rules)
+    cols = [x for x in c.products.columns if x != "attrs"]
+    assert _rows(got.select(cols), cols) == _rows(c.products.select(cols), cols)
+
+
 def test_stream_equals_batch_listings(spark, folder, tmp_path):
     c = CatalogBuild(spark, folder)
     out = str(tmp_path / "stream")

@@ -19,8 +19,9 @@ day's partial aggregate by min / max / sum / concatenation.  A day's merge
 
 The products table is the state joined with the brand map of the running
 vocabulary, so products whose brand repair changed are updated too.  A restart
-resumes after the last logged day; a logged day is never applied twice, and a
-day interrupted before its log entry is recomputed from the previous version.
+resumes after the last logged day; a logged day is applied again only if it has
+received more lines since, from the version before it, and a day interrupted
+before its log entry is recomputed from the previous version.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ from vitrine.sources import landing
 from vitrine.streaming.ingest import _path_exists
 
 DAY = r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})"
-LOG_SCHEMA = "seq long, day string, state string, vocabulary string"
+LOG_SCHEMA = "seq long, day string, state string, vocabulary string, n_lines long"
 
 
 def _day(c: str = "src_file"):
@@ -62,7 +63,16 @@ def merge_log(spark: SparkSession, state: str) -> list:
     return sorted(spark.read.schema(LOG_SCHEMA).json(f"{state}/log").collect(), key=lambda r: r["seq"])
 
 
-def merge_day(spark: SparkSession, state: str, day: str, seq: int, prev: dict | None) -> dict:
+def current_chain(log: list) -> list:
+    """The log entries that the latest version builds on: a day merged again replaces its entry and all after it."""
+    chain: list = []
+    for entry in log:
+        at = next((i for i, e in enumerate(chain) if e["day"] == entry["day"]), len(chain))
+        chain = [*chain[:at], entry]
+    return chain
+
+
+def merge_day(spark: SparkSession, state: str, day: str, seq: int, prev: dict | None, n_lines: int) -> dict:
     """Merge one staged day into the product state; returns the paths of the new versions."""
     listings = spark.read.parquet(f"{state}/listings").filter(F.col("day") == day).drop("day")
     partial = product_ops.product_aggregate(listings, with_brand_map=False)
@@ -79,7 +89,7 @@ def merge_day(spark: SparkSession, state: str, day: str, seq: int, prev: dict |
     out = {"state": f"{state}/state/v-{seq:05d}", "vocabulary": f"{state}/vocab/v-{seq:05d}"}
     merged.write.mode("overwrite").parquet(out["state"])
     vocab.write.mode("overwrite").parquet(out["vocabulary"])
-    spark.createDataFrame([(seq, day, out["state"], out["vocabulary"])], LOG_SCHEMA).coalesce(1).write.mode(
+    spark.createDataFrame([(seq, day, out["state"], out["vocabulary"], n_lines)], LOG_SCHEMA).coalesce(1).write.mode(
         "overwrite").json(f"{state}/log/seq={seq:05d}")
     return out
 
@@ -92,24 +102,28 @@ def products_at(spark: SparkSession, version: dict, rules: Rules) -> DataFrame:
 
 
 def merge_all(spark: SparkSession, landing_path: str, state: str, rules: Rules) -> DataFrame:
-    """Stage new landing days, merge every day not merged yet in date order, and write the products table."""
+    """Stage and merge every landing day that is new or has changed, in date order, and write the products table.
+
+    A merged day that has since received more lines is cleaned again, and merging
+    resumes from the version before it.
+    """
     lines = landing.read_landing(spark, landing_path)
+    counts = lines.select(_day().alias("d"), "src_file", "line_no").distinct().groupBy("d").agg(F.count("*").alias("n"))
+    sizes = {r["d"]: r["n"] for r in counts.collect()}  # one row per calendar day
     log = merge_log(spark, state)
-    done = {r["day"] for r in log}
-    staged = set()
-    if _path_exists(spark, f"{state}/vocabulary"):
-        staged = {r["day"] for r in spark.read.parquet(f"{state}/vocabulary").select("day").distinct().collect()}
-    days = sorted(r["d"] for r in lines.select(_day().alias("d")).distinct().collect())  # one per calendar day
-    new_days = [d for d in days if d not in staged]
-    if new_days:
-        stage_days(spark, lines.filter(_day().isin(new_days)), state, rules)
-    prev = {"state": log[-1]["state"], "vocabulary": log[-1]["vocabulary"]} if log else None
-    seq = log[-1]["seq"] if log else 0
-    for day in days:
-        if day in done:
-            continue
+    seq, valid = (log[-1]["seq"] if log else 0), []
+    for entry in current_chain(log):
+        if sizes.get(entry["day"]) != entry["n_lines"]:
+            break
+        valid.append(entry)
+    done = {r["day"] for r in valid}
+    open_days = [d for d in sorted(sizes) if d not in done]
+    if open_days:
+        stage_days(spark, lines.filter(_day().isin(open_days)), state, rules)
+    prev = {"state": valid[-1]["state"], "vocabulary": valid[-1]["vocabulary"]} if valid else None
+    for day in open_days:
         seq += 1
-        prev = merge_day(spark, state, day, seq, prev)
+        prev = merge_day(spark, state, day, seq, prev, sizes[day])
     path = f"{state}/products/v-{seq:05d}"
     products_at(spark, prev, rules).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -26,7 +26,7 @@ class WordEncoder:
     About twice `max_chunks` chunks are remembered; the bound costs time and never changes a result.
     """
 
-    def __init__(self, path: str, max_chunks: int = 350_000):
+    def __init__(self, path: str, max_chunks: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 

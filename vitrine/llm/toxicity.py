@@ -35,6 +35,10 @@ SPACING = re.compile(r"[ .\-_*]")
 STEM = 5  # letters that related words share
 LONGEST = 40  # characters of one disguised run that are decoded together
 CODES = 1 << 21
+# Blank, a-z and the accented letters below 256, numbered from 0: their counts fit a small array.
+COMMON = np.array([32, *range(97, 123), *range(0xC0, 0x100)], np.int64)
+PLACE = np.zeros(256, np.int64)
+PLACE[COMMON] = np.arange(len(COMMON))
 
 
 def _codes(text: str) -> np.ndarray:
@@ -48,18 +52,18 @@ def count_characters(docs: DataFrame) -> DataFrame:
     """Counts of three letters in a row (words padded by blanks) over all texts: gram, n."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter = Counter()
-        dense = np.zeros(512 ** 3 // 8, np.int64)  # code points below 256: nearly all of Latin script
+        dense = np.zeros(1 << 21, np.int64)
         for b in batches:
             c = np.concatenate([np.empty(0, np.int64), *(_codes(f"  {t.as_py()}  ") for t in b["text"] if t.is_valid)])
             if len(c) < 3:
                 continue
             a, m, z = c[:-2], c[1:-1], c[2:]
             small = (a < 256) & (m < 256) & (z < 256)
-            dense += np.bincount((a[small] << 16) + (m[small] << 8) + z[small], minlength=len(dense))
+            dense += np.bincount((PLACE[a[small]] << 14) + (PLACE[m[small]] << 7) + PLACE[z[small]], minlength=len(dense))
             rest, n = np.unique((a[~small] << 42) + (m[~small] << 21) + z[~small], return_counts=True)
             total.update(dict(zip(rest.tolist(), n.tolist())))
         k = np.flatnonzero(dense)
-        grams = np.concatenate([(k >> 16 << 42) + (k >> 8 & 255) * CODES + (k & 255), np.fromiter(total, np.int64, len(total))])
+        grams = np.concatenate([(COMMON[k >> 14] << 42) + COMMON[k >> 7 & 127] * CODES + COMMON[k & 127], np.fromiter(total, np.int64, len(total))])
         yield pa.RecordBatch.from_pydict({"gram": grams, "n": np.concatenate([dense[k], np.fromiter(total.values(), np.int64, len(total))])})
 
     return docs.select(F.col("text").cast("string")).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
@@ -176,13 +180,16 @@ def lexicon(counts: DataFrame, least_precision: float = 0.9, most_words: int = 2
     return {r["word"]: r["odds"] for r in rows}, max(math.log(n1 / n0) + absent, -8.0)
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> tuple[Restorer, dict[str, float], float]:
+def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000) -> tuple[Restorer, dict[str, float], float]:
     """Character model from all of `docs`; lexicon from the documents that `labels` (doc_id, toxic) names.
 
-    A document with several labels counts once, as toxic if any says so; null labels are ignored.
+    The lexicon learns from about `most_labelled` of them, picked by hash, so their ids can go
+    to every task and no other text moves. A document with several labels counts once, as toxic if any says so; null labels are ignored.
     """
     restorer = Restorer(CharacterModel({r["gram"]: r["n"] for r in count_characters(docs).toLocalIterator()}))
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    share = most_labelled / max(1, known.count())
+    known = F.broadcast(known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, share))))
     # Copies of one text say no more than one of them.
     labelled = (docs.select("doc_id", F.col("text").cast("string").alias("text")).join(known, "doc_id")
                 .groupBy(F.xxhash64("text").alias("h")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic")).select("text", "toxic"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.shingles import SIZE, shingles, word_hashes
+from vitrine.llm.texts import texts_of
 
 HASHES = 40  # an item with 80 % of its shingles in a window is missed with a chance below 0.1 %
 TEXTS_AT_ONCE = 500
@@ -72,7 +73,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8,
     nor do null or empty texts. A pair appears once however often rows repeat. Items go out
     in blocks of about `items_at_once`, so what a task receives stays bounded.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").cast("binary").alias("text"))
+    texts = texts_of(docs).withColumn("text", F.lower("text").cast("binary"))
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").cast("binary").alias("text")).dropna()
     blocks = max(1, -(-items.count() // items_at_once))
     found = None

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
 from vitrine.llm.shingles import mix, shingles
+from vitrine.llm.texts import texts_of
 from vitrine.session import Stash
 
 BUCKET_BITS, BLOCKS = 18, 16  # shingle frequencies are kept for 2^18 hash buckets, whatever the corpus
@@ -241,7 +242,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     copies of each other. Other columns are ignored.
     """
     stash = Stash(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").cast("binary").alias("text"))
+    texts = texts_of(docs).withColumn("text", F.col("text").cast("binary"))
     described = stash.put("sets", texts.mapInArrow(_describe, f"doc_id long, n_shingles long, low long, high long, bitmap binary, {', '.join(f'{b} long' for b in BITS)}, block int, counts binary"))
     sets = described.filter("block is null").select("doc_id", "n_shingles", "low", "high")
     classes = stash.put("classes", sets.filter("n_shingles > 0").groupBy("low", "high", "n_shingles").agg(F.min("doc_id").alias("node")))

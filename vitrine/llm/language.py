@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.texts import texts_of
+
 WORD = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 START = "▁"
@@ -171,4 +173,4 @@ def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
                 langs[i], scores[i] = model.langs[best], float(1 / np.exp(fit - fit[best]).sum())
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return texts_of(docs).mapInArrow(predict, "doc_id long, lang_pred string, score double")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.shingles import mix, word_hashes
+from vitrine.llm.texts import texts_of
 
 # Notices by which works state their licence: (licence, text).
 NOTICES = [
@@ -90,5 +91,5 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
             types = [pa.int64(), pa.string(), pa.float64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "license", "dice", "word_pos"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").cast("binary").alias("text"))
+    texts = texts_of(docs).withColumn("text", F.lower("text").cast("binary"))
     return texts.mapInArrow(scan, "doc_id long, license string, dice double, word_pos long")

@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.texts import texts_of
 from vitrine.llm.tokens import word_encoder
 from vitrine.session import Stash
 
@@ -102,8 +103,7 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, nearly_full
             yield from _batches([*rows[:, :5].T, _number(level, bins)[item], rows[:, 6] + offsets[item], fill[item]])
         return merge_bins
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    placed = stash.put("packed-0", texts.mapInArrow(pack_texts, PLACED))
+    placed = stash.put("packed-0", texts_of(docs).mapInArrow(pack_texts, PLACED))
     done, level, tasks, before = [], 0, None, float("inf")
     while True:
         underfull = placed.filter(F.col("fill") < full)

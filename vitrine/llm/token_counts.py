@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.texts import texts_of
 from vitrine.llm.tokens import WordEncoder, word_encoder
 
 
@@ -60,7 +61,7 @@ def prefix_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
                 as_lists = [pa.array([getattr(r, k).astype(np.int32) for r in rows], pa.list_(pa.int32())) for k in ("ends", "counts")]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], *as_lists], ["doc_id", "ends", "counts"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return texts_of(docs).mapInArrow(
         tables, "doc_id long, ends array<int>, counts array<int>")
 
 
@@ -80,6 +81,5 @@ def token_budget(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
                 [b["doc_id"], b["n_bytes"], pa.array(total, pa.int64()), pa.array([n > limit for n in total], pa.bool_()), pa.array(fit, pa.int64())],
                 ["doc_id", "n_bytes", "n_tokens", "over_limit", "fit_chars"])
 
-    text = F.col("text").cast("string")
-    rows = docs.select(F.col("doc_id").cast("long"), text, F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("n_bytes"))
+    rows = texts_of(docs).withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
     return rows.mapInArrow(answers, "doc_id long, n_bytes long, n_tokens long, over_limit boolean, fit_chars long")

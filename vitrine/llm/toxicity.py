@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.texts import texts_of
 from vitrine.session import Stash
 
 # Letters that a digit or sign may stand for.
@@ -35,6 +36,8 @@ SPACING = re.compile(r"[ .\-_*]")
 STEM = 5  # letters that related words share
 LONGEST = 40  # characters of one disguised run that are decoded together
 CODES = 1 << 21
+STRETCH = 1 << 20  # characters counted at once
+BLANKS = np.array([32, 32], np.int64)
 # Blank, a-z and the accented letters below 256, numbered from 0: their counts fit a small array.
 COMMON = np.array([32, *range(97, 123), *range(0xC0, 0x100)], np.int64)
 PLACE = np.zeros(256, np.int64)
@@ -48,15 +51,27 @@ def _codes(text: str) -> np.ndarray:
     return np.where(letter, raw, 32)
 
 
+def _stretches(texts: Iterator[str]) -> Iterator[np.ndarray]:
+    """Codes of all texts, each between blanks, in stretches of bounded length; each goes on with the last two codes before it."""
+    held, size = [BLANKS], 0
+    for text in texts:
+        for lo in range(0, max(1, len(text)), STRETCH):
+            held.append(_codes(text[lo:lo + STRETCH]))
+            size += len(held[-1])
+            if size >= STRETCH:
+                whole = np.concatenate(held)
+                yield whole
+                held, size = [whole[-2:]], 0
+        held.append(BLANKS)
+    yield np.concatenate(held)
+
+
 def count_characters(docs: DataFrame) -> DataFrame:
     """Counts of three letters in a row (words padded by blanks) over all texts: gram, n."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter = Counter()
         dense = np.zeros(1 << 21, np.int64)
-        for b in batches:
-            c = np.concatenate([np.empty(0, np.int64), *(_codes(f"  {t.as_py()}  ") for t in b["text"] if t.is_valid)])
-            if len(c) < 3:
-                continue
+        for c in _stretches(t.as_py() for b in batches for t in b["text"] if t.is_valid):
             a, m, z = c[:-2], c[1:-1], c[2:]
             small = (a < 256) & (m < 256) & (z < 256)
             dense += np.bincount((PLACE[a[small]] << 14) + (PLACE[m[small]] << 7) + PLACE[z[small]], minlength=len(dense))
@@ -66,7 +81,7 @@ def count_characters(docs: DataFrame) -> DataFrame:
         grams = np.concatenate([(COMMON[k >> 14] << 42) + COMMON[k >> 7 & 127] * CODES + COMMON[k & 127], np.fromiter(total, np.int64, len(total))])
         yield pa.RecordBatch.from_pydict({"gram": grams, "n": np.concatenate([dense[k], np.fromiter(total.values(), np.int64, len(total))])})
 
-    return docs.select(F.col("text").cast("string")).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return texts_of(docs).select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def disguised(low: str) -> Iterator[str]:
@@ -191,7 +206,7 @@ def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000) -> tupl
     share = most_labelled / max(1, known.count())
     known = F.broadcast(known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, share))))
     # Copies of one text say no more than one of them.
-    labelled = (docs.select("doc_id", F.col("text").cast("string").alias("text")).join(known, "doc_id")
+    labelled = (texts_of(docs).join(known, "doc_id")
                 .groupBy(F.xxhash64("text").alias("h")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic")).select("text", "toxic"))
     return restorer, *lexicon(count_words(labelled, restorer))
 
@@ -211,4 +226,4 @@ def score(docs: DataFrame, restorer: Restorer, odds: dict[str, float], base: flo
             logits = [max(-30.0, min(30.0, base + math.fsum(odds[w] for w in h))) for h in hits]
             yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array([1 / (1 + math.exp(-x)) for x in logits], pa.float64()), pa.array(map(len, hits), pa.int64())], ["doc_id", "score", "n_marked"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(rate, "doc_id long, score double, n_marked long")
+    return texts_of(docs).mapInArrow(rate, "doc_id long, score double, n_marked long")

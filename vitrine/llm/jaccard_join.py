@@ -28,7 +28,7 @@ from vitrine.session import Stash
 BUCKET_BITS, BLOCKS = 18, 16  # shingle frequencies are kept for 2^18 hash buckets, whatever the corpus
 FILTER_BITS = 1 << 24  # bits of the filter that picks the documents to compare
 BITMAP_WORDS = 8  # 512-bit signatures
-TEXTS_AT_ONCE = 400
+TEXTS_AT_ONCE = 100
 BITS = [f"b{i}" for i in range(BITMAP_WORDS)]
 
 

@@ -24,8 +24,8 @@ UNDETERMINED = "und"
 START = "▁"
 SMOOTHING = 0.05
 UNSEEN_CHARACTER = 1e-9
-WORDS_HELD = 300_000
-DOCUMENTS_AT_ONCE = 500
+WORDS_HELD = 100_000
+DOCUMENTS_AT_ONCE = 200
 
 
 def words_of(text: str | None) -> list[str]:
@@ -67,7 +67,7 @@ def count_pieces(docs: DataFrame, vocabulary_path: str) -> DataFrame:
 class PieceModel:
     """Piece probabilities of each language as a trie, and a memory of the words scored so far."""
 
-    def __init__(self, counts: pd.DataFrame, max_words: int = 400_000):
+    def __init__(self, counts: pd.DataFrame, max_words: int = 150_000):
         self.langs = sorted(counts["lang"].unique())
         table = counts.pivot_table(index="piece", columns="lang", values="n", aggfunc="sum", fill_value=0.0).reindex(columns=self.langs)
         table = table[~table.index.str.startswith("<")]
@@ -134,7 +134,7 @@ class PieceModel:
         first = len(self._rows)
         self._rows.update(zip(new, range(first, first + len(new))))
         if len(self._rows) > len(self._known):
-            self._known = np.concatenate([self._known[:first], np.empty((len(self._rows), len(self.langs)))])
+            self._known = np.concatenate([self._known[:first], np.empty((2 * len(self._rows), len(self.langs)))])
         self._known[first:first + len(new)] = self.score_words(new)
 
     def documents(self, texts: list[list[str]]) -> list[np.ndarray]:

@@ -204,6 +204,18 @@ def test_personal_data_spans_and_redaction(spark):
     assert clean[0] is None and clean[8] == texts[8] and clean[4].startswith("<card> and") and "@c." not in clean[2]
 
 
+def test_looser_personal_data_is_redacted_whatever_the_corpus_holds(spark):
+    # Made-up addresses and numbers.
+    loose = ["write to jo (at) mail (dot) com. Then wait", "or ann.b[at]post[dot]example now", "ring 1 (415) 555-0100 today", "host 10[.]20[.]30[.]144 is up", "paid by 4111.1111.1111.1111 then"]
+    other = ["on 2024-01-05 we met", "order 14155550100 came", "sold 1,234,567,890 units", "eggs @ 3.50 each", "see 300.400.500.600 there", "from 1990-1995 on"]
+    common = [f"{prose(i, 12)} a{i}@mail{i}.example.com {prose(i, 9)} +1 (415) 555-{1000 + i} {prose(i, 5)}" for i in range(300)]
+    for more in ([], common):
+        docs = documents(spark, loose + other + more)
+        clean = [r["text"] for r in personal_data.redact(docs, personal_data.find_spans(docs)).orderBy("doc_id").collect()]
+        assert clean[:5] == ["write to <email>. Then wait", "or <email> now", "ring <phone> today", "host <ip> is up", "paid by <card> then"]
+        assert clean[5:11] == other
+
+
 def test_pipeline_keeps_clean_documents(spark, tmp_path):
     import corpus_pipeline
 

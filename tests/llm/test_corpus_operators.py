@@ -167,6 +167,22 @@ def test_licences_by_dice(spark):
     assert got == {(0, "MIT"), (1, "Apache-2.0"), (5, "GPL-3.0")}
 
 
+def test_licence_variants_are_told_apart(spark):
+    cc = "This work is licensed under a Creative Commons Attribution{} License."
+    bsd = license_scan._BSD_TERMS
+    cases = [(cc.format("-NonCommercial 4.0 International"), "CC-BY-NC-4.0"), (cc.format("-ShareAlike 4.0 International"), "CC-BY-SA-4.0"), (cc.format(" 4.0 International"), "CC-BY-4.0"),
+             (cc.format("-Non-Commercial-Share Alike 3.0 Unported"), "CC-BY-NC-SA-3.0"), ("Licensed under CC BY-NC-ND 4.0.", "CC-BY-NC-ND-4.0"),
+             ("This work is licensed under the GNU General Public License, version 2.", "GPL-2.0"), ("This work is licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+             ("This work is now licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0"), (bsd + "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "BSD-2-Clause"),
+             (bsd + "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software", "BSD-3-Clause"),
+             ("Licensed under the ISC License.", "ISC"), ("Licensed under CC0 1.0.", "CC0-1.0")]
+    texts = [f"{prose(i, 30)} {t} {prose(i, 9)}" for i, (t, _) in enumerate(cases)] + [cases[0][0] + " " + prose(1, 40) + " " + cases[2][0] + " All rights reserved."]
+    got = sorted((r["doc_id"], r["license"]) for r in license_scan.scan_licenses(documents(spark, texts)).collect())
+    n = len(cases)
+    assert got == [*((i, name) for i, (_, name) in enumerate(cases)), (n, "CC-BY-4.0"), (n, "CC-BY-NC-4.0"), (n, "all-rights-reserved")]
+    assert {name for name, _ in license_scan.NOTICES} == {r["license"] for r in license_scan.scan_licenses(documents(spark, [t for _, t in license_scan.NOTICES])).collect()}
+
+
 def test_captures_meet_the_list_of_their_day(spark):
     entries = spark.createDataFrame([("bad.example", True, "2025-01-05"), ("bad.example", False, "2025-01-10"), ("bad.example", True, "2025-01-20"), ("bad.example", True, "2025-01-20"),
                                      ("sub.bad.example", True, "2025-01-08"), (None, True, "2025-01-01")], "domain string, listed boolean, changed_at string")

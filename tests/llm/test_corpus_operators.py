@@ -105,6 +105,21 @@ def test_disguised_insults_are_restored_and_scored(spark):
     assert min(got[:3]) >= 0.7 > max(got[3:]) and all(0 <= s <= 1 for s in got)
 
 
+def test_disguises_at_any_place_are_restored():
+    # Made-up words, deliberately disguised.
+    text = prose(1, 3000) + " a zorbless zorbit zob " * 300
+    grams: dict = {}
+    for c in toxicity._stretches(iter([text])):
+        for a, b, d in zip(c.tolist(), c[1:].tolist(), c[2:].tolist()):
+            k = (a << 42) + (b << 21) + d
+            grams[k] = grams.get(k, 0) + 1
+    restorer = toxicity.Restorer(toxicity.CharacterModel(grams))
+    cases = {"zorble$$": "zorbless", "zorbi+": "zorbit", "zorbi+!!": "zorbit", "zoorbiit": "zorbit", "z o b": "zob", "2 z 0 r b ! t": "zorbit", "a z o r b i t": "zorbit", "z o r b i t a": "zorbit",
+             "zo" + "r" * 90 + "bit": "zorbit", "z o r b i t z o r b l e s s": "zorbless", "z o r b i t " * 30: "zorbit"}
+    for disguise, word in cases.items():
+        assert word in restorer.words(f"river {disguise} stone"), disguise
+
+
 def brute_groups(texts: list) -> list[tuple[int, int]]:
     upper = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
     words = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(upper)) for t in texts]

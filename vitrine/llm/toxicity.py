@@ -28,13 +28,14 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 SIGNS = re.escape("".join(LOOKALIKES))
 WORD = re.compile(r"[^\W\d_]+")
 SIGN = re.compile(f"[{SIGNS}]")
-# Words with look-alikes among letters; with three equal letters; and four or more single letters set apart.
-WITH_SIGNS = re.compile(rf"(?<![\w{SIGNS}])(?=[\w{SIGNS}]*[^\W\d_][{SIGNS}]|[{SIGNS}]+[^\W\d_])[\w{SIGNS}]*[^\W_](?!\w)")
-REPEATED = re.compile(r"(?<!\w)[^\W\d_]*([^\W\d_])\1\1[^\W\d_]*(?!\w)")
-SET_APART = re.compile(r"(?<!\w)[^\W\d_](?:[ .\-_*][^\W_]){3,}(?!\w)")
-SPACING = re.compile(r"[ .\-_*]")
+# Words with look-alikes among letters; equal neighbours; and three or more letters or look-alikes set apart.
+WITH_SIGNS = re.compile(rf"(?<![\w{SIGNS}])(?=[\w{SIGNS}]*[^\W\d_][{SIGNS}]|[{SIGNS}]+[^\W\d_])[\w{SIGNS}]+")
+DOUBLED = re.compile(r"(.)\1")
+REPEATED = re.compile(r"(.)\1{3,}")
+SET_APART = re.compile(rf"(?<!\w)(?:[^\W_]|[{SIGNS}])(?:[ .\-_*](?:[^\W_]|[{SIGNS}])){{2,}}(?!\w)")
 STEM = 5  # letters that related words share
-LONGEST = 40  # characters of one disguised run that are decoded together
+LONGEST = 40  # characters of a disguised run that is remembered
+MOST_ENDS = 30  # final signs that may belong to a word
 CODES = 1 << 21
 STRETCH = 1 << 20  # characters counted at once
 BLANKS = np.array([32, 32], np.int64)
@@ -84,14 +85,17 @@ def count_characters(docs: DataFrame) -> DataFrame:
     return texts_of(docs).select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def disguised(low: str) -> Iterator[str]:
-    """Runs of a lower-cased text that may hide a word. Cheap tests rule out most texts first."""
+def disguised(low: str, words: set[str]) -> Iterator[tuple[str, bool]]:
+    """Runs of a lower-cased text with these words that may hide others, and whether a run may hold several."""
     if SIGN.search(low):
-        yield from (m[0] for m in WITH_SIGNS.finditer(low))
-    raw = np.frombuffer(low.encode("utf-32-le", "replace"), "<u4")
-    if ((raw[2:] == raw[1:-1]) & (raw[1:-1] == raw[:-2]) & (raw[2:] >= 97)).any():
-        yield from (m[0] for m in REPEATED.finditer(low))
-    yield from (SPACING.sub("", m[0]) for m in SET_APART.finditer(low))
+        yield from ((m[0], False) for m in WITH_SIGNS.finditer(low))
+    yield from ((w, False) for w in words if DOUBLED.search(w))
+    for m in SET_APART.finditer(low):
+        run = m[0][::2]
+        if any(map(str.isalpha, run)):
+            yield run, True
+            # As one word, with or without a one-letter word on either side.
+            yield from ((x, False) for x in (run, run[1:], run[:-1], run[1:-1]) if len(x) > 2)
 
 
 class CharacterModel:
@@ -113,31 +117,54 @@ class Restorer:
 
     def __init__(self, model: CharacterModel):
         self.model = model
-        self.decode = lru_cache(200_000)(self._decode)
+        self.log_p = lru_cache(100_000)(model.log_p)
+        self._remembered = lru_cache(200_000)(self._decode)
 
     def __reduce__(self):
         return Restorer, (self.model,)
 
-    def _decode(self, run: str) -> str:
-        """The likeliest letters behind a run, by character lattice and language model.
+    def decode(self, run: str, breaks: bool = False) -> frozenset[str]:
+        """The likeliest words behind a run. No word has more than three equal letters in a row, so longer repetitions say no more."""
+        run = REPEATED.sub(r"\1\1\1", run)
+        return (self._remembered if len(run) <= LONGEST else self._decode)(run, breaks)
+
+    def _decode(self, run: str, breaks: bool) -> frozenset[str]:
+        """Decode by character lattice and language model.
 
         Each step emits one letter that the character may stand for; a repeated character
-        may also emit nothing, at a small cost, so any length of repetition can collapse.
+        may also emit nothing, at a small cost. With `breaks`, a new word may start at any
+        letter. Final signs may be letters or punctuation, so the word may end before each of them.
         """
-        lattice = [LOOKALIKES.get(c, c if c.isalpha() else "") for c in run]
-        states: dict[tuple[str, str], tuple[float, str]] = {(" ", " "): (0.0, "")}
-        previous = ""
-        for char, letters in zip(run, lattice):
-            after: dict[tuple[str, str], tuple[float, str]] = {}
+        log_p, found = self.log_p, set()
+        # Texts are chains (text before, letter), so a long run costs no copies.
+        states: dict[tuple[str, str], tuple[float, tuple | None]] = {(" ", " "): (0.0, None)}
+
+        def settle() -> None:
+            (_, chain), letters = max(states.items(), key=lambda x: x[1][0] + log_p(*x[0], " "))[1], []
+            while chain:
+                chain, c = chain
+                letters.append(c)
+            found.update("".join(reversed(letters)).split())
+
+        previous, end = "", len(run.rstrip("".join(LOOKALIKES)))
+        for i, char in enumerate(run):
+            letters = LOOKALIKES.get(char, char if char.isalpha() else "")
+            if 0 < end <= i < end + MOST_ENDS and char != previous and not breaks:
+                settle()
+            after: dict[tuple[str, str], tuple[float, tuple | None]] = {}
             for (a, b), (score, text) in states.items():
-                moves = [((b, c), score + self.model.log_p(a, b, c), text + c) for c in letters]
+                moves = [((b, c), score + log_p(a, b, c), (text, c)) for c in letters]
+                if breaks and b != " ":
+                    rest = score + log_p(a, b, " ")
+                    moves += [((" ", c), rest + log_p(b, " ", c), ((text, " "), c)) for c in letters]
                 if char == previous or not letters:
                     moves.append(((a, b), score - 1.0, text))
                 for key, s, t in moves:
                     if key not in after or s > after[key][0]:
                         after[key] = (s, t)
             states, previous = after, char
-        return max(((s + self.model.log_p(a, b, " "), t) for (a, b), (s, t) in states.items()), default=(0.0, ""))[1]
+        settle()
+        return frozenset(found)
 
     def words(self, text: str | None) -> set[str]:
         """The distinct words of a text and of its restored runs in lower case, and their stems (`stem*`)."""
@@ -145,9 +172,8 @@ class Restorer:
             return set()
         low = text.lower()
         found = set(WORD.findall(low))
-        for run in disguised(low):
-            for lo in range(0, len(run), LONGEST):
-                found.add(self.decode(run[lo:lo + LONGEST]))
+        for run, breaks in list(disguised(low, found)):
+            found |= self.decode(run, breaks)
         return found | {w[:STEM] + "*" for w in found if len(w) > STEM}
 
 

@@ -23,10 +23,10 @@ def _only(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those whose language stays unclear."""
-    found = language.identify(docs, language.fit(docs, tokenizer_file("piece_bpe_32k.model")))
+    """Drop documents without letters, those whose language stays unclear and those in a language that no label names."""
+    found = Stash(spark).put("languages", language.identify(docs, language.fit(docs, tokenizer_file("piece_bpe_32k.model"))))
     unclear = (F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SCORE)
-    return _only(docs, found.filter(unclear), "left_anti")
+    return _only(docs, found.filter(unclear).union(language.foreign(found, docs)), "left_anti")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

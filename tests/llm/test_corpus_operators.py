@@ -160,6 +160,16 @@ def test_benchmark_items_in_long_documents(spark):
     assert decontamination.find_items(documents(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_unknown_languages_are_dropped(spark):
+    import corpus_pipeline
+
+    words = {"en": "the and that which house with from would their", "de": "der und nicht haus mit schon zwischen wurde ihre"}
+    langs = [*words] * 40
+    texts = [prose(i, 10 + 5 * i, words[k]) for i, k in enumerate(langs)] + [prose(1, 400, "een het niet wij zijn voor naar deze jullie"), prose(2, 300, "jest się nie został przez tylko który bardzo")]
+    docs = documents(spark, texts, lang=[*langs, None, None])
+    assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()} == set(range(80))
+
+
 def test_similar_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_forest, "NODE_ROWS", 150)  # so that Spark splits nodes too
     r = np.random.default_rng(3)

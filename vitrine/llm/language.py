@@ -154,11 +154,12 @@ def fit(docs: DataFrame, vocabulary_path: str) -> PieceModel:
 
 
 def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Predict each document's language: doc_id, lang_pred, score.
+    """Predict each document's language: doc_id, lang_pred, score, letters, fit.
 
     The score is the posterior of the predicted language under equal priors. A text that
     is null or has no letter is `und` with score 0, as is every text if nothing was
-    learned. Ties go to the first language in alphabetical order.
+    learned. Ties go to the first language in alphabetical order. `fit` is the log-likelihood per
+    letter in the predicted language; unlike the score it is low for a language that was not learned.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a worker keeps it, and its memory of words, between tasks
 
@@ -167,10 +168,33 @@ def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
         for part in (b.slice(i, DOCUMENTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, DOCUMENTS_AT_ONCE)):
             texts = [words_of(t) for t in part["text"].to_pylist()]
             langs, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
+            letters, fits = [sum(map(len, words)) for words in texts], [0.0] * len(texts)
             known = [i for i, words in enumerate(texts) if words and model.langs]
             for i, fit in zip(known, model.documents([texts[i] for i in known])):
                 best = int(fit.argmax())
                 langs[i], scores[i] = model.langs[best], float(1 / np.exp(fit - fit[best]).sum())
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
+                fits[i] = float(fit[best]) / letters[i]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(letters, pa.int64()), pa.array(fits, pa.float64())],
+                                             ["doc_id", "lang_pred", "score", "letters", "fit"])
 
-    return texts_of(docs).mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    return texts_of(docs).mapInArrow(predict, "doc_id long, lang_pred string, score double, letters long, fit double")
+
+
+def foreign(found: DataFrame, labelled: DataFrame, spreads: float = 20.0) -> DataFrame:
+    """Rows of `found` whose text fits its predicted language far worse than documents that `labelled` (doc_id, lang) names.
+
+    The floor is per language: the median fit less `spreads` times the distance to the lowest
+    twentieth, wider for short texts, whose fit varies more. It lies far out because clean texts
+    that mix known languages or repeat words fit badly too; a few wrong labels do not move it.
+    """
+    size = F.sqrt(F.least("letters", F.lit(400)))
+    own = found.join(labelled.select("doc_id", F.col("lang").alias("lang_pred")), ["doc_id", "lang_pred"])
+    middle = {r["lang_pred"]: r["m"] for r in own.groupBy("lang_pred").agg(F.percentile_approx("fit", 0.5, 10_000).alias("m")).collect()}
+    off = F.lit(None).cast("double")
+    for lang, m in middle.items():
+        off = F.when(F.col("lang_pred") == lang, (F.col("fit") - m) * size).otherwise(off)
+    low = {r["lang_pred"]: r["q"] for r in own.groupBy("lang_pred").agg(F.percentile_approx(off, 0.05, 10_000).alias("q")).collect()}
+    floor = F.lit(None).cast("double")
+    for lang, q in low.items():
+        floor = F.when(F.col("lang_pred") == lang, spreads * min(q, -0.5)).otherwise(floor)
+    return found.filter(off < floor)

@@ -160,6 +160,13 @@ def test_benchmark_items_in_long_documents(spark):
     assert decontamination.find_items(documents(spark, texts), bench.limit(0)).count() == 0
 
 
+def test_small_items_are_never_missed(spark):
+    items = [f"q{i} r{i} s{i} t{i} u{i}" + f" v{i} w{i}" * (i % 2) for i in range(300)]
+    texts = [f"{prose(i, 400)} {item} {prose(i + 1, 300)}" for i, item in enumerate(items)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_items(documents(spark, texts), bench).collect()} == {(i, i) for i in range(300)}
+
+
 def test_unknown_languages_are_dropped(spark):
     import corpus_pipeline
 

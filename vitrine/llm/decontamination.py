@@ -3,7 +3,8 @@
 A short item is a tiny part of a long document, so whole-document MinHash would miss it.
 Items are partitioned by size, and for each size class every document is searched in
 windows of matching length, where the item is a large part. A window and an item that
-agree in any of their MinHashes are a candidate; the exact share of the item's shingles
+agree in any of their MinHashes are a candidate. The smallest items are looked up by
+their shingles instead, which misses none. The exact share of the item's shingles
 in the whole document then decides.
 """
 
@@ -20,21 +21,29 @@ from vitrine.llm.shingles import SIZE, shingles, word_hashes
 from vitrine.llm.texts import texts_of
 
 HASHES = 40  # an item with 80 % of its shingles in a window is missed with a chance below 0.1 %
+FEW = 8  # shingles of an item that is looked up directly
 TEXTS_AT_ONCE = 500
 FACTORS = np.random.default_rng(11).integers(1, 1 << 62, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 class ItemIndex:
-    """MinHashes of benchmark items by size class, and their sorted shingles."""
+    """MinHashes of benchmark items by size class, and their sorted shingles; of small items, shingles to look up."""
 
-    def __init__(self, ids: list[int], texts: list[bytes | None]):
+    def __init__(self, ids: list[int], texts: list[bytes | None], least_share: float):
         found, begins = shingles(texts, split_punctuation=True)
         words = np.diff(word_hashes(texts, split_punctuation=True)[1])
         self.items = {i: np.unique(found[begins[k]:begins[k + 1]]) for k, i in enumerate(ids) if words[k] >= SIZE}
         self.classes: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         by_width: dict[int, list[int]] = {}
+        direct: list[tuple[int, int]] = []
         for i, own in self.items.items():
-            by_width.setdefault(1 << max(3, int(len(own) - 1).bit_length()), []).append(i)
+            if len(own) <= FEW:  # a match lacks at most `spare` shingles, so it has one of any `spare` + 1
+                spare = sum(n >= least_share * len(own) for n in range(1, len(own)))
+                direct += [(h, i) for h in own[:spare + 1].tolist()]
+            else:
+                by_width.setdefault(1 << int(len(own) - 1).bit_length(), []).append(i)
+        direct.sort()
+        self.keys, self.owners = np.array([h for h, _ in direct], np.uint64), np.array([i for _, i in direct], np.int64)
         for width, members in by_width.items():
             self.classes[width] = []
             for factor in FACTORS:
@@ -43,10 +52,14 @@ class ItemIndex:
                 self.classes[width].append((least[order], np.array(members, np.int64)[order]))
 
     def candidates(self, found: np.ndarray, begins: np.ndarray) -> set[tuple[int, int]]:
-        """Pairs (text, item) that share a MinHash in some window; texts are slices of `found`."""
+        """Pairs (text, item) that share a MinHash in some window or a looked-up shingle; texts are slices of `found`."""
         pairs: set[tuple[int, int]] = set()
         if not len(found):
             return pairs
+        places = np.flatnonzero(np.isin(found, self.keys))
+        first, last = (np.searchsorted(self.keys, found[places], side=side).tolist() for side in ("left", "right"))
+        for doc, lo, hi in set(zip((np.searchsorted(begins, places, side="right") - 1).tolist(), first, last)):
+            pairs.update((doc, i) for i in self.owners[lo:hi].tolist())
         for k, factor in enumerate(FACTORS):
             hashed = found * factor
             for width, tables in self.classes.items():
@@ -79,7 +92,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8,
     found = None
     for k in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).collect()
-        part = _search(texts, ItemIndex([r["item_id"] for r in rows], [bytes(r["text"]) for r in rows]), least_share)
+        part = _search(texts, ItemIndex([r["item_id"] for r in rows], [bytes(r["text"]) for r in rows], least_share), least_share)
         found = part if found is None else found.union(part)
     return found.distinct()
 

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import decontamination, embedding_forest, jaccard_join, language, license_scan, packing, personal_data, token_counts, toxicity
+from vitrine.llm import (centroid_clusters, decontamination, embedding_forest, fill_in_middle, jaccard_join, language, license_scan, packing,
+                         personal_data, text_probability, token_counts, toxicity)
 from vitrine.llm.tokens import tokenizer_file
 
 
@@ -70,3 +71,21 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts, digest and spans."""
     docs = _table(spark, data_dir, "documents")
     return personal_data.summarize(docs, personal_data.find_spans(docs))
+
+
+def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in its middle: its form, and digests of the output and of the text rebuilt from it."""
+    found = fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents"))
+    restored = fill_in_middle.original_text(F.col("output"), F.col("form"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document; fold 0 of 10 is held out from learning."""
+    found = text_probability.text_probability(_table(spark, data_dir, "documents"), _fold(10) != 0, tokenizer_file())
+    return found.select("doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings around eight centroids that move ten times."""
+    return centroid_clusters.cluster_vectors(_table(spark, data_dir, "embeddings"))

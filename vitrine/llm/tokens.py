@@ -35,7 +35,8 @@ class WordEncoder:
         self._known: dict[str, bytes] = {}
         self._old: dict[str, bytes] = {}  # what was known before the last time the memory was full
         vocab = self._tokenizer.get_vocab()
-        self._ends_word = np.zeros(max(vocab.values(), default=0) + 1, dtype=bool)
+        self.n_ids = max(vocab.values(), default=0) + 1
+        self._ends_word = np.zeros(self.n_ids, dtype=bool)
         self._ends_word[[i for piece, i in vocab.items() if piece.endswith("</w>")]] = True
 
     @staticmethod

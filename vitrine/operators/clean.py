@@ -59,31 +59,38 @@ def canonical_attr_key(key: Column, rules: Rules) -> Column:
     return collapsed if syn is None else F.coalesce(F.try_element_at(syn, t), collapsed)
 
 
-def detail_pairs(v: Column) -> Column:
-    """Every key/value pair of the object items of product_details, in page order.
+def item_maps(details: Column) -> Column:
+    """Each item of product_details as a map from key to value; NULL where the item is not an object."""
+    return F.transform(as_array(details), lambda x: F.try_variant_get(x, "$", "map<string,variant>"))
+
+
+def pairs_in_page_order(maps: Column, body: Column) -> Column:
+    """Every key/value pair of the items' maps, in the order in which the page gives them.
+
+    A VARIANT keeps the keys of an object sorted. Only where an object has several keys are their
+    places read from the text of the listing. A repeated key stands where it first occurs, with its
+    last value.
+    """
+    several = F.exists(maps, lambda m: F.size(m) > 1)
+    texts = F.when(several, F.from_json(body, "product_details array<string>")["product_details"])
+    keys = F.zip_with(maps, F.coalesce(texts, F.array().cast("array<string>")), lambda m, text: F.struct(
+        m.alias("m"), F.coalesce(F.when(F.size(m) > 1, F.array_distinct(F.json_object_keys(text))), F.map_keys(m)).alias("keys")))
+    return _pairs(keys, lambda e: F.transform(e["keys"], lambda k: F.struct(k.alias("key"), F.element_at(e["m"], k).alias("value"))))
+
+
+def detail_pairs_of(details: Column) -> Column:
+    """Every key/value pair of the object items of product_details; the keys of one object in no set order.
 
     array<struct<item int (1-based item position), key string, value variant>>.
     Items that are not objects are skipped.
     """
-    return detail_pairs_of(field(v, "product_details"))
+    return _pairs(item_maps(details), F.map_entries)
 
 
-def detail_pairs_of(details: Column) -> Column:
-    """`detail_pairs` from the product_details value itself."""
-    items = as_array(details)
-    indexed = F.transform(items, lambda x, i: F.struct((i + 1).alias("item"), x.alias("x")))
-    as_maps = F.transform(indexed, lambda e: F.struct(
-        e["item"].alias("item"), F.try_variant_get(e["x"], "$", "map<string,variant>").alias("m")))
-    objs = F.filter(as_maps, lambda e: e["m"].isNotNull())
-    per_item = F.transform(
-        objs,
-        lambda e: F.transform(
-            F.map_entries(e["m"]),
-            lambda kv: F.struct(e["item"].alias("item"), kv["key"].alias("key"), kv["value"].alias("value")),
-        ),
-    )
-    return F.coalesce(F.flatten(per_item), F.array().cast(
-        "array<struct<item:int,key:string,value:variant>>"))
+def _pairs(items: Column, entries) -> Column:
+    per_item = F.transform(items, lambda e, i: F.transform(
+        entries(e), lambda kv: F.struct((i + 1).alias("item"), kv["key"].alias("key"), kv["value"].alias("value"))))
+    return F.coalesce(F.flatten(F.filter(per_item, lambda x: x.isNotNull())), F.array().cast("array<struct<item:int,key:string,value:variant>>"))
 
 
 def kept_attributes(pairs: Column, rules: Rules) -> Column:
@@ -194,7 +201,7 @@ def listing_frame(accepted: DataFrame, rules: Rules) -> DataFrame:
     )
     keys = ["src_file", "line_no", "src_index"]
     flags = ["title_missing", "crawled_at_missing", "images_not_list", "out_of_stock_not_bool"]
-    stage1 = accepted.select(
+    stage1 = accepted.withColumn("_maps", item_maps(field(v, "product_details"))).select(
         *keys, *flags,
         as_string(field(v, "_id")).alias("listing_id"),
         as_string(field(v, "pid")).alias("product_id"),
@@ -202,7 +209,7 @@ def listing_frame(accepted: DataFrame, rules: Rules) -> DataFrame:
         *[is_present(field(v, src)).alias(name + "_present") for name, src in RAW_PRESENCE.items()],
         truthy(field(v, "out_of_stock")).alias("is_out_of_stock"),
         kept_images.alias("images"),
-        kept_attributes(detail_pairs(v), rules).alias("attrs"),
+        kept_attributes(pairs_in_page_order(F.col("_maps"), F.col("body")), rules).alias("attrs"),
     )
     ideal_for = first_value(F.col("attrs"), "Ideal For")
     stage2 = stage1.select(
@@ -275,7 +282,7 @@ def attribute_rows(listings: DataFrame) -> DataFrame:
 
 def attribute_key_mapping(accepted: DataFrame, rules: Rules) -> DataFrame:
     """Occurrences per (original key, canonical key), counted before empty values are dropped."""
-    pairs = accepted.select(F.explode(detail_pairs(F.col("v"))).alias("p"))
+    pairs = accepted.select(F.explode(detail_pairs_of(field("v", "product_details"))).alias("p"))
     return (
         pairs.select(
             F.col("p.key").alias("attr_key_original"),

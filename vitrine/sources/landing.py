@@ -8,7 +8,7 @@ same line delivered more than once.  A *record* is one distinct
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,10 +40,23 @@ def distinct_records(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(FILE_ORDER)
 
 
+def is_one_value(body: Column) -> Column:
+    """Whether nothing but white space follows the first JSON value of a text.
+
+    Spark's parsers stop after the first complete value. Put inside an array, a value can only be
+    followed unnoticed by a text that begins with "]"; put inside an object, by one that begins with
+    "}". A text that passes both ways has nothing after its value.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    in_object = F.json_object_keys(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()
+    return F.coalesce(in_array & in_object, F.lit(False))
+
+
 def parse_bodies(records: DataFrame) -> DataFrame:
-    """Adds `v` (the body as VARIANT, NULL when blank or not JSON) and `json_type`."""
-    return records.withColumn("v", F.try_parse_json(F.col("body"))).withColumn(
-        "json_type", json_type_of_text(F.col("body"), F.col("v")))
+    """Adds `v` (the body as VARIANT, NULL when blank or not exactly one JSON value) and `json_type`."""
+    body = F.col("body")
+    return records.withColumn("v", F.when(is_one_value(body), F.try_parse_json(body))).withColumn(
+        "json_type", json_type_of_text(body, F.col("v")))
 
 
 def range_sorted(records: DataFrame, order: list, n_parts: int) -> DataFrame:
@@ -116,7 +129,7 @@ def attach_group_ordinal(tagged: DataFrame, group: list[str], name: str = "ordin
     w = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
     return (
-        tagged.join(F.broadcast(offsets), ["_part", *group])
+        tagged.join(offsets, ["_part", *group])
         .withColumn(name, F.col("_offset") + F.col("_pos") - F.col("_first") + 1)
         .drop("_part", "_pos", "_offset", "_first")
     )

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 
 SCORED = 32  # predictions of a window
-CONTEXT = 32  # entries before them that they can look back on
+CONTEXT = 16  # entries before them that all of them can look back on
 WIDTH = 32
 MOST_NORM = {"own": 8.0, "value": 4.0, "out": 5.0, "query": 8.0, "key": 8.0}  # keeps every exponent under 80, so none overflows
 Weights = dict[str, np.ndarray]
@@ -28,11 +28,12 @@ def new_weights(log_chance: np.ndarray, seed: int = 0) -> Weights:
             "distance": np.zeros(CONTEXT + SCORED, np.float32), "bias": log_chance.astype(np.float32)}
 
 
-def windows(entries: np.ndarray, starts: np.ndarray, at_once: int = 64) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def windows(entries: np.ndarray, starts: np.ndarray, at_once: int = 32) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Cut texts into overlapping windows that predict every entry, and each text's end, once.
 
     `starts` says where each text begins in `entries` (one more than texts). Yields, for `at_once` windows
-    each time, what they read (-1: before the text), what they predict (-1: nothing) and the text of each.
+    each time, what they read, what they predict (-1: nothing) and the text of each. Before its first
+    entry a text reads as entry 0.
     """
     sizes = np.diff(starts) + 1
     n = -(-sizes // SCORED)
@@ -43,42 +44,35 @@ def windows(entries: np.ndarray, starts: np.ndarray, at_once: int = 64) -> Itera
         text, at = texts[lo:lo + at_once], firsts[lo:lo + at_once, None] + np.arange(-CONTEXT, SCORED)
         size, begin = sizes[text][:, None], starts[:-1][text][:, None]
         # A place in a text reads the entry before it and predicts its own.
-        read = np.where((at > 0) & (at < size), padded.take(begin + at - 1, mode="clip"), np.where(at < 0, -1, 0))
+        read = np.where((at > 0) & (at < size), padded.take(begin + at - 1, mode="clip"), 0)
         ahead = at[:, CONTEXT:]
         wanted = np.where(ahead < size - 1, padded.take(begin + ahead, mode="clip"), np.where(ahead == size - 1, 0, -1))
         yield read, wanted, text
 
 
 def _attend(w: Weights, read: np.ndarray) -> tuple:
-    barred = np.where(read < 0, np.float32(-1e9), np.float32(0))
-    read = np.maximum(read, 0)
     last = read[:, CONTEXT:]
     q, k, v = w["query"].take(last, 0), w["key"].take(read, 0), w["value"].take(read, 0)
     a = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
     a += w["distance"][np.abs(_AGE)] + _AHEAD
-    a += barred[:, None]
     np.exp(a, out=a)
-    a /= a.sum(2, keepdims=True)
-    return read, last, q, k, v, a, w["own"].take(last, 0) + a @ v
+    a /= (a @ np.ones(a.shape[2], a.dtype))[..., None]
+    return last, q, k, v, a, w["own"].take(last, 0) + a @ v
 
 
 def log_chances(w: Weights, read: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Natural log of the chance of each wanted entry (0 where nothing is wanted)."""
     h, goal = _attend(w, read)[-1].reshape(-1, WIDTH), wanted.reshape(-1)
-    real = np.flatnonzero(goal >= 0)
-    out, across, ones = np.zeros(len(goal)), np.ascontiguousarray(w["out"].T), np.ones(len(w["bias"]), np.float32)
-    for lo in range(0, len(real), 1024):  # small enough for the processor's cache
-        rows = real[lo:lo + 1024]
-        z = h.take(rows, 0) @ across
-        z += w["bias"]
-        own = z[np.arange(len(rows)), goal[rows]]
-        out[rows] = own - np.log(np.exp(z, out=z) @ ones)
-    return out.reshape(wanted.shape)
+    z = h @ w["out"].T
+    z += w["bias"]
+    own = z[np.arange(len(goal)), goal]
+    found = own - np.log(np.exp(z, out=z) @ np.ones(z.shape[1], z.dtype))
+    return np.where(goal >= 0, found, 0).reshape(wanted.shape)
 
 
 def gradients(w: Weights, read: np.ndarray, wanted: np.ndarray) -> tuple[float, Weights]:
     """Mean loss over the wanted entries, and its slope by every weight."""
-    read, last, q, k, v, a, h = _attend(w, read)
+    last, q, k, v, a, h = _attend(w, read)
     real = wanted.reshape(-1) >= 0
     goal, flat = wanted.reshape(-1)[real], h.reshape(-1, WIDTH)[real]
     z = np.exp(flat @ w["out"].T + w["bias"])

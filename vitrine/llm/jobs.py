@@ -82,7 +82,7 @@ def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document; fold 0 of 10 is held out from learning."""
-    found = text_probability.text_probability(_table(spark, data_dir, "documents"), _fold(10) != 0, tokenizer_file())
+    found = text_probability.text_probability(_table(spark, data_dir, "documents"), _fold(10) != 0, tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     return found.select("doc_id", (_fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 

@@ -60,35 +60,40 @@ def _attend(w: Weights, read: np.ndarray) -> tuple:
     return last, q, k, v, a, w["own"].take(last, 0) + a @ v
 
 
+def _scores(w: Weights, h: np.ndarray) -> np.ndarray:
+    """Unscaled log chances of all entries. One product for each window: the linear algebra library would take several threads for a large one."""
+    z = h @ np.ascontiguousarray(w["out"].T)
+    z += w["bias"]
+    return z
+
+
+def _pick(z: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return z.reshape(-1, z.shape[2])[np.arange(wanted.size), wanted.reshape(-1)].reshape(wanted.shape)
+
+
 def log_chances(w: Weights, read: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Natural log of the chance of each wanted entry (0 where nothing is wanted)."""
-    h, goal = _attend(w, read)[-1].reshape(-1, WIDTH), wanted.reshape(-1)
-    z = h @ w["out"].T
-    z += w["bias"]
-    own = z[np.arange(len(goal)), goal]
-    found = own - np.log(np.exp(z, out=z) @ np.ones(z.shape[1], z.dtype))
-    return np.where(goal >= 0, found, 0).reshape(wanted.shape)
+    z = _scores(w, _attend(w, read)[-1])
+    own = _pick(z, wanted)
+    return np.where(wanted >= 0, own - np.log(np.exp(z, out=z) @ np.ones(z.shape[2], z.dtype)), 0)
 
 
 def gradients(w: Weights, read: np.ndarray, wanted: np.ndarray) -> tuple[float, Weights]:
     """Mean loss over the wanted entries, and its slope by every weight."""
     last, q, k, v, a, h = _attend(w, read)
-    real = wanted.reshape(-1) >= 0
-    goal, flat = wanted.reshape(-1)[real], h.reshape(-1, WIDTH)[real]
-    z = np.exp(flat @ w["out"].T + w["bias"])
-    z /= z.sum(1, keepdims=True)
-    loss = -np.log(z[np.arange(len(goal)), goal] + 1e-30).mean()
-    z[np.arange(len(goal)), goal] -= 1
-    z /= len(goal)
-    dh = np.zeros((wanted.size, WIDTH), z.dtype)
-    dh[real] = z @ w["out"]
-    dh = dh.reshape(h.shape)
+    real, (i, j) = wanted >= 0, np.nonzero(wanted >= 0)
+    z = np.exp(_scores(w, h))
+    z /= z.sum(2, keepdims=True)
+    loss = -np.log(_pick(z, wanted)[real] + 1e-30).mean()
+    z[i, j, wanted[i, j]] -= 1
+    z *= (real / len(i)).astype(z.dtype)[..., None]
+    dh = z @ w["out"]
     da = dh @ v.transpose(0, 2, 1)
     ds = a * (da - (da * a).sum(2, keepdims=True))
     n = len(w["own"])
     return float(loss), {
         "own": _sum_rows(last, dh, n), "query": _sum_rows(last, ds @ k, n), "key": _sum_rows(read, ds.transpose(0, 2, 1) @ q, n),
-        "value": _sum_rows(read, a.transpose(0, 2, 1) @ dh, n), "out": z.T @ flat, "bias": z.sum(0),
+        "value": _sum_rows(read, a.transpose(0, 2, 1) @ dh, n), "out": (z.transpose(0, 2, 1) @ h).sum(0), "bias": z.sum((0, 1)),
         "distance": np.bincount(np.abs(_AGE).reshape(-1), ds.sum(0).reshape(-1), len(w["distance"])).astype(z.dtype)}
 
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from tests.conftest import DROP, default_listing, make_data_dir
+from tests.conftest import DROP, listing, make_data_dir
 from vitrine.plans.catalog import CatalogBuild
 
 
@@ -14,20 +14,21 @@ from vitrine.plans.catalog import CatalogBuild
 def listings(spark, tmp_path_factory, data_root):
     tmp = tmp_path_factory.mktemp("cleaning")
     recs = [
-        default_listing(),
-        default_listing(_id="00000000-0000-4000-8000-000000000002", pid="P2", actual_price="", selling_price="₹640",
+        listing(1, actual_price="1,850", selling_price="740", discount="60% off", average_rating="3.7", crawled_at="02/10/2021, 07:45:30",
+                product_details=[{"Ideal For": "Men"}]),
+        listing(2, pid="P2", actual_price="", selling_price="₹640",
                         discount="off", average_rating="7.0", crawled_at="31/09/2025, 10:00:00", title="  Women  Kurta  Set ",
                         product_details=[{"Pack Of": "Pack of 3"}, {" ": "note"}, {"Colour": None}, "stray text"],
                         seller="Shop244.5Seller changed recently", out_of_stock="false", images="one.jpg"),
-        default_listing(_id="00000000-0000-4000-8000-000000000003", pid="P3", actual_price="1,000", selling_price="875",
+        listing(3, pid="P3", actual_price="1,000", selling_price="875",
                         discount="120% off", average_rating="n/a", crawled_at="garbage", seller="Kora Mart(New Sell",
                         title="Plain Tee", product_details=[{"Ideal For": "Men, Women"}], sub_category="Urban Loft Footwear",
                         category="Footwear"),
-        default_listing(_id="00000000-0000-4000-8000-000000000004", pid="P4", actual_price="1000", selling_price="499.5",
+        listing(4, pid="P4", actual_price="1000", selling_price="499.5",
                         discount="55 % off", average_rating="4", crawled_at="02/10/2021,20:11:51", title=None,
                         product_details=[{"Ideal For": "Men's"}], seller="Juniper and Sons(Not Enough Ratings)Seller changed",
-                        sub_category="clothing and accessories", out_of_stock=0),
-        default_listing(_id="00000000-0000-4000-8000-000000000005", pid="P5", actual_price="1000", selling_price="700",
+                        category="Clothing and Accessories", sub_category="clothing and accessories", out_of_stock=0),
+        listing(5, pid="P5", actual_price="1000", selling_price="700",
                         description="", product_details=[{"Ideal For": "Boys"}], sub_category=DROP, category="Toys",
                         average_rating=""),
     ]

@@ -4,32 +4,28 @@ from __future__ import annotations
 
 import pytest
 
-from tests.conftest import default_listing, make_data_dir
+from tests.conftest import listing, make_data_dir
 from vitrine.plans import etl, streaming_jobs
 from vitrine.plans.catalog import CatalogBuild
 from vitrine.streaming import upsert
 
 
-def lid(i: int) -> str:
-    return f"00000000-0000-4000-8000-{i:012d}"
-
-
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory, data_root):
     tmp = tmp_path_factory.mktemp("incremental")
     recs, files = [], []
     # day 1: the truncated brand has too little seller evidence to be repaired
     for i in range(3):
-        recs.append(default_listing(_id=lid(i), pid=f"A{i}", brand="Velvet Harb", seller="Velvet Harbor"))
+        recs.append(listing(1 + i, pid=f"A{i}", brand="Velvet Harb", seller="Velvet Harbor"))
         files.append("landing/dt=2021-10-01/crawler-000-000.jsonl")
     # day 2: re-crawls of A0 with a better listing, a new product, and a rejected line
-    recs.append(default_listing(_id=lid(10), pid="A0", description="", images=[]))
-    recs.append(default_listing(_id=lid(11), pid="B1", out_of_stock=True, selling_price="1,200"))
+    recs.append(listing(10, pid="A0", description="", images=[]))
+    recs.append(listing(11, pid="B1", out_of_stock=True, selling_price="1,200"))
     recs.append("not json at all")
     files += ["landing/dt=2021-10-02/crawler-000-000.jsonl"] * 3
     # day 3: enough seller evidence arrives, so day-1 products get their brand repaired
     for i in range(10):
-        recs.append(default_listing(_id=lid(20 + i), pid=f"C{i}", brand="Nordvik", seller="Velvet Harbor"))
+        recs.append(listing(21 + i, pid=f"C{i}", brand="Nordvik", seller="Velvet Harbor"))
         files.append("landing/dt=2021-10-03/crawler-001-000.jsonl")
     return make_data_dir(spark, tmp, data_root, recs, files)
 

@@ -1,99 +1,94 @@
-"""End to end on a 20-line landing file: rejects, brand repair, duplicates, products (made-up records)."""
+"""A small landing file end to end: what is rejected, how brands are repaired, which listing stands for a product.
+
+All records are made up for the tests; each case follows one rule.
+"""
 
 from __future__ import annotations
 
-import pytest
-from pyspark.sql import functions as F
+import json
 
-from tests.conftest import default_listing, make_data_dir
-from vitrine.operators import brands as brand_ops
-from vitrine.plans import etl, quality, warehouse
-from vitrine.plans.catalog import CatalogBuild, catalog
+import pytest
 
+from tests.conftest import DROP, listing, listing_id, make_data_dir
+from vitrine.operators.brands import build_brand_map
+from vitrine.plans import etl, quality
+from vitrine.plans.catalog import CatalogBuild
 
-def lid(i: int) -> str:
-    return f"00000000-0000-4000-8000-{i:012d}"
+REJECTED = {
+    "record is not a JSON object": ["", " \t", "[]", '["a"]', "12.5", '"text"', "true", "null", '{"_id": ', json.dumps(listing(90)) + "]", json.dumps(listing(91)) * 2],
+    "one or more required fields missing or empty": [listing(92, _id=7), listing(93, pid="  "), listing(94, category=None), listing(95, pid=DROP, product_details="x")],
+    "product_details is not a JSON array": [listing(96, product_details=DROP), listing(97, product_details={"Weave": "Plain"}), listing(98, product_details=None)],
+}
+SOFT = {"title_missing": dict(title=" "), "crawled_at_missing": dict(crawled_at=None), "images_not_list": dict(images="one.jpg"), "out_of_stock_not_bool": dict(out_of_stock="false")}
 
 
 @pytest.fixture(scope="module")
 def build(spark, tmp_path_factory, data_root):
-    tmp = tmp_path_factory.mktemp("pipeline")
-    beat = dict(brand="Velvet Harb", seller="Velvet Harbor")
-    recs = [
-        default_listing(_id=lid(1), pid="PID1", **beat),
-        default_listing(_id=lid(2), pid="PID1", **beat),
-        default_listing(_id=lid(3), pid="PID2", seller="ParcelHub4.5Seller changed recently"),
-        default_listing(_id=lid(4), pid="PID3", title="", description="", average_rating="", actual_price=""),
-        default_listing(_id=lid(5), pid="PID4", brand="Tarine Athle"),
-        "just a string",
-        default_listing(_id=lid(6), pid=""),
-        default_listing(_id=lid(7), pid="PID5", product_details="Fabric: Cotton"),
-        '{"_id": "cut off',
-        "",
-    ] + [default_listing(_id=lid(100 + i), pid=f"PID10{i}", **beat) for i in range(10)]
-    d = make_data_dir(spark, tmp, data_root, recs + [recs[2]])  # the last line repeats line 3's record under a new line
-    # a second copy of line 1 delivered again (same file, line and content)
-    lines = spark.read.parquet(f"{d}/crawl_records.parquet")
-    dup = lines.filter("line_no = 1")
-    lines.unionByName(dup).write.mode("overwrite").parquet(f"{d}/crawl_records2.parquet")
-    spark.read.parquet(f"{d}/crawl_records2.parquet").write.mode("overwrite").parquet(f"{d}/crawl_records.parquet")
-    return CatalogBuild(spark, d)
-
-
-def test_record_counts(build):
-    v = build.validated
-    assert v.count() == 21
-    reasons = {r["reason"]: r["count"] for r in v.groupBy("reason").count().collect()}
-    assert reasons == {None: 16, "record is not a JSON object": 3, "one or more required fields missing or empty": 1,
-                       "product_details is not a JSON array": 1}
-
-
-def test_listings_and_products(build):
-    l = build.listings
-    assert l.count() == build.validated.filter("accepted").count()
-    assert l.filter(~F.col("is_duplicate_product")).count() == l.select("product_id").distinct().count()
-    first = {r["listing_id"]: r["is_duplicate_product"] for r in l.filter(F.col("product_id") == "PID1").collect()}
-    assert first == {lid(1): False, lid(2): True}
-    p = build.products
-    assert p.count() == l.select("product_id").distinct().count() == 14
-    assert p.filter("product_id = 'PID1'").first()["listing_ids"] == [lid(1), lid(2)]
-
-
-def test_brand_repair(build):
-    rows = {r["brand"]: r for r in build.listings.select("brand", "brand_canonical", "brand_corrected").distinct().collect()}
-    assert rows["Velvet Harb"]["brand_canonical"] == "Velvet Harbor" and rows["Velvet Harb"]["brand_corrected"]
-    assert rows["Tarine Athle"]["brand_canonical"] == "Tarine Athletics"  # override table
-    assert rows["Nordvik"]["brand_canonical"] == "Nordvik" and not rows["Nordvik"]["brand_corrected"]
-
-
-def test_brand_map_rules(spark):
-    # made-up vocabulary: brand and seller spellings with counts
-    vocab = spark.createDataFrame(
-        [("brand", "Velvet Harb", 41, 0), ("brand", "Copper La", 87, 1), ("brand", "Nordvik", 19, 2), ("brand", "V", 7, 3),
-         ("seller", "Velvet Harbor", 41, 4), ("seller", "MehraCopperLane", 63, 5), ("seller", "Nordvik", 19, 6)],
-        "kind string, name string, n long, first_src_index long")
-    overrides = spark.createDataFrame([("Copper La", "Copper Lane")], "raw_brand string, canonical_brand string")
-    m = {r["brand"]: r for r in brand_ops.build_brand_map(vocab, overrides).collect()}
-    assert m["Velvet Harb"]["brand_canonical"] == "Velvet Harbor" and m["Velvet Harb"]["brand_suspected_truncated"]
-    assert m["Copper La"]["brand_canonical"] == "Copper Lane" and m["Copper La"]["brand_corrected"]
-    assert m["Nordvik"]["brand_canonical"] == "Nordvik" and not m["Nordvik"]["brand_corrected"]
-    assert not m["V"]["brand_suspected_truncated"]
-
-
-def test_src_index_dense(build):
-    idx = sorted(r["src_index"] for r in build.records.select("src_index").collect())
-    assert idx == list(range(21))
-
-
-def test_reconcile_and_quality(spark, build):
-    rec = quality.q.reconcile_layers(build.records, build.validated, build.listings, build.products, build.attributes)
-    bad = [r for r in rec.collect() if not r["ok"]]
-    assert bad == []
-
-
-def test_quarantine_roundtrip(spark, build, tmp_path):
-    out = str(tmp_path / "q")
-    etl.sinks.write_json_lines(etl.validate_ops.rejects(build.validated), out)
-    again = spark.read.schema(etl.QUARANTINE_SCHEMA).json(out)
-    assert sorted(r["record"] for r in again.collect()) == sorted(
-        r["body"] for r in build.validated.filter("not accepted").collect())
+    bodies = [b for group in REJECTED.values() for b in group] + [listing(i, **changes) for i, changes in enumerate(SOFT.values(), 1)]
+    bodies += [listing(10, pid="TWIN", images=[], description=""), listing(11, pid="TWIN"), listing(12, pid="TWIN", product_details=[])]
+    return CatalogBuild(spark, make_data_dir(spark, tmp_path_factory.mktemp("pipeline"), data_root, bodies))
+
+
+def test_each_reject_has_its_first_reason(spark, build, tmp_path):
+    found = {r["line_no"]: r for r in build.validated.collect()}
+    line = 0
+    for reason, bodies in REJECTED.items():
+        for _ in bodies:
+            line += 1
+            assert (found[line]["accepted"], found[line]["reason"]) == (False, reason), found[line]["body"]
+            assert not any(found[line][flag] for flag in SOFT)
+    for flag in SOFT:
+        line += 1
+        assert found[line]["accepted"] and [f for f in SOFT if found[line][f]] == [flag]
+    etl.sinks.write_json_lines(etl.validate_ops.rejects(build.validated), str(tmp_path))
+    kept = spark.read.schema(etl.QUARANTINE_SCHEMA).json(str(tmp_path)).collect()
+    assert {(r["line_no"], r["reason"], r["record"]) for r in kept} == {(n, r["reason"], r["body"]) for n, r in found.items() if not r["accepted"]}
+
+
+def test_repeated_lines_count_once_and_the_index_has_no_gap(spark, build, tmp_path):
+    lines = build.landing_lines()
+    lines.union(lines.filter("line_no % 3 = 0")).union(lines.filter("line_no = 3")).write.parquet(f"{tmp_path}/crawl_records.parquet")
+    again = CatalogBuild(spark, str(tmp_path))
+    rows = [(r["line_no"], r["src_index"], r["body"]) for r in again.records.orderBy("src_index").collect()]
+    assert rows == [(r["line_no"], r["line_no"] - 1, r["body"]) for r in lines.orderBy("line_no").collect()]
+
+
+def test_the_most_complete_listing_stands_for_its_product(build):
+    twin = build.products.filter("product_id = 'TWIN'").first()
+    assert (twin["n_listings"], twin["url"]) == (3, "https://market.example/item/11")
+    assert twin["listing_ids"] == sorted(listing_id(i) for i in (10, 11, 12))
+    assert [r[0] for r in build.listings.filter("product_id = 'TWIN'").orderBy("src_index").select("is_duplicate_product").collect()] == [False, True, True]
+
+
+# Brand "Fern & Co" with sellers (name, records, first place): what the map makes of it.
+REPAIRS = [
+    ("no seller goes on", [("Moss", 50, 1)], "Fern & Co", False, False),
+    ("a frequent seller goes on", [("Fern & Company", 10, 1)], "Fern & Company", True, True),
+    ("nine records are too few", [("Fern & Company", 9, 1)], "Fern & Co", False, True),
+    ("one more letter is too few", [("fern & com", 99, 1)], "Fern & Co", False, True),
+    ("blanks, case and underscores do not count", [("FERN_&_COMPANY", 30, 1)], "FERN_&_COMPANY", True, True),
+    ("the longest name wins", [("Fern & Company", 99, 1), ("Fern & Company Ltd", 10, 2)], "Fern & Company Ltd", True, True),
+    ("of equal lengths, the more frequent", [("Fern & Corner", 20, 1), ("Fern & County", 21, 2)], "Fern & County", True, True),
+    ("of equal counts, the one seen first", [("Fern & Corner", 20, 5), ("Fern & County", 20, 4)], "Fern & County", True, True),
+    ("of one name's spellings, the most frequent stands for it", [("Fern&Company", 8, 1), ("Fern & Company", 12, 2)], "Fern & Company", True, True),
+]
+
+
+@pytest.mark.parametrize("case,sellers,canonical,corrected,suspected", REPAIRS, ids=[r[0] for r in REPAIRS])
+def test_brand_repair_rules(spark, case, sellers, canonical, corrected, suspected):
+    rows = [("brand", "Fern & Co", 3, 0), ("brand", "Fe", 3, 0), *(("seller", *s) for s in sellers)]
+    found = build_brand_map(spark.createDataFrame(rows, "kind string, name string, n long, first_src_index long"), spark.createDataFrame([], "raw_brand string, canonical_brand string"))
+    got = {r["brand"]: tuple(r)[1:] for r in found.collect()}
+    assert got == {"Fern & Co": (canonical, corrected, suspected), "Fe": ("Fe", False, False)}
+
+
+def test_overrides_come_before_sellers(spark):
+    vocabulary = spark.createDataFrame([("brand", "Fern", 1, 0), ("seller", "Fernandez", 70, 1)], "kind string, name string, n long, first_src_index long")
+    for target, corrected in (("Fern Hill", True), ("Fern", False)):
+        row = build_brand_map(vocabulary, spark.createDataFrame([("Fern", target)], "raw_brand string, canonical_brand string")).first()
+        assert (row["brand_canonical"], row["brand_corrected"]) == (target, corrected)
+
+
+def test_layers_reconcile(build):
+    found = quality.q.reconcile_layers(build.records, build.validated, build.listings, build.products, build.attributes).collect()
+    assert found and not [r for r in found if not r["ok"]]

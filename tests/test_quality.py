@@ -1,86 +1,92 @@
-"""Quality checks on a three-product table, and on deliberately broken copies of it (made-up rows)."""
+"""Every quality rule on a clean catalog, and on copies of it in which one value is wrong. All records are made up."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import listing, make_data_dir
 from vitrine.operators import quality as q
+from vitrine.plans import quality
+from vitrine.plans.catalog import CatalogBuild
+
+FIRST = f"ITEM{1:012d}"
+# (table, column, wrong value as SQL, check, status and change of its count)
+BROKEN = [
+    ("listings", "listing_id", "' '", "N1", "FAIL", 1), ("products", "product_id", "' '", "N2-product_id", "FAIL", 1), ("products", "title", "NULL", "N2-title", "FAIL", 1),
+    *(("products", c, "NULL", f"N3-{c}", "INFO", 1) for c in ("mrp", "selling_price", "avg_rating", "description")),
+    ("products", "listing_ids", "array()", "N4", "WARN", 1), ("attributes", "attr_key", "''", "N5", "FAIL", 2), ("attributes", "attr_value", "NULL", "N6", "INFO", 2),
+    ("products", "n_listings", "5", "D2", "WARN", 1), ("products", "n_listings", "5", "D2-max", "INFO", 4),
+    ("products", "selling_price", "0D", "P1", "FAIL", 1), ("products", "mrp", "-1D", "P2", "FAIL", 1), ("products", "selling_price", "1000.5D", "P3", "FAIL", 1),
+    ("products", "price_band", "NULL", "P4", "FAIL", 1), ("products", "discount_pct", "101", "P5-discount_pct", "FAIL", 1), ("products", "effective_discount_pct", "-1", "P5-effective_discount_pct", "FAIL", 1),
+    ("products", "avg_rating", "5.1D", "R1", "FAIL", 1), ("products", "has_rating", "false", "R2", "FAIL", 1), ("products", "rating_bucket", "'high'", "R3", "FAIL", 1),
+    ("products", "category", "''", "C1", "FAIL", 1), ("products", "sub_category", "'Unknown'", "C2", "WARN", 1), ("products", "is_category_anomaly", "true", "C3", "INFO", 1), ("products", "category", "'Garden'", "C4", "INFO", 1),
+    ("products", "brand", "NULL", "B1", "WARN", 1), ("products", "brand_canonical", "'Unknown'", "B2", "FAIL", 1), ("products", "brand_canonical", "' '", "B3", "FAIL", 1),
+    ("products", "brand_suspected_truncated", "true", "B4", "WARN", 1), ("products", "brand_canonical", "'Qu'", "B5", "INFO", 1),
+    ("products", "product_id", "NULL", "I1", "FAIL", 1), ("listings", "listing_id", "'00000001-0000-0000-0000'", "I2", "FAIL", 1), ("products", "listing_ids", "array('x', 'x')", "I3", "FAIL", 2),
+    ("products", "listing_ids", "array(NULL)", "T2", "FAIL", 1),
+]
+
 
-PRODUCT_SCHEMA = (
-    "product_id string, title string, url string, seller string, brand string, brand_canonical string, category string,"
-    " gender string, sub_category string, channel string, gender_source string, description string, primary_image string,"
-    " mrp double, selling_price double, min_selling_price double, max_selling_price double, discount_pct int,"
-    " effective_discount_pct int, avg_rating double, price_band string, rating_bucket string, image_count int,"
-    " n_attributes int, n_listings int, pack_of int, has_rating boolean, brand_suspected_truncated boolean,"
-    " brand_corrected boolean, sub_category_normalized boolean, is_category_anomaly boolean, is_out_of_stock boolean,"
-    " any_out_of_stock boolean, snapshot_date date, crawled_at timestamp_ntz, listing_ids array<string>"
-)
+@pytest.fixture(scope="module")
+def layers(spark, tmp_path_factory, data_root):
+    folder = make_data_dir(spark, tmp_path_factory.mktemp("quality"), data_root, [listing(i) for i in range(1, 7)])
+    c = CatalogBuild(spark, folder)
+    return {"products": c.products.cache(), "listings": c.listings.cache(), "attributes": c.attributes.cache()}, c
 
 
-def L(n: int) -> str:
-    return f"00000000-0000-4000-8000-{n:012d}"
+def gate(tables: dict, schema) -> dict[str, tuple[str, int]]:
+    return {r["check_id"]: (r["status"], r["metric"]) for r in q.quality_gate(tables["products"], tables["listings"], tables["attributes"], schema).collect()}
 
 
 @pytest.fixture(scope="module")
-def tables(spark):
-    d, t = dt.date(2024, 6, 3), dt.datetime(2024, 6, 3)
-    rows = []
-    for i, (pid, title, brand, canon, cat, sub, mrp, sp, disc, rating, band, bucket, img, nl, pack, has, susp, ids) in enumerate([
-        ("p1", "Canvas tote", "Nordvik", "nordvik", "Bags", "Totes", 480.0, 360.0, 25, 4.6, "budget", "high", 4, 1, 5, True, False, [L(1)]),
-        ("p2", "Wool scarf", None, None, "Winter", "Scarves", 300.0, 240.0, 20, None, "budget", None, 2, 2, 1, False, False, [L(2), L(3)]),
-        ("p3", "Canvas duffel", "Velvet", "velvet", "Bags", "Totes", None, None, None, 3.2, None, "mid", 6, 1, 2, True, True, [L(4)]),
-    ]):
-        rows.append((pid, title, f"u{i+1}", f"s{i+1}", brand, canon, cat, cat, sub, "site", "pattern", None, None, mrp, sp, sp, sp,
-                     disc, disc, rating, band, bucket, img, 1, nl, pack, has, susp, False, False, False, False, False, d, t, ids))
-    p = spark.createDataFrame(rows, PRODUCT_SCHEMA)
-    listings = spark.createDataFrame([(L(i), pid) for i, pid in [(1, "p1"), (2, "p2"), (3, "p2"), (4, "p3"), (5, "p3")]],
-                                     "listing_id string, product_id string")
-    attrs = spark.createDataFrame([("p1", "strap", "leather"), ("p1", "strap", "leather"), ("p2", "length", "180 cm")],
-                                  "product_id string, attr_key string, attr_value string")
-    return p, listings, attrs
-
-
-def statuses(df):
-    return {r["check_id"]: (r["status"], r["metric"]) for r in df.collect()}
-
-
-def test_clean_fixture_has_no_fail(tables):
-    p, l, a = tables
-    gate = statuses(q.quality_gate(p, l, a))
-    assert not [k for k, (s, _) in gate.items() if s == "FAIL"]
-    for k in ["D3", "P3", "B3", "R1", "R2", "R3"]:
-        assert gate[k][0] == "PASS"
-    assert gate["D1"] == ("WARN", 2) and gate["D2"] == ("WARN", 1) and gate["D4"] == ("WARN", 1)
-    assert gate["T1"] == ("PASS", 0) and gate["T2"] == ("PASS", 0)
-
-
-def test_broken_rows_fail(tables):
-    p, l, a = tables
-    broken = p.withColumn("selling_price", F.when(F.col("product_id") == "p1", F.lit(700.0)).otherwise(F.col("selling_price"))) \
-              .withColumn("rating_bucket", F.when(F.col("product_id") == "p3", F.lit("high")).otherwise(F.col("rating_bucket")))
-    got = statuses(q.check_prices(broken))
-    assert got["P3"] == ("FAIL", 1) and got["P4"][0] == "FAIL"
-    assert statuses(q.check_ratings(broken))["R3"] == ("FAIL", 1)
-    dup = p.unionByName(p.filter("product_id = 'p1'"))
-    assert statuses(q.check_duplicates(dup, l, a))["D3"] == ("FAIL", 1)
-    bad_ids = l.unionByName(l.sparkSession.createDataFrame([("not-a-uuid", "p9")], l.schema))
-    assert statuses(q.check_ids(p, bad_ids))["I2"] == ("FAIL", 1)
-    assert statuses(q.check_types(p.drop("title").withColumn("mrp", F.col("mrp").cast("string"))))["T1"] == ("FAIL", 2)
-
-
-def test_summary_and_score(tables):
-    p, l, a = tables
-    gate = q.quality_gate(p, l, a)
-    rows = gate.collect()
-    n = len(rows)
-    passed = sum(r["status"] == "PASS" for r in rows)
-    info = sum(r["status"] == "INFO" for r in rows)
-    warn = sum(r["status"] == "WARN" for r in rows)
-    score = q.health_score(gate).first()
-    assert score["score"] == round(100 * (passed + info + 0.75 * warn) / n + 1e-9, 1)
-    summary = q.quality_summary(gate).collect()
-    assert {r["verdict"] for r in summary} == {"PASS"}
-    assert sum(r["n"] for r in summary if r["category"] == "all") == n
+def clean(layers):
+    return gate(layers[0], layers[1].product_schema)
+
+
+def test_a_clean_catalog_fails_no_check(clean):
+    assert {c for _, _, _, c, _, _ in BROKEN} | {"D1", "D3", "D4", "T1"} == set(clean) - {"N3-primary_image"}
+    assert not [c for c, (status, _) in clean.items() if status == "FAIL"]
+    assert clean["D1"] == ("WARN", 0) and clean["D4"] == ("WARN", 0)
+
+
+CHECKS = {"N": lambda t, s: q.check_nulls(*t), "D": lambda t, s: q.check_duplicates(*t), "P": lambda t, s: q.check_prices(t[0]), "R": lambda t, s: q.check_ratings(t[0]), "C": lambda t, s: q.check_categories(t[0]),
+          "B": lambda t, s: q.check_brands(t[0]), "I": lambda t, s: q.check_ids(*t[:2]), "T": lambda t, s: q.check_types(t[0], s)}
+
+
+@pytest.mark.parametrize("table,column,value,check,status,more", BROKEN, ids=[f"{b[3]}-{b[1]}" for b in BROKEN])
+def test_one_wrong_value_is_counted(layers, clean, table, column, value, check, status, more):
+    tables, c = layers
+    kind = tables[table].schema[column].dataType
+    wrong = tables[table].withColumn(column, F.when(F.col("product_id") == FIRST, F.expr(value).cast(kind)).otherwise(F.col(column)))
+    three = [wrong if name == table else tables[name] for name in ("products", "listings", "attributes")]
+    found = {r["check_id"]: (r["status"], r["metric"]) for r in CHECKS[check[0]](three, c.product_schema).collect()}
+    assert found[check] == (status, clean[check][1] + more)
+
+
+def test_repeated_rows_and_changed_columns(layers):
+    tables, c = layers
+    p, l, a = (tables[n] for n in ("products", "listings", "attributes"))
+    twice = lambda df: df.union(df.filter(F.col("product_id") == FIRST))
+    found = {r["check_id"]: (r["status"], r["metric"]) for r in q.check_duplicates(twice(p), twice(l), twice(a)).collect()}
+    assert (found["D1"], found["D3"], found["D4"]) == (("WARN", 1), ("FAIL", 1), ("WARN", 2))
+    changed = p.drop("url").withColumn("mrp", F.col("mrp").cast("string")).withColumn("listing_ids", F.lit("none"))
+    assert {tuple(r) for r in q.check_types(changed, c.product_schema).collect()} == {("T1", "FAIL", 3), ("T2", "FAIL", 6)}
+
+
+def test_reports_and_verdict(spark, layers, tmp_path):
+    _, c = layers
+    ok = quality.run_quality_gate(spark, c.data_dir, str(tmp_path))
+    report = spark.read.json(f"{tmp_path}/quality_report").collect()
+    assert ok and len(report) == 39 and not any(r["run_failed"] for r in report)
+    summary = spark.read.option("header", True).csv(f"{tmp_path}/quality_summary").collect()
+    assert {r["verdict"] for r in summary} == {"PASS"} and sum(int(r["n"]) for r in summary if r["category"] == "all") == 39
+    marks = [r["status"] for r in report]
+    score = 100 * (marks.count("PASS") + marks.count("INFO") + 0.75 * marks.count("WARN")) / 39
+    assert quality.health_score(spark, c.data_dir).first()["score"] == pytest.approx(score, abs=0.05)
+
+
+def test_a_failed_check_fails_the_run(spark, tmp_path, data_root):
+    folder = make_data_dir(spark, tmp_path, data_root, [listing(1), listing(2, actual_price="10")])  # sold above its list price
+    assert not quality.run_quality_gate(spark, folder, str(tmp_path / "out"))
+    assert {r["run_failed"] for r in quality.quality_gate_run(spark, folder).collect()} == {True}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,20 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def rank_all(df: DataFrame, order: list[Column], values: list[str], rank_col: str = "rank") -> DataFrame:
+    """Every row with its 1-based rank under `order`, without one task that sorts them all.
+
+    `values` names the columns of all but the last item of `order`, which breaks their ties. Only their
+    distinct combinations are counted through in one task; rows of one combination are ranked together.
+    """
+    counts = df.groupBy(*values).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(*order[:-1]).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(*(F.col(c).alias(f"_{c}") for c in values), F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in values])
+    within = F.row_number().over(Window.partitionBy(*values).orderBy(order[-1]))
+    return df.join(starts, same).withColumn(rank_col, (F.col("_start") + within).cast("int")).drop("_start", *(f"_{c}" for c in values))
+
+
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first k rows per group with a 1-based rank; row_number <= k plans as WindowGroupLimit."""
     w = Window.partitionBy(*group).orderBy(*order)

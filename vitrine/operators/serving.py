@@ -175,40 +175,33 @@ def dense_brand_matrix(products: DataFrame, n_brands: int = 20, n_segments: int
         "brand_rank", "brand", "segment_rank", "segment", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
 
 
-def catalog_insights(products: DataFrame, max_insights: int = 6) -> DataFrame:
-    """Ordered insight rows (ordinal, insight_id, subject, n, value, tone); the first six that apply."""
+def catalog_insights(products: DataFrame, most: int = 6) -> DataFrame:
+    """What stands out in the catalog: ordinal, measure, subject, value and the limit that the value exceeds.
+
+    Values are percentages. The measures that exceed their limits come in a set order, `most` of them at most.
+    """
+    largest = lambda c: top_k(products.filter(F.col(c).isNotNull()).groupBy(F.col(c).alias("subject")).agg(F.count(F.lit(1)).alias("n")),
+                              [F.col("n").desc(), F.col("subject").asc()], 1).select(F.struct("subject", "n").alias(f"largest_{c}"))
+    rows, rated = F.count(F.lit(1)), F.count_if("has_rating")
+    share = lambda part, whole: round_half_up(pct(part, whole), 1)
     stats = products.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("price_band").isin("premium", "luxury")).alias("premium"),
-        F.count_if("has_rating").alias("rated"),
-        F.count_if(F.col("has_rating") & (F.col("avg_rating") > 4.5)).alias("high"),
-        F.count_if("any_out_of_stock").alias("oos"),
-        r2(F.avg(F.col("effective_discount_pct").cast("double"))).alias("disc"),
-    )
-    gender = top_k(products.groupBy("gender").agg(F.count(F.lit(1)).alias("gn")),
-                   [F.col("gn").desc(), F.col("gender").asc()], 1, "_r").select("gender", "gn")
-    brand = top_k(products.filter(F.col("brand_canonical").isNotNull()).groupBy("brand_canonical").agg(F.count(F.lit(1)).alias("bn")),
-                  [F.col("bn").desc(), F.col("brand_canonical").asc()], 1, "_r").select("brand_canonical", "bn")
-    one = stats.join(gender, how="left").join(brand, how="left")  # single-row frames
-
-    def item(cond: Column, iid: str, subject: Column, n: Column, value: Column, tone: str) -> Column:
-        return F.when(cond, F.struct(F.lit(iid).alias("insight_id"), subject.cast("string").alias("subject"),
-                                     n.cast("long").alias("n"), value.cast("double").alias("value"), F.lit(tone).alias("tone")))
-
-    share = lambda a, b: round_half_up(pct(a, b), 1)
-    t = F.col("total")
-    items = F.array(
-        item(F.col("gn") / t > 0.5, "main_gender", F.col("gender"), F.col("gn"), share(F.col("gn"), t), "highlight"),
-        item(F.col("bn").isNotNull(), "biggest_brand", F.col("brand_canonical"), F.col("bn"), share(F.col("bn"), t), "highlight"),
-        item(F.lit(True), "upper_price_share", F.lit("premium+luxury"), F.col("premium"), share(F.col("premium"), t), "good"),
-        item(F.col("rated") > 0, "excellent_ratings", F.lit("rating>4.5"), F.col("high"), share(F.col("high"), F.col("rated")), "good"),
-        item(t - F.col("rated") > 0, "products_without_rating", F.lit("unrated"), t - F.col("rated"), share(t - F.col("rated"), t), "watch"),
-        item(F.col("oos") > 0, "missing_stock", F.lit("out_of_stock"), F.col("oos"), share(F.col("oos"), t), "watch"),
-        item(F.col("disc").isNotNull(), "typical_discount", F.lit("avg_effective_discount"), F.lit(None), F.col("disc"), "note"),
-    )
-    kept = F.slice(F.filter(items, lambda x: x.isNotNull()), 1, max_insights)
-    return one.select(F.posexplode(kept).alias("_i", "ins")).select(
-        (F.col("_i") + 1).cast("int").alias("ordinal"), "ins.*")
+        rows.alias("rows"),
+        share(F.count_if(F.col("price_band").isin("premium", "luxury")), rows).alias("upper_price_bands"),
+        share(F.count_if(F.col("has_rating") & (F.col("avg_rating") > 4.5)), rated).alias("rated_above_4_5"),
+        share(rows - rated, rows).alias("unrated"),
+        share(F.count_if("any_out_of_stock"), rows).alias("sold_out_at_times"),
+        r2(F.avg(F.col("effective_discount_pct").cast("double"))).alias("mean_discount"),
+    ).join(largest("gender"), how="left").join(largest("brand_canonical"), how="left")  # one row each
+    of_largest = lambda c: (F.col(f"largest_{c}.subject"), share(F.col(f"largest_{c}.n"), F.col("rows")))
+    measures = [
+        ("gender_share", *of_largest("gender"), 50.0),
+        ("brand_share", *of_largest("brand_canonical"), 0.0),
+        *((name, F.lit(None), F.col(name), 0.0) for name in ("upper_price_bands", "rated_above_4_5", "unrated", "sold_out_at_times", "mean_discount")),
+    ]
+    found = F.array(*(F.struct(F.lit(name).alias("measure"), subject.cast("string").alias("subject"), value.cast("double").alias("value"), F.lit(limit).alias("limit"))
+                      for name, subject, value, limit in measures))
+    kept = F.slice(F.filter(found, lambda m: m["value"] > m["limit"]), 1, most)
+    return stats.select(F.posexplode(kept).alias("i", "m")).select((F.col("i") + 1).alias("ordinal"), "m.*")
 
 
 def brand_kpis(profiles: DataFrame) -> DataFrame:

@@ -10,51 +10,42 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.labels import PRICE_BAND_ORDER, RATING_BUCKET_ORDER
+from vitrine.session import Stash
+from vitrine.sources.landing import attach_dense_index, partition_offsets, range_sorted
 
 UNKNOWN = "Unknown"
 
 
-def _numbered(members: DataFrame, order: list[str], id_col: str) -> DataFrame:
-    # one row per distinct member: a vocabulary, not a fact-sized table
-    w = Window.orderBy(*[F.col(c).asc() for c in order])
-    return members.withColumn(id_col, F.row_number().over(w).cast("int"))
-
-
-def build_dimensions(products: DataFrame, raw_brand: DataFrame) -> dict[str, DataFrame]:
-    p = products
-    brands = _numbered(
-        p.select(F.col("brand_canonical").alias("brand_name"))
-        .where(F.col("brand_name").isNotNull() & (F.col("brand_name") != UNKNOWN)).distinct(),
-        ["brand_name"], "brand_id",
-    ).join(raw_brand.withColumnRenamed("brand_canonical", "brand_name"), "brand_name", "left")
-    dim_brand = brands.select(
-        "brand_id", "brand_name", "brand_raw", F.coalesce("is_canonicalized", F.lit(False)).alias("is_canonicalized")
-    ).unionByName(
-        p.sparkSession.createDataFrame([(0, UNKNOWN, None, False)], "brand_id int, brand_name string, brand_raw string, is_canonicalized boolean")
-    )
-    dim_category = _numbered(
-        p.select("category", "sub_category").where(F.col("category").isNotNull() & F.col("sub_category").isNotNull()).distinct(),
-        ["category", "sub_category"], "category_id",
-    ).select("category_id", "category", "sub_category").unionByName(
-        p.sparkSession.createDataFrame([(0, UNKNOWN, UNKNOWN)], "category_id int, category string, sub_category string")
-    )
-    dim_gender = _numbered(
-        p.select("gender").where(F.col("gender").isNotNull() & (F.col("gender") != UNKNOWN)).distinct(),
-        ["gender"], "gender_id",
-    ).select("gender_id", "gender").unionByName(
-        p.sparkSession.createDataFrame([(0, UNKNOWN)], "gender_id int, gender string")
-    )
-    dim_seller = _numbered(
-        p.select(F.col("seller").alias("seller_name")).where(F.col("seller_name").isNotNull()).distinct(),
-        ["seller_name"], "seller_id",
-    ).select("seller_id", "seller_name").unionByName(
-        p.sparkSession.createDataFrame([(0, UNKNOWN)], "seller_id int, seller_name string")
-    )
-    return {"dim_brand": dim_brand, "dim_category": dim_category, "dim_gender": dim_gender, "dim_seller": dim_seller}
+def _numbered(members: DataFrame, order: list[str], id_col: str, stash: Stash) -> DataFrame:
+    """Distinct members with ids 1..n in code-point order. Every task numbers its own range of members."""
+    n_parts = max(1, int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tagged = stash.put(f"{id_col}_order", range_sorted(members.distinct(), order, n_parts))
+    return attach_dense_index(tagged, id_col, partition_offsets(tagged)).withColumn(id_col, (F.col(id_col) + 1).cast("int"))
+
+
+def build_dimensions(products: DataFrame, raw_brand: DataFrame, stash: Stash) -> dict[str, DataFrame]:
+    """The four lookups, each with an Unknown member of id 0."""
+    spark = products.sparkSession
+    unknown = lambda values, schema: spark.createDataFrame([values], schema)
+    brands = products.select(F.col("brand_canonical").alias("brand_name")).where(F.col("brand_name") != UNKNOWN)
+    categories = products.select("category", "sub_category").dropna()
+    genders = products.select("gender").where(F.col("gender") != UNKNOWN)
+    sellers = products.select(F.col("seller").alias("seller_name")).dropna()
+    dim_brand = _numbered(brands, ["brand_name"], "brand_id", stash).join(
+        raw_brand.withColumnRenamed("brand_canonical", "brand_name"), "brand_name", "left").select(
+        "brand_id", "brand_name", "brand_raw", F.coalesce("is_canonicalized", F.lit(False)).alias("is_canonicalized"))
+    return {
+        "dim_brand": dim_brand.unionByName(unknown((0, UNKNOWN, None, False), "brand_id int, brand_name string, brand_raw string, is_canonicalized boolean")),
+        "dim_category": _numbered(categories, ["category", "sub_category"], "category_id", stash).select("category_id", "category", "sub_category").unionByName(
+            unknown((0, UNKNOWN, UNKNOWN), "category_id int, category string, sub_category string")),
+        "dim_gender": _numbered(genders, ["gender"], "gender_id", stash).select("gender_id", "gender").unionByName(unknown((0, UNKNOWN), "gender_id int, gender string")),
+        "dim_seller": _numbered(sellers, ["seller_name"], "seller_id", stash).select("seller_id", "seller_name").unionByName(
+            unknown((0, UNKNOWN), "seller_id int, seller_name string")),
+    }
 
 
 def dimensions_long(dims: dict[str, DataFrame]) -> DataFrame:
@@ -70,17 +61,6 @@ def dimensions_long(dims: dict[str, DataFrame]) -> DataFrame:
     return b.unionByName(c).unionByName(g).unionByName(s)
 
 
-def split_dimensions(long: DataFrame) -> dict[str, DataFrame]:
-    """Inverse of `dimensions_long`: the four lookup tables with their own column names."""
-    d = lambda name: long.filter(F.col("dimension") == name)
-    return {
-        "dim_brand": d("brand").select(F.col("id").alias("brand_id"), F.col("name").alias("brand_name"), "brand_raw", "is_canonicalized"),
-        "dim_category": d("category").select(F.col("id").alias("category_id"), F.col("name").alias("category"), "sub_category"),
-        "dim_gender": d("gender").select(F.col("id").alias("gender_id"), F.col("name").alias("gender")),
-        "dim_seller": d("seller").select(F.col("id").alias("seller_id"), F.col("name").alias("seller_name")),
-    }
-
-
 def resolve_keys(products: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Products with brand_id, category_id, gender_id, seller_id (NULL, unmatched or Unknown -> 0)."""
     b = dims["dim_brand"].where(F.col("brand_id") > 0).select(F.col("brand_name").alias("brand_canonical"), "brand_id")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.labels import pct, round_half_up
-from vitrine.functions.ranking import top_k
+from vitrine.functions.ranking import rank_all, top_k
 
 CATEGORY_KEY = ["category_id", "category", "sub_category"]
 BRAND_KEY = ["brand_id", "brand_name"]
@@ -140,26 +140,31 @@ def department_share(v: DataFrame) -> DataFrame:
     return _share(v, ["category"])
 
 
-def top_rated_products(v: DataFrame, k: int = 10) -> DataFrame:
+def _listed(v: DataFrame, order: list[Column], values: list[str], k: int | None) -> DataFrame:
+    """The first k rows, or all of them if k is None, with their rank."""
+    return rank_all(v, order, values) if k is None else top_k(v, order, k)
+
+
+def top_rated_products(v: DataFrame, k: int | None = 10) -> DataFrame:
     order = [F.col("avg_rating").desc(), F.col("selling_price").desc_nulls_first(), F.col("product_id").asc()]
-    t = top_k(v.filter(F.col("has_rating")), order, k)
+    t = _listed(v.filter(F.col("has_rating")), order, ["avg_rating", "selling_price"], k)
     return t.select(
         "rank", "product_id", "title", "brand_name", "category", "sub_category", "gender",
         as_double("avg_rating").alias("avg_rating"), as_double("selling_price").alias("selling_price"), "rating_bucket",
     )
 
 
-def most_expensive_products(v: DataFrame, k: int = 10) -> DataFrame:
+def most_expensive_products(v: DataFrame, k: int | None = 10) -> DataFrame:
     order = [F.col("selling_price").desc_nulls_last(), F.col("product_id").asc()]
-    return top_k(v, order, k).select(
+    return _listed(v, order, ["selling_price"], k).select(
         "rank", "product_id", "title", "brand_name", "category", "sub_category", "gender",
         as_double("selling_price").alias("selling_price"), as_double("mrp").alias("mrp"), "effective_discount_pct",
     )
 
 
-def most_discounted_products(v: DataFrame, k: int = 10) -> DataFrame:
+def most_discounted_products(v: DataFrame, k: int | None = 10) -> DataFrame:
     order = [F.col("effective_discount_pct").desc(), F.col("product_id").asc()]
-    return top_k(v.filter(F.col("effective_discount_pct").isNotNull()), order, k).select(
+    return _listed(v.filter(F.col("effective_discount_pct").isNotNull()), order, ["effective_discount_pct"], k).select(
         "rank", "product_id", "title", "brand_name", "category", "sub_category", "effective_discount_pct",
         "discount_pct", as_double("selling_price").alias("selling_price"), as_double("mrp").alias("mrp"),
     )

@@ -15,12 +15,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vitrine.operators import brands as brand_ops
 from vitrine.operators import clean as clean_ops
 from vitrine.operators import products as product_ops
 from vitrine.operators import star as star_ops
 from vitrine.operators import validate as validate_ops
+from vitrine.operators.views import register_views
 from vitrine.rules import Rules, load_rules
 from vitrine.session import Stash, configure
 from vitrine.sources import landing
@@ -38,6 +40,8 @@ LISTING_COLUMNS = [
 
 
 class CatalogBuild:
+    _in_views: CatalogBuild | None = None  # the build that the SQL views show
+
     def __init__(self, spark: SparkSession, data_dir: str, stash: Stash | None = None):
         self.spark = configure(spark)
         self.data_dir = data_dir.rstrip("/")
@@ -57,9 +61,8 @@ class CatalogBuild:
     @cached_property
     def records(self) -> DataFrame:
         """Distinct records in file order with src_index, the parsed body and its JSON type."""
-        parsed = landing.parse_bodies(landing.distinct_records(self.landing_lines()))
         n = max(1, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-        tagged = self.stash.put("records", landing.range_sorted(parsed, landing.FILE_ORDER, n))
+        tagged = self.stash.put("records", landing.parse_bodies(landing.range_sorted(self.landing_lines(), landing.FILE_ORDER, n, distinct=True)))
         return landing.attach_dense_index(tagged, offsets=landing.partition_offsets(tagged))
 
     @cached_property
@@ -116,9 +119,18 @@ class CatalogBuild:
     def attributes(self) -> DataFrame:
         return self.stash.put("listing_attributes", clean_ops.attribute_rows(self.listings_wide))
 
+    @cached_property
+    def _products(self) -> DataFrame:
+        return product_ops.build_products(self.product_agg, self.rules)
+
+    @property
+    def product_schema(self) -> StructType:
+        """The schema that the products table is written with."""
+        return self._products.schema
+
     @cached_property
     def products(self) -> DataFrame:
-        return self.stash.put("products", product_ops.build_products(self.product_agg, self.rules))
+        return self.stash.put("products", self._products)
 
     @property
     def attribute_column_names(self) -> list[str]:
@@ -133,15 +145,11 @@ class CatalogBuild:
     def raw_brand(self) -> DataFrame:
         return product_ops.representative_raw_brand(self.products)
 
-    @cached_property
-    def dimensions(self) -> DataFrame:
-        """The four lookups written together as one long (dimension, id, name, ...) table."""
-        built = star_ops.build_dimensions(self.products, self.raw_brand)
-        return self.stash.put("dimensions", star_ops.dimensions_long(built))
-
     @cached_property
     def dims(self) -> dict[str, DataFrame]:
-        return star_ops.split_dimensions(self.dimensions)
+        """The four lookups, each written as a table of its own name."""
+        built = star_ops.build_dimensions(self.products, self.raw_brand, self.stash)
+        return {name: self.stash.put(name, df) for name, df in built.items()}
 
     @cached_property
     def keyed_products(self) -> DataFrame:
@@ -163,8 +171,10 @@ class CatalogBuild:
 
     @property
     def view(self) -> DataFrame:
-        """The base view; SQL on `vw_product` answers from the build that was asked last."""
-        self._view.createOrReplaceTempView("vw_product")
+        """The base view; SQL on the views answers from the build that was asked last."""
+        if CatalogBuild._in_views is not self:
+            register_views(self._view)
+            CatalogBuild._in_views = self
         return self._view
 
     @cached_property

@@ -11,7 +11,7 @@ from vitrine.operators import brands as brand_ops
 from vitrine.operators import products as product_ops
 from vitrine.operators import validate as validate_ops
 from vitrine.plans.catalog import LISTING_COLUMNS, catalog
-from vitrine.sources import sinks
+from vitrine.sources import releases, sinks
 from vitrine.sources.manifest import source_manifest as manifest_job
 
 KEY = ["src_file", "line_no"]
@@ -207,3 +207,28 @@ def run_etl(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
 def catalog_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     c = catalog(spark, data_dir)
     return run_etl(spark, data_dir, c.stash.path("out/etl"))
+
+
+def export_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write listings, products and listing attributes as Parquet and as CSV, and check that both read back the same.
+
+    One row per table: table_name, path, n_rows, n_columns. In CSV, NULL and empty text look alike, so
+    they count as equal; any other difference is an error.
+    """
+    c = catalog(spark, data_dir)
+    tables = {"listings": c.listings, "products": c.products, "listing_attributes": listing_attributes(spark, data_dir)}
+    rows = []
+    for name, df in tables.items():
+        path = f"{out_dir}/{name}"
+        written = sinks.write_parquet(df, f"{path}/parquet")
+        sinks.write_csv(df, f"{path}/csv")
+        plain = lambda t: t.select(*(F.nullif(F.col(f.name), F.lit("")).alias(f.name) if f.dataType.simpleString() == "string" else F.col(f.name) for f in df.schema.fields))
+        found = releases.measure({kind: plain(t) for kind, t in (("parquet", spark.read.parquet(f"{path}/parquet")), ("csv", sinks.read_csv(spark, f"{path}/csv", df.schema)))})
+        if found["parquet"] != found["csv"]:
+            raise RuntimeError(f"the CSV copy of {name} differs from the Parquet table: {found}")
+        rows.append((name, path, written.rows, written.columns))
+    return spark.createDataFrame(rows, "table_name string, path string, n_rows long, n_columns int")
+
+
+def export_processed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_tables(spark, data_dir, catalog(spark, data_dir).stash.path("out/export"))

@@ -23,7 +23,11 @@ def check_prices(spark, data_dir): return q.check_prices(catalog(spark, data_dir
 def check_ratings(spark, data_dir): return q.check_ratings(catalog(spark, data_dir).products)
 def check_categories(spark, data_dir): return q.check_categories(catalog(spark, data_dir).products)
 def check_brands(spark, data_dir): return q.check_brands(catalog(spark, data_dir).products)
-def check_types(spark, data_dir): return q.check_types(catalog(spark, data_dir).products)
+
+
+def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = catalog(spark, data_dir)
+    return q.check_types(c.products, c.product_schema)
 
 
 def check_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,16 +35,25 @@ def check_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.check_ids(c.products, c.listings)
 
 
-def quality_gate_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     c = catalog(spark, data_dir)
     if "quality_gate" not in c.__dict__:
-        gate = q.quality_gate(c.products, c.listings, c.attributes)
+        gate = q.quality_gate(c.products, c.listings, c.attributes, c.product_schema)
         c.__dict__["quality_gate"] = c.stash.put("quality_gate", gate)
     return c.__dict__["quality_gate"]
 
 
-def quality_summary(spark, data_dir): return q.quality_summary(quality_gate_run(spark, data_dir))
-def health_score(spark, data_dir): return q.health_score(quality_gate_run(spark, data_dir))
+def quality_gate_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every check's row; the JSON report and the readable summary are written too.
+
+    Column run_failed tells a scheduler to stop the run; the command line exits with status 1.
+    """
+    run_quality_gate(spark, data_dir, catalog(spark, data_dir).stash.path("out/quality"))
+    return gate_rows(spark, data_dir)
+
+
+def quality_summary(spark, data_dir): return q.quality_summary(gate_rows(spark, data_dir))
+def health_score(spark, data_dir): return q.health_score(gate_rows(spark, data_dir))
 
 
 def quality_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +69,7 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_quality_gate(spark: SparkSession, data_dir: str, out_dir: str) -> bool:
     """Writes the JSON report and a readable summary; returns False when any check FAILs."""
-    gate = quality_gate_run(spark, data_dir)
+    gate = gate_rows(spark, data_dir)
     sinks.write_json_lines(gate.coalesce(1), f"{out_dir}/quality_report")
     summary = q.quality_summary(gate)
     summary.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir}/quality_summary")

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.text import is_blank, strip_ws
 from vitrine.operators import explorer as ex
 from vitrine.operators import selection as sel_ops
 from vitrine.operators import serving as sv
 from vitrine.plans.catalog import catalog
-from vitrine.sources import landing, sinks
+from vitrine.sources import landing, lookup, sinks
 
 
 # -- saved catalog filters ------------------------------------------------------
@@ -93,7 +96,7 @@ def write_serving_marts(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
             sv.rating_histogram(p).agg(F.sort_array(F.collect_list(F.struct("bin_no", "bin", "n"))).alias("rating_histogram"))
         ).crossJoin(
             sv.product_distributions(p).agg(F.collect_list(F.struct("dimension", "value", "n")).alias("distributions"))
-        ).crossJoin(sv.catalog_insights(p).agg(F.sort_array(F.collect_list(F.struct("ordinal", "insight_id", "subject", "n", "value", "tone"))).alias("insights"))),
+        ).crossJoin(sv.catalog_insights(p).agg(F.sort_array(F.collect_list(F.struct("ordinal", "measure", "subject", "value", "limit"))).alias("insights"))),
         "products": c.cards,
         "brands": sv.brand_profiles(p),
         "categories": sv.segment_profiles(p).join(
@@ -109,7 +112,7 @@ def write_serving_marts(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
 def _quality_doc(spark: SparkSession, data_dir: str) -> DataFrame:
     from vitrine.plans import quality as q
 
-    gate = q.quality_gate_run(spark, data_dir)
+    gate = q.gate_rows(spark, data_dir)
     return q.health_score(spark, data_dir).crossJoin(  # one-row score with the check list
         gate.agg(F.collect_list(F.struct("check_id", "category", "status", "metric")).alias("checks")))
 
@@ -148,12 +151,41 @@ def export_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     path = c.stash.path("out/export_selection")
     ordered.write.mode("overwrite").partitionBy("query_id").option("header", True).option("nullValue", "").csv(path)
     # a request that selects nothing still gets its folder, with a header row only
-    empty = ordered.sparkSession.createDataFrame([], ordered.drop("query_id").schema).coalesce(1)
-    for r in _requests(spark, data_dir).select("query_id").distinct().join(ordered.select("query_id").distinct(), "query_id", "left_anti").collect():
-        empty.write.mode("overwrite").option("header", True).csv(f"{path}/query_id={r['query_id']}")
+    empty = _requests(spark, data_dir).select("query_id").distinct().join(ordered.select("query_id").distinct(), "query_id", "left_anti")
+    header = F.lit(",".join(c for c in ordered.columns if c != "query_id")).alias("header")
+    empty.select("query_id", header).coalesce(1).write.mode("append").partitionBy("query_id").text(path)
     return ordered
 
 
+def _lookup_tables(spark: SparkSession, data_dir: str) -> dict[str, tuple[str, str]]:
+    """Kind of entity -> (folder, key) of its lookup table, each written once per build."""
+    c = catalog(spark, data_dir)
+    if "lookup_tables" not in c.__dict__:
+        price, rating = F.col("selling_price").alias("avg_price"), "avg_rating"
+        tables = {
+            "product": (c.products.select("product_id", F.lit(1).cast("long").alias("products"), price, rating), "product_id"),
+            "brand": (sv.brand_profiles(c.products).select("brand", "products", "avg_price", rating), "brand"),
+            "segment": (sv.segment_profiles(c.products).select("segment", "products", "avg_price", rating), "segment"),
+        }
+        for kind, (df, key) in tables.items():
+            lookup.write_lookup(df, key, c.stash.path(f"lookup/{kind}"))
+        c.__dict__["lookup_tables"] = {kind: (c.stash.path(f"lookup/{kind}"), key) for kind, (_, key) in tables.items()}
+    return c.__dict__["lookup_tables"]
+
+
+def lookup_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product, brand and segment that each saved request names: query_id, kind, name, found, products, avg_price, avg_rating."""
+    requests = _requests(spark, data_dir)
+    named = {"product": strip_ws(F.col("search_text")), "brand": F.col("brand"), "segment": F.col("sub_category")}
+    answers = []
+    for kind, (path, key) in _lookup_tables(spark, data_dir).items():
+        asked = requests.select("query_id", F.lit(kind).alias("kind"), named[kind].alias("name")).filter(~is_blank(F.col("name")))
+        rows = lookup.find(spark, path, key, asked.select("name")).withColumnRenamed(key, "name").withColumn("found", F.lit(True))
+        answers.append(asked.join(rows, "name", "left").select(
+            "query_id", "kind", "name", F.coalesce("found", F.lit(False)).alias("found"), F.col("products").cast("long").alias("products"), "avg_price", "avg_rating"))
+    return reduce(DataFrame.unionByName, answers)
+
+
 def explorer_rating_histogram(spark, data_dir):
     return ex.explorer_rating_histogram(_explorer(spark, data_dir), _requests(spark, data_dir))
 

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import hashlib
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitrine.operators import star as star_ops
+from vitrine.operators import views
 from vitrine.operators import warehouse as wh
 from vitrine.plans.catalog import catalog
-from vitrine.sources import sinks
+from vitrine.session import durable_path
+from vitrine.sources import releases, sinks
 
 STAR_TABLES = ["dim_brand", "dim_category", "dim_gender", "dim_seller", "dim_product", "fact_products", "product_attributes"]
 
 
 def build_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog(spark, data_dir).dimensions
+    """The members of the four lookup tables together."""
+    return star_ops.dimensions_long(catalog(spark, data_dir).dims)
 
 
 def build_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,36 +35,71 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_ops.check_constraints(c.dims, c.dim_product, c.fact, c.product_attributes)
 
 
-def publish_star(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    """Full refresh of the seven star tables under `target`, only when no warehouse rule is violated.
+def warehouse_folder(spark: SparkSession, data_dir: str) -> str:
+    """Where the warehouse of an input is published; the same in every session."""
+    return durable_path(spark, "warehouse/" + hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12])
 
-    Tables are written to a fresh version folder (lookups first, then product,
-    fact and attributes) and a CURRENT pointer is replaced last, so readers see
-    either the previous or the new set, never a mix.
-    """
-    import uuid
 
+def star_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The seven star tables in the order in which they are written: lookups first."""
     c = catalog(spark, data_dir)
-    tables = {**c.dims, "dim_product": c.dim_product, "fact_products": c.fact, "product_attributes": c.product_attributes}
-    counted = [tables[n].select(F.lit(n).alias("t")).groupBy("t").count() for n in STAR_TABLES]
-    union = counted[0]
-    for part in counted[1:]:
-        union = union.unionByName(part)
-    rows = {n: 0 for n in STAR_TABLES}
-    rows.update({r["t"]: r["count"] for r in union.collect()})  # one row per table
-    violations = check_constraints(spark, data_dir).agg(F.coalesce(F.sum("violations"), F.lit(0))).first()[0]
-    ok = violations == 0
-    if ok:
-        version = f"{target}/v-{uuid.uuid4().hex[:12]}"
-        for name in STAR_TABLES:
-            sinks.write_parquet(tables[name], f"{version}/{name}", ["snapshot_date"] if name == "fact_products" else None)
-        spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").text(f"{target}/CURRENT")
-    return spark.createDataFrame([(n, rows[n], ok) for n in STAR_TABLES], "table_name string, rows long, published boolean")
+    return {**c.dims, "dim_product": c.dim_product, "fact_products": c.fact, "product_attributes": c.product_attributes}
+
+
+def publish_star(spark: SparkSession, data_dir: str, target: str, allowed: bool = True) -> DataFrame:
+    """Full refresh of the seven star tables under `target`, only when no warehouse rule is violated.
+
+    They are released together: readers see the previous set or the new one, never a mix. If
+    `allowed` is false, or a rule is broken, what was released last stays. Running again on the
+    same input releases nothing new.
+    """
+    tables = star_tables(spark, data_dir)
+    found = releases.measure(tables)
+    broken = check_constraints(spark, data_dir).filter("violations > 0").count()
+    if ok := allowed and not broken:
+        releases.release(spark, target, tables, found, {"fact_products": ["snapshot_date"]})
+    return spark.createDataFrame([(n, found[n][0], ok) for n in tables], "table_name string, rows long, published boolean")
 
 
 def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    c = catalog(spark, data_dir)
-    return publish_star(spark, data_dir, c.stash.path("out/warehouse"))
+    return publish_star(spark, data_dir, warehouse_folder(spark, data_dir))
+
+
+def published_view(spark: SparkSession, target: str) -> DataFrame | None:
+    """The base view over the newest released star tables; None before the first release."""
+    t = releases.read_release(spark, target, STAR_TABLES)
+    return star_ops.product_view(t["fact_products"], t["dim_product"], t) if t else None
+
+
+def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make all SQL views answer from this input's build, and count each one's rows through SQL."""
+    names = views.register_views(catalog(spark, data_dir).view)
+    return reduce(DataFrame.unionByName, [spark.sql(f"SELECT '{n}' AS view_name, count(*) AS n_rows FROM {n}") for n in names])
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled run: write the processed tables and the quality report, then promote the warehouse if all is well.
+
+    The star tables and the SQL views change over together, and only if no quality check fails and no
+    warehouse rule is broken. A blocked run leaves the warehouse promoted last, with its views. One row:
+    records, listings, products, failed_checks, broken_rules and promoted.
+    """
+    from vitrine.plans import etl, quality
+
+    c, target = catalog(spark, data_dir), warehouse_folder(spark, data_dir)
+    out = f"{target}/latest-run"
+    run = etl.run_etl(spark, data_dir, out).first()
+    products = sinks.write_parquet(c.products, f"{out}/products")
+    quality.run_quality_gate(spark, data_dir, out)
+    failed = quality.gate_rows(spark, data_dir).filter("status = 'FAIL'").count()
+    broken = check_constraints(spark, data_dir).filter("violations > 0").count()
+    if promoted := not failed and not broken:
+        releases.release(spark, target, star_tables(spark, data_dir), partition_by={"fact_products": ["snapshot_date"]})
+    base = published_view(spark, target)
+    if base is not None:
+        views.register_views(base)
+    return spark.createDataFrame([(run["records_read"], run["listings"], products.rows, failed, broken, promoted)],
+                                 "records long, listings long, products long, failed_checks long, broken_rules long, promoted boolean")
 
 
 def product_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,11 @@ def scratch_root(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def durable_path(spark: SparkSession, name: str) -> str:
+    """A folder that later sessions find again: `name` below the configured spark.checkpoint.dir, if there is one."""
+    return f"{(spark.conf.get('spark.checkpoint.dir', None) or scratch_root(spark)).rstrip('/')}/vitrine-{name}"
+
+
 class Stash:
     """Writes intermediate layers as Parquet under one run folder and reads them back.
 
@@ -68,6 +73,8 @@ class Stash:
         return f"{self.root}/{name}"
 
     def put(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        if partition_by:  # few files for each partition, and more for a large one
+            df = df.hint("rebalance", *partition_by)
         w = df.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(*partition_by)

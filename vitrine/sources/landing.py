@@ -59,14 +59,18 @@ def parse_bodies(records: DataFrame) -> DataFrame:
         "json_type", json_type_of_text(body, F.col("v")))
 
 
-def range_sorted(records: DataFrame, order: list, n_parts: int) -> DataFrame:
+def range_sorted(records: DataFrame, order: list, n_parts: int, distinct: bool = False) -> DataFrame:
     """Range-partition and sort by `order`, tagging each row with its partition and position.
 
+    If `distinct`, one row stays for each value of `order` (column names): equal ones meet in
+    one partition, so this takes no further shuffle.
+
     Range partitioning splits even one huge file across many tasks, unlike a
     window partitioned by file.  `_part`/`_pos` must be materialised before
     `attach_dense_index` so both reads see the same assignment.
     """
-    ranged = records.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    ranged = records.repartitionByRange(n_parts, *order)
+    ranged = (ranged.dropDuplicates(order) if distinct else ranged).sortWithinPartitions(*order)
     part = F.spark_partition_id().cast("long")
     return ranged.withColumn("_part", part).withColumn(
         "_pos", F.monotonically_increasing_id() - F.shiftleft(part, 33)

@@ -20,16 +20,11 @@ from vitrine.operators import products as product_ops
 from vitrine.operators import validate as validate_ops
 from vitrine.rules import Rules
 from vitrine.sources import landing, sinks
+from vitrine.sources.sinks import path_exists
 
 KEY = landing.FILE_ORDER
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -39,7 +34,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 def _staged_keys_before(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
     path = f"{out_dir}/staged_raw"
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         return None
     return spark.read.parquet(path).filter(F.col("batch") < batch_id).select(*KEY)
 

@@ -35,7 +35,7 @@ from vitrine.operators import products as product_ops
 from vitrine.operators import validate as validate_ops
 from vitrine.rules import Rules
 from vitrine.sources import landing
-from vitrine.streaming.ingest import _path_exists
+from vitrine.sources.sinks import path_exists
 
 DAY = r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})"
 LOG_SCHEMA = "seq long, day string, state string, vocabulary string, n_lines long"
@@ -58,7 +58,7 @@ def stage_days(spark: SparkSession, lines: DataFrame, state: str, rules: Rules)
 
 
 def merge_log(spark: SparkSession, state: str) -> list:
-    if not _path_exists(spark, f"{state}/log"):
+    if not path_exists(spark, f"{state}/log"):
         return []
     return sorted(spark.read.schema(LOG_SCHEMA).json(f"{state}/log").collect(), key=lambda r: r["seq"])
 

@@ -2,8 +2,8 @@
 
 Sellers are often named after the full brand ("Black Beatle"), while scraped
 brand fields are cut short ("Black Beat").  Vocabulary counts are the evidence;
-the prefix match is an equi-join on the first three key characters plus a
-`startswith` residual, never an all-pairs comparison.
+sellers are listed under the beginnings of their names, so a brand finds those that
+go on from it by an equality join on its whole name.
 """
 
 from __future__ import annotations
@@ -66,23 +66,17 @@ def build_brand_map(vocabulary: DataFrame, overrides: DataFrame) -> DataFrame:
             (-F.col("best.neg_n")).alias("seller_n"),
             F.col("best.first").alias("seller_first"),
             F.length("skey").alias("skey_len"),
-            F.left(F.col("skey"), F.lit(MIN_KEY_LEN)).alias("k3"),
         )
         .filter(F.col("skey_len") > MIN_KEY_LEN)
     )
-    brands = (
-        vocabulary.filter(F.col("kind") == "brand")
-        .select(F.col("name").alias("brand"))
-        .withColumn("bkey", brand_key(F.col("brand")))
-        .withColumn("bkey_len", F.length("bkey"))
-        .withColumn("k3", F.when(F.col("bkey_len") >= MIN_KEY_LEN, F.left(F.col("bkey"), F.lit(MIN_KEY_LEN))))
-    )
-    cand = brands.join(sellers, "k3", "left").where(
-        F.col("skey").isNull() | (F.startswith(F.col("skey"), F.col("bkey")) & (F.col("skey_len") > F.col("bkey_len")))
-    )
+    brands = vocabulary.filter(F.col("kind") == "brand").select(F.col("name").alias("brand")).withColumn("bkey", brand_key(F.col("brand"))).withColumn(
+        "bkey_len", F.length("bkey"))
+    lengths = sorted(r[0] for r in brands.select("bkey_len").distinct().collect() if r[0] >= MIN_KEY_LEN)  # one number for each length
+    # Every seller stands under each beginning that is as long as some brand. What a brand needs to know is
+    # settled for each beginning before the join, so a beginning that many sellers share is one row.
+    beginnings = F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n < F.col("skey_len"))
     strong = F.col("seller_n") >= MIN_SELLER_COUNT
-    picked = cand.groupBy("brand", "bkey_len").agg(
-        F.max(F.col("skey").isNotNull()).alias("any_candidate"),
+    extended = sellers.withColumn("n_chars", F.explode(beginnings)).groupBy(F.left("skey", F.col("n_chars")).alias("bkey")).agg(
         F.min(
             F.when(
                 strong,
@@ -94,9 +88,9 @@ def build_brand_map(vocabulary: DataFrame, overrides: DataFrame) -> DataFrame:
                 ),
             )
         ).alias("pick"),
+        F.lit(True).alias("any_candidate"),
     )
-    # brands with keys shorter than three characters never reach the join above
-    picked = brands.select("brand", "bkey_len").join(picked.drop("bkey_len"), "brand", "left")
+    picked = brands.join(extended, "bkey", "left")
     repaired = F.when(
         (F.col("bkey_len") >= MIN_KEY_LEN)
         & F.col("pick").isNotNull()

@@ -1,8 +1,8 @@
 """The product explorer: saved explorer requests answered over the product cards.
 
 A request filters cards by text, brand, segment, gender, price, rating and
-stock, sorts by one key and returns a page.  Requests are broadcast in blocks of
-bounded size; each report is then grouped by query_id.
+stock, sorts by one key and returns a page.  Requests find their cards through
+the indexes of `search_index`; each report is then grouped by query_id.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from vitrine.functions.blocks import join_in_blocks
 from vitrine.functions.labels import pct
 from vitrine.functions.text import strip_ws
 from vitrine.functions.ranking import top_k_per_group
+from vitrine.operators.search_index import GRAM, join_by_condition, price_bin, price_bins
 
 PAGE_SIZE = 15
 PRESETS = {"0-500": (0.0, 500.0), "500-1500": (500.0, 1500.0), "1500-4000": (1500.0, 4000.0), "4000+": (4000.0, None)}
@@ -33,14 +34,17 @@ def _matches_text(q: Column) -> Column:
     return (q == "") | hit
 
 
-def explorer_selection(cards: DataFrame, requests: DataFrame) -> DataFrame:
-    """(query_id, sort_key, sort_desc, page, card columns...) for every card each request selects."""
+def explorer_selection(cards: DataFrame, requests: DataFrame, candidates: DataFrame) -> DataFrame:
+    """(query_id, sort_key, sort_desc, page, card columns...) for every card each request selects.
+
+    `candidates` (_term, product_id) lists the products that may hold a search term of three letters or more.
+    """
     r = requests.select(
         "query_id", F.col("search_text").alias("_text"), F.col("brand").alias("_brand"),
         F.col("sub_category").alias("_segment"), F.col("gender").alias("_gender"), F.col("min_rating").alias("_min_rating"),
         F.col("stock").alias("_stock"), F.col("price_preset").alias("_preset"), F.col("price_min").alias("_pmin"),
         F.col("price_max").alias("_pmax"), F.coalesce(F.col("sort_key"), F.lit("title")).alias("sort_key"),
-        "sort_desc", "page",
+        "sort_desc", "page", search_term(F.col("search_text")).alias("_term"),
     )
     explicit = F.col("_pmin").isNotNull() | F.col("_pmax").isNotNull()
     lo = F.when(explicit, F.coalesce(F.col("_pmin"), F.lit(0.0)))
@@ -51,7 +55,7 @@ def explorer_selection(cards: DataFrame, requests: DataFrame) -> DataFrame:
     price = F.col("selling_price")
     price_ok = lo.isNull() | (price.isNotNull() & (price >= lo) & (price <= hi))
     cond = (
-        _matches_text(search_term(F.col("_text")))
+        _matches_text(F.col("_term"))
         & (F.col("_brand").isNull() | (F.col("brand") == F.col("_brand")))
         & (F.col("_segment").isNull() | (F.col("segment") == F.col("_segment")))
         & (F.col("_gender").isNull() | (F.col("gender") == F.col("_gender")))
@@ -59,8 +63,13 @@ def explorer_selection(cards: DataFrame, requests: DataFrame) -> DataFrame:
         & (F.col("_stock").isNull() | ((F.col("_stock") == "in") & F.col("available")) | ((F.col("_stock") == "out") & ~F.col("available")))
         & price_ok
     )
-    sel = join_in_blocks(cards, r, "query_id", cond)
-    return sel.drop("_text", "_brand", "_segment", "_gender", "_min_rating", "_stock", "_preset", "_pmin", "_pmax")
+    # A term of three letters or more goes through the text index, all else through the other conditions.
+    indexed = F.length("_term") >= GRAM
+    by_text = cards.join(candidates, "product_id").join(r.filter(indexed), "_term").filter(cond)
+    one = lambda c: F.when(F.col(c).isNotNull(), F.array(c))
+    ways = [(one("_brand"), F.col("brand")), (one("_segment"), F.col("segment")), (F.when(lo.isNotNull(), price_bins(lo, hi)), price_bin(price)), (one("_gender"), F.col("gender"))]
+    sel = join_by_condition(cards, r.filter(~indexed), "query_id", ways, cond).unionByName(by_text)
+    return sel.drop("_term", "_text", "_brand", "_segment", "_gender", "_min_rating", "_stock", "_preset", "_pmin", "_pmax")
 
 
 def sort_order() -> list[Column]:
@@ -133,11 +142,18 @@ def facet_counts(cards: DataFrame) -> DataFrame:
     return long.groupBy("facet", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def catalog_search(cards: DataFrame, brand_names: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per request: the first 12 matching products by id and the first 60 matching brands by name."""
+def catalog_search(cards: DataFrame, brand_names: DataFrame, requests: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Per request: the first 12 matching products by id and the first 60 matching brands by name.
+
+    Equal search terms are answered once; `candidates` is as for `explorer_selection`.
+    """
     q = requests.select("query_id", search_term(F.col("search_text")).alias("_q"))
-    products = cards.select("product_id", "title", "brand").join(F.broadcast(q), _matches_text(F.col("_q")))
-    p = top_k_per_group(products, ["query_id"], [F.col("product_id").asc()], SEARCH_PRODUCTS, "ordinal").select(
+    shown, terms = cards.select("product_id", "title", "brand"), q.select("_q").distinct()
+    short = join_in_blocks(shown, terms.filter(F.length("_q") < GRAM), "_q", _matches_text(F.col("_q")))
+    long = shown.join(candidates.withColumnRenamed("_term", "_q"), "product_id").filter(_matches_text(F.col("_q")))
+    first = top_k_per_group(short.unionByName(long.select(short.columns)), ["_q"], [F.col("product_id").asc()], SEARCH_PRODUCTS, "ordinal")
+    products = first.join(q, "_q")
+    p = products.select(
         "query_id", F.lit("product").alias("kind"), "ordinal", F.col("product_id").alias("value"))
     brands = brand_names.select(F.col("brand").alias("value")).distinct().join(
         F.broadcast(q), (F.col("_q") == "") | F.contains(F.lower(F.col("value")), F.col("_q")))

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import sys
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.operators import clean as clean_ops
+from vitrine.operators import products as product_ops
 from vitrine.operators import quality as q
 from vitrine.plans.catalog import catalog
 from vitrine.sources import sinks
@@ -63,8 +66,18 @@ def quality_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of the written layers: counts and invariants, and whether every value still follows from the layer before it."""
     c = catalog(spark, data_dir)
-    return q.reconcile_layers(c.records, c.validated, c.listings, c.products, c.attributes)
+    cleaned = clean_ops.listing_frame(c.validated.filter("accepted"), c.rules)
+    winners = product_ops.pick_best(c.product_agg).select("src_file", "line_no")
+    carried = [name for name in product_ops.PRODUCT_COLUMNS if name in c.listings.columns]
+    values = [
+        q.same_values("listings hold what cleaning the records gives", cleaned.drop("attrs"), c.listings_wide),
+        q.same_values("attributes hold what the listings hold", clean_ops.attribute_rows(c.listings_wide), c.attributes),
+        q.same_values("products hold the values of their best listings", c.listings.join(winners, ["src_file", "line_no"]).select(carried), c.products),
+        q.same_values("the product dimension holds the products' values", c.products.select("product_id", "title", "description", "channel", "n_listings"), c.dim_product),
+    ]
+    return reduce(DataFrame.unionByName, values, q.reconcile_layers(c.records, c.validated, c.listings, c.products, c.attributes))
 
 
 def run_quality_gate(spark: SparkSession, data_dir: str, out_dir: str) -> bool:

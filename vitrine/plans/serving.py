@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.text import is_blank, strip_ws
 from vitrine.operators import explorer as ex
+from vitrine.operators import search_index
 from vitrine.operators import selection as sel_ops
 from vitrine.operators import serving as sv
 from vitrine.plans.catalog import catalog
@@ -128,8 +129,22 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog(spark, data_dir).table("explorer_queries")
 
 
+def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(_term, product_id): products that may hold each saved search term, read from the text index."""
+    c = catalog(spark, data_dir)
+    if "text_index" not in c.__dict__:
+        path = c.stash.path("lookup/grams")
+        lookup.write_lookup(search_index.gram_lists(c.cards), "gram", path)
+        sizes = c.stash.put("gram_sizes", spark.read.parquet(path).groupBy("gram").agg(F.count(F.lit(1)).alias("n")))
+        c.__dict__["text_index"] = path, sizes
+    path, sizes = c.__dict__["text_index"]
+    terms = _requests(spark, data_dir).select(ex.search_term(F.col("search_text")).alias("term")).distinct()
+    rarest = search_index.rarest_grams(terms, sizes)
+    return lookup.find(spark, path, "gram", rarest.select("gram")).join(rarest, "gram").select(F.col("term").alias("_term"), "product_id")
+
+
 def _explorer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ex.explorer_selection(catalog(spark, data_dir).cards, _requests(spark, data_dir))
+    return ex.explorer_selection(catalog(spark, data_dir).cards, _requests(spark, data_dir), _candidates(spark, data_dir))
 
 
 def explorer_results(spark, data_dir):
@@ -198,7 +213,7 @@ def approx_segment_price_quantiles(spark, data_dir): return ex.approx_segment_pr
 
 def catalog_search(spark: SparkSession, data_dir: str) -> DataFrame:
     c = catalog(spark, data_dir)
-    return ex.catalog_search(c.cards, sv.brand_profiles(c.products), _requests(spark, data_dir))
+    return ex.catalog_search(c.cards, sv.brand_profiles(c.products), _requests(spark, data_dir), _candidates(spark, data_dir))
 
 
 def price_rating_sample(spark: SparkSession, data_dir: str, target: int = 1500) -> DataFrame:

@@ -40,14 +40,14 @@ def windows(entries: np.ndarray, starts: np.ndarray, at_once: int = 32) -> Itera
     texts = np.repeat(np.arange(len(n)), n)
     firsts = (np.arange(len(texts)) - np.repeat(np.cumsum(n) - n, n)) * SCORED
     padded = np.concatenate([entries, [0]])
-    for lo in range(0, len(texts), at_once):
-        text, at = texts[lo:lo + at_once], firsts[lo:lo + at_once, None] + np.arange(-CONTEXT, SCORED)
+    for lo in range(0, len(texts), 16 * at_once):
+        text, at = texts[lo:lo + 16 * at_once], firsts[lo:lo + 16 * at_once, None] + np.arange(-CONTEXT, SCORED)
         size, begin = sizes[text][:, None], starts[:-1][text][:, None]
         # A place in a text reads the entry before it and predicts its own.
         read = np.where((at > 0) & (at < size), padded.take(begin + at - 1, mode="clip"), 0)
         ahead = at[:, CONTEXT:]
         wanted = np.where(ahead < size - 1, padded.take(begin + ahead, mode="clip"), np.where(ahead == size - 1, 0, -1))
-        yield read, wanted, text
+        yield from ((read[i:i + at_once], wanted[i:i + at_once], text[i:i + at_once]) for i in range(0, len(text), at_once))
 
 
 def _attend(w: Weights, read: np.ndarray) -> tuple:

@@ -29,10 +29,11 @@ FACTORS = np.random.default_rng(11).integers(1, 1 << 62, HASHES, dtype=np.uint64
 class ItemIndex:
     """MinHashes of benchmark items by size class, and their sorted shingles; of small items, shingles to look up."""
 
-    def __init__(self, ids: list[int], texts: list[bytes | None], least_share: float):
+    def __init__(self, ids: list[int], texts: list[bytes | None], least_share: float, least_words: int):
         found, begins = shingles(texts, split_punctuation=True)
         words = np.diff(word_hashes(texts, split_punctuation=True)[1])
-        self.items = {i: np.unique(found[begins[k]:begins[k + 1]]) for k, i in enumerate(ids) if words[k] >= SIZE}
+        self.ids = ids  # items go by their place in it, as an id may name several texts
+        self.items = {k: np.unique(found[begins[k]:begins[k + 1]]) for k in range(len(ids)) if words[k] >= least_words}
         self.classes: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         by_width: dict[int, list[int]] = {}
         direct: list[tuple[int, int]] = []
@@ -78,12 +79,13 @@ class ItemIndex:
         return pairs
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8, items_at_once: int = 20_000) -> DataFrame:
+def find_items(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8, items_at_once: int = 20_000, least_words: int = SIZE) -> DataFrame:
     """Documents that contain benchmark items: doc_id, item_id, n_shared, n_item (shingles), containment.
 
-    Words are compared without case and ASCII punctuation. Every item of five words
-    or more is searched in every document; shorter items identify nothing and never match,
-    nor do null or empty texts. A pair appears once however often rows repeat. Items go out
+    Words are compared without case and ASCII punctuation. Every item of `least_words` words or
+    more is searched in every document; shorter ones stand in ordinary texts too and are left out
+    (`items_left_out` lists them), as are null and empty texts. If an item_id names several texts, or
+    a doc_id, each is searched, and a pair appears once, with its highest share. Items go out
     in blocks of about `items_at_once`, so what a task receives stays bounded.
     """
     texts = texts_of(docs).withColumn("text", F.lower("text").cast("binary"))
@@ -92,9 +94,16 @@ def find_items(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8,
     found = None
     for k in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).collect()
-        part = _search(texts, ItemIndex([r["item_id"] for r in rows], [bytes(r["text"]) for r in rows], least_share), least_share)
+        part = _search(texts, ItemIndex([r["item_id"] for r in rows], [bytes(r["text"]) for r in rows], least_share, least_words), least_share)
         found = part if found is None else found.union(part)
-    return found.distinct()
+    best = found.groupBy("doc_id", "item_id").agg(F.max(F.struct("containment", "n_shared", "n_item")).alias("m"))
+    return best.select("doc_id", "item_id", "m.n_shared", "m.n_item", "m.containment")
+
+
+def items_left_out(benchmark: DataFrame, least_words: int = SIZE) -> DataFrame:
+    """Items that `find_items` does not search, as they have fewer than `least_words` words: item_id, text."""
+    words = F.size(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"[^\s!-/:-@\[-`{-~]+"), F.lit(0)))
+    return benchmark.filter(words < least_words).select("item_id", "text")
 
 
 def _search(texts: DataFrame, index: ItemIndex, least_share: float) -> DataFrame:
@@ -111,7 +120,7 @@ def _search(texts: DataFrame, index: ItemIndex, least_share: float) -> DataFrame
                 wanted = index.items[item]
                 n = int(np.isin(wanted, own[1], assume_unique=True).sum())
                 if n >= least_share * len(wanted):
-                    rows.append((ids[doc], item, n, len(wanted), n / len(wanted)))
+                    rows.append((ids[doc], index.ids[item], n, len(wanted), n / len(wanted)))
             columns = list(zip(*rows)) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.float64())],
                                              ["doc_id", "item_id", "n_shared", "n_item", "containment"])

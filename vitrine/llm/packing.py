@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.texts import texts_of
-from vitrine.llm.tokens import word_encoder
+from vitrine.llm.tokens import WordEncoder
 from vitrine.session import Stash
 
 END_OF_TEXT = 1
@@ -62,8 +62,8 @@ def _batches(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(part, names)
 
 
-def _pieces(batches: Iterator[pa.RecordBatch], tokenizer_path: str, capacity: int) -> Iterator[tuple[int, int, int, int, int]]:
-    encoder, end = word_encoder(tokenizer_path), np.array([END_OF_TEXT], "<u4").tobytes()
+def _pieces(batches: Iterator[pa.RecordBatch], encoder: WordEncoder, capacity: int) -> Iterator[tuple[int, int, int, int, int]]:
+    end = np.array([END_OF_TEXT], "<u4").tobytes()
     for part in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
         texts = [encoder.chunks(t) for t in part["text"].to_pylist()]
         for doc_id, found in zip(part["doc_id"].to_pylist(), encoder.encode_texts(texts)):
@@ -83,9 +83,10 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, nearly_full
     """
     spark = docs.sparkSession
     stash, full = Stash(spark), int(nearly_full * capacity)
+    encoder = spark.sparkContext.broadcast(WordEncoder(tokenizer_path))
 
     def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.array(list(_pieces(batches, tokenizer_path, capacity)), np.int64).reshape(-1, 5)
+        found = np.array(list(_pieces(batches, encoder.value, capacity)), np.int64).reshape(-1, 5)
         bins, offsets = best_fit(found[:, 3], capacity)
         fill = np.bincount(bins, found[:, 3]).astype(np.int64)[bins] if len(bins) else bins
         yield from _batches([*found.T, _number(0, bins), offsets, fill])

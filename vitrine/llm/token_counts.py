@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.texts import texts_of
-from vitrine.llm.tokens import WordEncoder, word_encoder
+from vitrine.llm.tokens import WordEncoder
 
 
 TEXTS_AT_ONCE = 100
@@ -53,8 +53,10 @@ class PrefixCounts:
 
 def prefix_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """One row per document: doc_id, ends array<int>, counts array<int>. A null or empty text has empty arrays."""
+    shared = docs.sparkSession.sparkContext.broadcast(WordEncoder(tokenizer_path))
+
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_path)
+        encoder = shared.value
         for b in batches:
             for part in (b.slice(i, TEXTS_AT_ONCE) for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
                 rows = PrefixCounts.of(part["text"].to_pylist(), encoder)
@@ -72,8 +74,10 @@ def token_budget(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> Dat
     the longest prefix of whole words within `limit` tokens. Null texts count as empty;
     repeated rows give repeated results; other columns are ignored.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(WordEncoder(tokenizer_path))
+
     def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_path)
+        encoder = shared.value
         for b in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
             found = PrefixCounts.of(b["text"].to_pylist(), encoder)
             total, fit = [t.total() for t in found], [t.longest_prefix(limit) for t in found]

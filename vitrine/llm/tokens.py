@@ -8,7 +8,7 @@ once and keeps its ids; most of a corpus is then dictionary lookups.
 from __future__ import annotations
 
 import os
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 
@@ -24,19 +24,31 @@ class WordEncoder:
     """Ids (unsigned 32-bit, little-endian, as bytes) of chunks between blanks.
 
     About twice `max_chunks` chunks are remembered; the bound costs time and never changes a result.
+    A job broadcasts its encoder: only the path travels, each worker loads the tokenizer when it first
+    needs it, keeps it and its memory between the job's tasks, and drops both when the next job starts.
     """
 
-    def __init__(self, path: str, max_chunks: int = 500_000):
+    def __init__(self, path: str, max_chunks: int = 300_000):
+        self._path, self._max = path, max_chunks
+        self._known: dict[str, bytes] = {}
+        self._old: dict[str, bytes] = {}  # what was known before the last time the memory was full
+
+    def __reduce__(self) -> tuple:
+        return WordEncoder, (self._path, self._max)
+
+    @cached_property
+    def _tokenizer(self):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_file(path)
-        self._max = max_chunks
-        self._known: dict[str, bytes] = {}
-        self._old: dict[str, bytes] = {}  # what was known before the last time the memory was full
+        return Tokenizer.from_file(self._path)
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
         vocab = self._tokenizer.get_vocab()
-        self._ends_word = np.zeros(max(vocab.values(), default=0) + 1, dtype=bool)
-        self._ends_word[[i for piece, i in vocab.items() if piece.endswith("</w>")]] = True
+        ends = np.zeros(max(vocab.values(), default=0) + 1, dtype=bool)
+        ends[[i for piece, i in vocab.items() if piece.endswith("</w>")]] = True
+        return ends
 
     @staticmethod
     def chunks(text: str | None) -> list[str]:
@@ -97,9 +109,3 @@ class WordEncoder:
     def _learn_each(self, texts: list[str]) -> None:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False) if texts else []
         self._known.update((t, np.array(e.ids, dtype="<u4").tobytes()) for t, e in zip(texts, found))
-
-
-@lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
-    """One encoder per worker process and file."""
-    return WordEncoder(path)

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.labels import round_half_up
 from vitrine.functions.parsing import loose_discount, loose_number, loose_price
-from vitrine.functions.ranking import top_k, top_k_per_group
+from vitrine.functions.ranking import rank_all, top_k, top_k_per_group, values_at_ranks
 from vitrine.functions.text import is_blank, strip_ws
-from vitrine.functions.variant import as_array, as_string, as_text, field, is_array, json_type, vtype
+from vitrine.functions.variant import as_array, as_string, as_text, field, is_array, is_present, json_type, vtype
 
 # The seventeen fields of a listing, in page order.
 LISTING_FIELDS = [
@@ -114,28 +114,23 @@ def _numeric_long(objects: DataFrame) -> DataFrame:
 
 
 def profile_numeric(objects: DataFrame) -> DataFrame:
-    long = _numeric_long(objects)
-    stats = long.groupBy("field").agg(
-        F.count_if(F.when(F.col("field") == "discount", F.col("x").isNotNull()).otherwise(F.col("s").isNotNull())).alias("n"),
-        F.count("x").alias("valid"),
-        F.min("x").alias("min"), F.max("x").alias("max"), F.avg("x").alias("mean"),
-        F.percentile("x", F.lit(0.5)).alias("median"),
-        F.when(F.count("x") == 1, F.lit(0.0)).otherwise(F.stddev_samp("x")).alias("stddev"),
-    )
-    # p1 / p99: the value at 1-based rank max(1, floor(q * valid)) via cumulative counts per distinct value
-    per_value = long.filter(F.col("x").isNotNull()).groupBy("field", "x").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("field").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    cum = per_value.withColumn("cum", F.sum("c").over(w)).join(stats.select("field", "valid"), "field")
-
-    def at_rank(q: float) -> Column:
-        r = F.greatest(F.lit(1), F.floor(F.lit(q) * F.col("valid")))
-        return F.min(F.when(F.col("cum") >= r, F.col("x")))
-
-    tails = cum.groupBy("field").agg(at_rank(0.01).alias("p1"), at_rank(0.99).alias("p99"))
+    """Counts, range, mean, deviation and exact ranks of the numeric fields, from the count of each distinct value."""
+    values = _numeric_long(objects).groupBy("field", F.col("x").alias("value")).agg(F.count(F.lit(1)).alias("n"), F.count("s").alias("strings"))
+    x, n = F.col("value"), F.when(F.col("value").isNotNull(), F.col("n"))
+    # The deviation of weighted values: sums around a fixed point would lose digits, so the mean comes first.
+    stats = values.groupBy("field").agg(
+        F.sum(F.when(F.col("field") == "discount", F.coalesce(n, F.lit(0))).otherwise(F.col("strings"))).alias("n"),
+        F.coalesce(F.sum(n), F.lit(0)).alias("valid"), F.min(x).alias("min"), F.max(x).alias("max"), F.try_divide(F.sum(x * n), F.sum(n)).alias("mean"))
+    spread = values.join(stats.select("field", "mean", "valid"), "field").groupBy("field").agg(
+        F.when(F.max("valid") > 1, F.sqrt(F.sum(n * (x - F.col("mean")) ** 2) / (F.max("valid") - 1))).otherwise(F.lit(0.0)).alias("stddev"))
+    v = F.col("valid")
+    ranks = stats.filter(v > 0).select("field", F.inline(F.array(*(F.struct(F.lit(name).alias("name"), rank.cast("long").alias("rank")) for name, rank in (
+        ("low", F.floor((v + 1) / 2)), ("high", F.ceil((v + 1) / 2)), ("p1", F.greatest(F.lit(1), F.floor(0.01 * v))), ("p99", F.greatest(F.lit(1), F.floor(0.99 * v))))))))
+    at = values_at_ranks(values.filter(x.isNotNull()).select("field", "value", "n"), ranks, "field").groupBy("field").pivot("name", ["low", "high", "p1", "p99"]).agg(F.first("value"))
     fields = objects.sparkSession.createDataFrame([(f,) for f in ["actual_price", "selling_price", "average_rating", "discount"]], "field string")
-    out = fields.join(stats, "field", "left").join(tails, "field", "left")
-    return out.select("field", F.coalesce("n", F.lit(0)).cast("long").alias("n"), F.coalesce("valid", F.lit(0)).cast("long").alias("valid"),
-                      "min", "max", "mean", "median", F.when(F.col("valid") > 0, F.col("stddev")).alias("stddev"), "p1", "p99")
+    return fields.join(stats, "field", "left").join(spread, "field", "left").join(at, "field", "left").select(
+        "field", F.coalesce("n", F.lit(0)).cast("long").alias("n"), F.coalesce("valid", F.lit(0)).cast("long").alias("valid"), "min", "max", "mean",
+        ((F.col("low") + F.col("high")) / 2).alias("median"), F.when(v > 0, F.col("stddev")).alias("stddev"), "p1", "p99")
 
 
 def profile_invalid_values(objects: DataFrame) -> DataFrame:
@@ -244,17 +239,20 @@ def profile_categoricals(objects: DataFrame, k: int = 50) -> DataFrame:
     )).alias("x")).select("x.*").filter(F.col("value").isNotNull())
     counts = long.groupBy("field", "value").agg(F.count(F.lit(1)).alias("n"))
     card = counts.groupBy("field").agg(F.count(F.lit(1)).alias("cardinality"))
-    w = Window.partitionBy("field").orderBy(F.col("n").desc(), F.col("value").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
-    ranked = ranked.filter((F.col("field") == "category_x_sub") | (F.col("rank") <= k))
+    order = [F.col("n").desc(), F.col("value").asc()]
+    pairs = F.col("field") == "category_x_sub"
+    ranked = top_k_per_group(counts.filter(~pairs), ["field"], order, k).unionByName(rank_all(counts.filter(pairs), order, ["n"]))
     return ranked.join(card, "field").select("field", "rank", "value", "n", "cardinality")
 
 
 def profile_examples(objects: DataFrame, k: int = 5) -> DataFrame:
-    long = _fields_long(objects).filter(F.col("fv").isNotNull() & (vtype(F.col("fv")) != "VOID"))
-    top = top_k_per_group(long, ["field"], [F.col("src_index").asc()], k, "ordinal")
+    """The first k values of each field: their places are found first, then only those records are read for their values."""
+    present = F.array_compact(F.array(*(F.when(is_present(_fld(f)), F.lit(f)) for f in LISTING_FIELDS)))
+    places = top_k_per_group(objects.select("src_index", F.explode(present).alias("field")), ["field"], [F.col("src_index").asc()], k, "ordinal").collect()
+    found = objects.sparkSession.createDataFrame(places, "src_index long, field string, ordinal int")  # k for each field
+    values = _fields_long(objects.filter(F.col("src_index").isin([r["src_index"] for r in places])))
     width = F.when(F.col("field").isin("title", "description"), 160).otherwise(120)
-    return top.select("field", "ordinal", F.left(as_text(F.col("fv")), width).alias("example"))
+    return values.join(F.broadcast(found), ["src_index", "field"]).select("field", "ordinal", F.left(as_text(F.col("fv")), width).alias("example"))
 
 
 def duplicate_evidence(objects: DataFrame, n_pids: int = 4, rows: int = 8) -> DataFrame:

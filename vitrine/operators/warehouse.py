@@ -17,9 +17,11 @@ CATEGORY_KEY = ["category_id", "category", "sub_category"]
 BRAND_KEY = ["brand_id", "brand_name"]
 
 
-def mean(c: str, places: int) -> Column:
-    """Mean of non-NULL values, rounded half up (NULL when there are none)."""
-    return round_half_up(F.avg(F.col(c).cast("double")), places)
+def mean(c: str | Column, places: int) -> Column:
+    """Mean of non-NULL values with up to two decimals, from their exact sum, rounded half up (NULL when there are none)."""
+    c = F.col(c) if isinstance(c, str) else c
+    exact = F.sum(c.cast("decimal(18,2)")).cast("decimal(20,2)")
+    return F.round(F.try_divide(exact, F.count(c).cast("decimal(15,0)")), places).cast("double")
 
 
 def median(c: str, places: int | None = 2) -> Column:
@@ -52,7 +54,7 @@ def catalog_summary(v: DataFrame) -> DataFrame:
         mean("mrp", 2).alias("avg_mrp"),
         mean("discount_pct", 1).alias("avg_discount_pct"),
         mean("effective_discount_pct", 1).alias("avg_effective_discount_pct"),
-        round_half_up(F.avg(F.when(F.col("has_rating"), as_double("avg_rating"))), 2).alias("avg_rating"),
+        mean(F.when(F.col("has_rating"), F.col("avg_rating")), 2).alias("avg_rating"),
         round_half_up(pct(F.count_if("is_out_of_stock"), F.count(F.lit(1))), 2).alias("out_of_stock_pct"),
     )
 
@@ -80,7 +82,7 @@ def price_by_brand(v: DataFrame) -> DataFrame:
 def rating_by_category(v: DataFrame) -> DataFrame:
     return v.groupBy(*CATEGORY_KEY).agg(
         F.count_if("has_rating").alias("rated_products"),
-        round_half_up(F.avg(F.when(F.col("has_rating"), as_double("avg_rating"))), 2).alias("avg_rating"),
+        mean(F.when(F.col("has_rating"), F.col("avg_rating")), 2).alias("avg_rating"),
         mean("avg_rating", 2).alias("avg_rating_incl_unrated"),
     )
 
@@ -90,7 +92,7 @@ def rating_by_brand(v: DataFrame, min_rated: int = 10) -> DataFrame:
         v.groupBy(*BRAND_KEY)
         .agg(
             F.count_if("has_rating").alias("rated_products"),
-            round_half_up(F.avg(F.when(F.col("has_rating"), as_double("avg_rating"))), 2).alias("avg_rating"),
+            mean(F.when(F.col("has_rating"), F.col("avg_rating")), 2).alias("avg_rating"),
         )
         .filter(F.col("rated_products") >= min_rated)
     )
@@ -203,7 +205,7 @@ def priciest_brands(v: DataFrame, min_n: int = 10, k: int = 10) -> DataFrame:
 
 def best_rated_categories(v: DataFrame) -> DataFrame:
     return v.groupBy("category", "sub_category").agg(
-        round_half_up(F.avg(F.when(F.col("has_rating"), as_double("avg_rating"))), 2).alias("avg_rating"),
+        mean(F.when(F.col("has_rating"), F.col("avg_rating")), 2).alias("avg_rating"),
         F.count_if("has_rating").alias("rated_products"),
     )
 

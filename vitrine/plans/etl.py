@@ -204,6 +204,18 @@ def run_etl(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     return spark.read.schema(", ".join(f"{m} long" for m in RUN_METRICS)).json(f"{out_dir}/run_report")
 
 
+def read_run(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """What an earlier `run_etl` wrote under `out_dir`, in this session or another: table name -> table."""
+    key_map = spark.read.schema("attr_key_original string, attr_key string, n long").option("header", True).option("escape", '"')
+    return {
+        "listings": spark.read.parquet(f"{out_dir}/listings"),
+        "listing_attributes": spark.read.parquet(f"{out_dir}/listing_attributes"),
+        "quarantine": spark.read.schema(QUARANTINE_SCHEMA).json(f"{out_dir}/quarantine"),
+        "attribute_key_map": key_map.csv(f"{out_dir}/attribute_key_map"),
+        "run_report": spark.read.schema(", ".join(f"{m} long" for m in RUN_METRICS)).json(f"{out_dir}/run_report"),
+    }
+
+
 def catalog_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     c = catalog(spark, data_dir)
     return run_etl(spark, data_dir, c.stash.path("out/etl"))

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.ranking import top_k
 from vitrine.functions.text import is_blank, strip_ws
 from vitrine.operators import explorer as ex
 from vitrine.operators import search_index
@@ -15,6 +16,8 @@ from vitrine.operators import serving as sv
 from vitrine.plans.catalog import catalog
 from vitrine.sources import landing, lookup, sinks
 
+TOP_BRANDS = 15  # in the overview document
+
 
 # -- saved catalog filters ------------------------------------------------------
 
@@ -97,7 +100,11 @@ def write_serving_marts(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
             sv.rating_histogram(p).agg(F.sort_array(F.collect_list(F.struct("bin_no", "bin", "n"))).alias("rating_histogram"))
         ).crossJoin(
             sv.product_distributions(p).agg(F.collect_list(F.struct("dimension", "value", "n")).alias("distributions"))
-        ).crossJoin(sv.catalog_insights(p).agg(F.sort_array(F.collect_list(F.struct("ordinal", "measure", "subject", "value", "limit"))).alias("insights"))),
+        ).crossJoin(sv.catalog_insights(p).agg(F.sort_array(F.collect_list(F.struct("ordinal", "measure", "subject", "value", "limit"))).alias("insights"))
+        ).crossJoin(sv.segment_summary(p).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("segment_summary"))
+        ).crossJoin(sv.price_histogram(p).filter("scope = 'all'").agg(F.sort_array(F.collect_list(F.struct("bin_no", "bin", "n"))).alias("price_histogram"))
+        ).crossJoin(top_k(sv.brand_profiles(p).select("brand", "products", "avg_price", "avg_rating"), [F.col("products").desc(), F.col("brand").asc()], TOP_BRANDS).agg(
+            F.sort_array(F.collect_list(F.struct("rank", "brand", "products", "avg_price", "avg_rating"))).alias("top_brands"))),
         "products": c.cards,
         "brands": sv.brand_profiles(p),
         "categories": sv.segment_profiles(p).join(
@@ -114,7 +121,8 @@ def _quality_doc(spark: SparkSession, data_dir: str) -> DataFrame:
     from vitrine.plans import quality as q
 
     gate = q.gate_rows(spark, data_dir)
-    return q.health_score(spark, data_dir).crossJoin(  # one-row score with the check list
+    return q.health_score(spark, data_dir).crossJoin(
+        q.quality_overview(spark, data_dir).agg(F.map_from_entries(F.collect_list(F.struct("metric", "value"))).alias("totals"))).crossJoin(  # one-row score and totals with the check list
         gate.agg(F.collect_list(F.struct("check_id", "category", "status", "metric")).alias("checks")))
 
 
@@ -143,18 +151,19 @@ def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup.find(spark, path, "gram", rarest.select("gram")).join(rarest, "gram").select(F.col("term").alias("_term"), "product_id")
 
 
-def _explorer(spark: SparkSession, data_dir: str) -> DataFrame:
+def explorer_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every card that each saved request selects."""
     return ex.explorer_selection(catalog(spark, data_dir).cards, _requests(spark, data_dir), _candidates(spark, data_dir))
 
 
 def explorer_results(spark, data_dir):
-    return ex.explorer_results(_explorer(spark, data_dir), _requests(spark, data_dir))
+    return ex.explorer_results(explorer_cards(spark, data_dir), _requests(spark, data_dir))
 
 
 def export_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's whole sorted selection with its ordinal; one CSV folder per request."""
     c = catalog(spark, data_dir)
-    sel = _explorer(spark, data_dir)
+    sel = explorer_cards(spark, data_dir)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col("query_id").asc()] + ex.sort_order()
     cols = ["query_id", "sort_key", "sort_desc", "product_id", "title", "brand", "segment", "gender", "selling_price", "mrp",
@@ -202,7 +211,7 @@ def lookup_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explorer_rating_histogram(spark, data_dir):
-    return ex.explorer_rating_histogram(_explorer(spark, data_dir), _requests(spark, data_dir))
+    return ex.explorer_rating_histogram(explorer_cards(spark, data_dir), _requests(spark, data_dir))
 
 
 def price_five_number(spark, data_dir): return ex.price_five_number(catalog(spark, data_dir).cards)

@@ -28,3 +28,34 @@ def test_csv_keeps_outer_white_space(spark, tmp_path):
     write_csv(spark.createDataFrame(rows, "k string, n long"), str(tmp_path / "out"))
     back = spark.read.schema("k string, n long").option("header", True).option("escape", '"').csv(str(tmp_path / "out"))
     assert sorted((r["k"], r["n"]) for r in back.collect()) == sorted(rows)
+
+
+def test_requests_find_their_rows_by_equality(spark):
+    """Random made-up filters select the same products through the index as one by one."""
+    import random
+
+    from vitrine.operators.selection import selection
+
+    r = random.Random(4)
+    brands, kinds, genders = ["Ash", "Elm", "Fir", "Oak"], ["Bags", "Hats"], ["Men", "Women", "Kids"]
+    some = lambda values: r.sample(values, r.choice([0, 0, 1, 2]))
+    products = [(i, r.choice(brands), r.choice(kinds), r.choice(genders), r.choice([None, 0.0, 99.5, 500.0, 1500.0, 1e7]), r.choice([None, 2.5, 4.0])) for i in range(120)]
+    filters = [(k, some(brands), some(kinds), some(genders), *r.choice([(0.0, 1e9), (100.0, 1500.0), (900.0, 50.0), (0.0, 0.0)]), r.choice([0.0, 3.0])) for k in range(60)]
+    view = spark.createDataFrame(products, "product_id int, brand_name string, category string, gender string, selling_price double, avg_rating double").withColumn("has_rating", F.col("avg_rating").isNotNull())
+    got = selection(view, spark.createDataFrame(filters, "filter_id int, brands array<string>, categories array<string>, genders array<string>, price_min double, price_max double, min_rating double"))
+    want = {(k, p[0]) for k, b, c, g, lo, hi, least in filters for p in products
+            if (not b or p[1] in b) and (not c or p[2] in c) and (not g or p[3] in g) and p[4] is not None and lo <= p[4] <= hi and (least <= 0 or (p[5] or 0) >= least)}
+    rows = [(x["filter_id"], x["product_id"]) for x in got.collect()]
+    assert len(rows) == len(set(rows)) and set(rows) == want
+
+
+def test_text_index_names_every_product_that_holds_a_term(spark):
+    from vitrine.operators.search_index import gram_lists, rarest_grams
+
+    titles = [("a", "Blue Denim Jacket", "Oak"), ("b", "DENIM", None), ("c", None, "Denim Works"), ("d", "Den im", "im"), ("e", "日本の着物", "x")]  # made up
+    cards = spark.createDataFrame(titles, "product_id string, title string, brand string")
+    lists = gram_lists(cards)
+    terms = spark.createDataFrame([("denim",), ("oak",), ("本の着",), ("nothing",), ("den im",)], "term string")
+    found = rarest_grams(terms, lists.groupBy("gram").count().withColumnRenamed("count", "n")).join(lists, "gram").collect()
+    named = {t: {r["product_id"] for r in found if r["term"] == t} for t in ("denim", "oak", "本の着", "nothing", "den im")}
+    assert named["denim"] >= {"a", "b", "c"} and named["oak"] == {"a"} and named["本の着"] == {"e"} and named["nothing"] == set() and named["den im"] == {"d"}

@@ -34,10 +34,11 @@ def _matches_text(q: Column) -> Column:
     return (q == "") | hit
 
 
-def explorer_selection(cards: DataFrame, requests: DataFrame, candidates: DataFrame) -> DataFrame:
+def explorer_selection(cards: DataFrame, requests: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
     """(query_id, sort_key, sort_desc, page, card columns...) for every card each request selects.
 
-    `candidates` (_term, product_id) lists the products that may hold a search term of three letters or more.
+    `candidates` (_term, product_id) lists the products that may hold a search term of three letters or more;
+    without it, every text is tested.
     """
     r = requests.select(
         "query_id", F.col("search_text").alias("_text"), F.col("brand").alias("_brand"),
@@ -64,11 +65,12 @@ def explorer_selection(cards: DataFrame, requests: DataFrame, candidates: DataFr
         & price_ok
     )
     # A term of three letters or more goes through the text index, all else through the other conditions.
-    indexed = F.length("_term") >= GRAM
-    by_text = cards.join(candidates, "product_id").join(r.filter(indexed), "_term").filter(cond)
+    indexed = F.length("_term") >= GRAM if candidates is not None else F.lit(False)
     one = lambda c: F.when(F.col(c).isNotNull(), F.array(c))
     ways = [(one("_brand"), F.col("brand")), (one("_segment"), F.col("segment")), (F.when(lo.isNotNull(), price_bins(lo, hi)), price_bin(price)), (one("_gender"), F.col("gender"))]
-    sel = join_by_condition(cards, r.filter(~indexed), "query_id", ways, cond).unionByName(by_text)
+    sel = join_by_condition(cards, r.filter(~indexed), "query_id", ways, cond)
+    if candidates is not None:
+        sel = sel.unionByName(cards.join(candidates, "product_id").join(r.filter(indexed), "_term").filter(cond))
     return sel.drop("_term", "_text", "_brand", "_segment", "_gender", "_min_rating", "_stock", "_preset", "_pmin", "_pmax")
 
 

@@ -68,6 +68,7 @@ class Stash:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or f"{scratch_root(spark)}/vitrine-{uuid.uuid4().hex[:12]}"
+        self._written: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -79,4 +80,12 @@ class Stash:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
+        self._written.add(name)
         return self.spark.read.parquet(self.path(name))
+
+    def drop(self, *names: str) -> None:
+        """Delete tables that `put` wrote here and that nothing will read again."""
+        for name in self._written.intersection(names):
+            p = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+            p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+            self._written.discard(name)

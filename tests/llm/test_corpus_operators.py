@@ -69,7 +69,7 @@ def test_language_of_held_out_texts(spark):
     langs = [*words] * 20
     train = documents(spark, [prose(i, 30, words[k]) for i, k in enumerate(langs)] + ["lost", None], lang=[*langs, None, "en"])
     model = language.fit(train, tokenizer_file("piece_bpe_32k.model"))
-    tests = [prose(99, 8, words[k]) for k in words] + [None, "", "123 !", "漢" * 400 + "the", "the " * 3000]
+    tests = [prose(99, 8, words[k]) for k in words] + [None, "½ 10²", "①② 3 !", "漢" * 400 + "the", "the " * 3000]
     got = {r["doc_id"]: r for r in language.identify(documents(spark, tests), model).collect()}
     assert [got[i]["lang_pred"] for i in range(6)] == [*words, "und", "und", "und"] and got[7]["lang_pred"] == "en"
     assert all(0 <= r["score"] <= 1 for r in got.values())

@@ -29,6 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))).alias("e"))
         edges = stash.put(f"links-{k}", small.select("e.u", F.col("e.m").alias("v")).filter("u != v").distinct())
+        stash.drop(f"links-{k - 1}")
         before, state = state, _signature(edges)
         if state == before:
             break

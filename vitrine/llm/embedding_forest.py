@@ -2,9 +2,9 @@
 
 Every tree splits the vectors again and again at the median of a random projection; those
 close to the median go to both sides, so near-duplicates seldom part, and several trees
-make up for the rest. Large nodes are split by Spark, one level at a time; a node that
-fits in a task is split to its leaves there. Vectors are compared within leaves, links
-join into components, and links are then counted exactly within each component.
+make up for the rest. The upper levels are fitted on a sample, and every vector goes to its
+nodes in one pass; a task splits its node to the leaves. Vectors are compared within leaves,
+links join into components, and links are then counted exactly within each component.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from vitrine.llm.components import connected_components
 from vitrine.session import Stash
 
 TREES = 4
-NODE_ROWS = 20_000  # a node of more vectors is split by Spark
+NODE_ROWS = 10_000  # vectors of a node that one task splits further, about
+SAMPLE_ROWS = 50_000  # vectors that the upper levels are fitted on, at most about
 LEAF_ROWS = 256
 SPILL = 0.03  # vectors this close to the median go to both sides
 LEVELS = 40
@@ -99,34 +100,51 @@ def _link_nodes(least: float):
     return link
 
 
-def _grow(vectors: DataFrame, stash: Stash) -> DataFrame:
-    """All (tree, node) memberships, with every node small enough for one task."""
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            x = _matrix(b["unit"].to_pylist()) if b.num_rows else np.empty((0, 1))
-            for t in range(TREES):
-                across = np.stack([_direction(t, k, x.shape[1]) for k in range(LEVELS)], 1)
-                yield pa.RecordBatch.from_arrays([b["vec_id"], pa.array([t] * b.num_rows, pa.int32()), pa.array(list(x @ across), pa.list_(pa.float64()))], ["vec_id", "tree", "at"])
+def _splits(sample: np.ndarray, tree: int, level: int, nodes: int, node: str = "") -> Iterator[tuple[str, float, float]]:
+    """Median and margin of every node above the leaves, for a tree of about `nodes` leaves."""
+    if nodes <= 1 or len(sample) < 8:
+        return
+    at = sample @ _direction(tree, level, sample.shape[1])
+    middle, margin = _split(at)
+    yield node, middle, margin
+    yield from _splits(sample[at <= middle], tree, level + 1, nodes // 2, node + "0")
+    yield from _splits(sample[at > middle], tree, level + 1, nodes // 2, node + "1")
 
+
+def _grow(vectors: DataFrame) -> DataFrame:
+    """All (tree, node) memberships: vec_id, unit, tree, node, level.
+
+    The upper levels of each tree are fitted on at most about SAMPLE_ROWS vectors; then every vector walks down all
+    trees at once, to both sides where it lies close to a median. A node that the sample
+    misjudged is only larger; its task splits it further in any case.
+    """
     n = vectors.count()
-    if n <= NODE_ROWS:
-        return vectors.select("vec_id", "unit", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"), F.lit("").alias("node"), F.lit(0).alias("level"))
-    nodes = vectors.select("vec_id", "unit").mapInArrow(project, "vec_id long, tree int, at array<double>").withColumn("node", F.lit(""))
-    done = None
-    for level in range(LEVELS):
-        at = F.col("at")[level]
-        nodes = stash.put(f"level-{level}", nodes)
-        cuts = nodes.groupBy("tree", "node").agg(F.count("*").alias("n"), F.percentile_approx(at, [0.25, 0.5, 0.75], 1000).alias("q"))
-        cuts = stash.put(f"cuts-{level}", cuts)
-        small = nodes.join(cuts.filter(F.col("n") <= NODE_ROWS), ["tree", "node"]).select("vec_id", "tree", "node", F.lit(level).alias("level"))
-        done = small if done is None else done.union(small)
-        if cuts.filter(F.col("n") > NODE_ROWS).isEmpty():
-            break
-        margin = F.least(F.lit(SPILL), 0.25 * (F.col("q")[2] - F.col("q")[0]))
-        sides = F.array_compact(F.array(F.when(at <= F.col("q")[1] + margin, "0"), F.when(at >= F.col("q")[1] - margin, "1")))
-        nodes = nodes.join(cuts.filter(F.col("n") > NODE_ROWS), ["tree", "node"]).select(
-            "vec_id", "tree", "at", "node", F.explode(sides).alias("side")).select("vec_id", "tree", "at", F.concat("node", "side").alias("node"))
-    return done.join(vectors.select("vec_id", "unit"), "vec_id")
+    leaves = 1 << max(0, int(np.ceil(np.log2(max(1, n / NODE_ROWS)))))
+    trees: list[dict[str, tuple[float, float]]] = [{} for _ in range(TREES)]
+    if leaves > 1:
+        chosen = F.pmod(F.xxhash64("vec_id", F.lit("sample")), F.lit(1 << 30)) < int((1 << 30) * min(1.0, SAMPLE_ROWS / n))
+        sample = _matrix([bytes(r[0]) for r in vectors.filter(chosen).select("unit").collect()])
+        trees = [{node: (middle, margin) for node, middle, margin in _splits(sample, t, 0, leaves)} for t in range(TREES)]
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in (b.slice(i, BLOCK_ROWS) for b in batches for i in range(0, b.num_rows, BLOCK_ROWS)):
+            x, found = _matrix(b["unit"].to_pylist()), []
+            for t, splits in enumerate(trees):
+                open_nodes = [("", np.arange(len(x)))]
+                while open_nodes:
+                    node, rows = open_nodes.pop()
+                    if node not in splits or not len(rows):
+                        found += [(i, t, node) for i in rows.tolist()]
+                        continue
+                    middle, margin = splits[node]
+                    at = x[rows] @ _direction(t, len(node), x.shape[1])
+                    open_nodes += [(node + "0", rows[at <= middle + margin]), (node + "1", rows[at > middle - margin])]
+            at, tree, node = zip(*found)
+            rows = pa.array(at)
+            yield pa.RecordBatch.from_arrays([b["vec_id"].take(rows), b["unit"].take(rows), pa.array(tree, pa.int32()), pa.array(node, pa.string()), pa.array(list(map(len, node)), pa.int32())],
+                                             ["vec_id", "unit", "tree", "node", "level"])
+
+    return vectors.select("vec_id", "unit").mapInArrow(walk, "vec_id long, unit binary, tree int, node string, level int")
 
 
 def _count_links(members: DataFrame, least: float) -> DataFrame:
@@ -162,7 +180,7 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.95) -> DataFrame:
     parts = []
     for size in sorted(r[0] for r in classes.select(F.length("unit")).distinct().collect()):
         vectors = classes.filter(F.length("unit") == size).select(F.col("node").alias("vec_id"), "unit")
-        parts.append(_grow(vectors, stash if not parts else Stash(embeddings.sparkSession)).select("vec_id", "unit", "tree", F.concat(F.lit(f"{size}:"), "node").alias("node"), "level"))
+        parts.append(_grow(vectors).select("vec_id", "unit", "tree", F.concat(F.lit(f"{size}:"), "node").alias("node"), "level"))
     if not parts:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     nodes = parts[0]

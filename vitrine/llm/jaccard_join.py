@@ -253,6 +253,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     node = classes.select(F.col("low").alias("cls"), "node", F.col("n_shingles").alias("n"))
     members = stash.put("members", tiles.join(node, ["cls", "n"]).select("key", "node", "n", "leader")
                         .join(node.select(F.col("cls").alias("leader"), F.col("node").alias("led_by")), "leader").select("key", "node", "n", "led_by"))
+    stash.drop("tiles")
 
     short = described.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), *BITS)
     fitted = described.select(F.col("doc_id").alias("node"), F.col("n_shingles").alias("n"), "bitmap")
@@ -261,7 +262,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         pairs = stash.put(f"{name}-pairs", _with_both(pairs, fitted).select("a", "b", "n_a", "n_b", "bitmap_a", "bitmap_b").mapInArrow(_may_link, "a long, b long"))
         wanted = _marks(pairs.select(F.col("a").alias("node")).union(pairs.select("b")))
         arrays = stash.put(f"{name}-arrays", texts.select("doc_id", "text", (_place(F.col("doc_id")) - 1).alias("place")).mapInArrow(_arrays(wanted), "node long, own binary"))
-        return stash.put(name, _with_both(pairs, arrays).select("a", "b", "own_a", "own_b").mapInArrow(_similar, "a long, b long"))
+        found = stash.put(name, _with_both(pairs, arrays).select("a", "b", "own_a", "own_b").mapInArrow(_similar, "a long, b long"))
+        stash.drop(f"{name}-pairs", f"{name}-arrays")
+        return found
 
     # Each member against the leader it shares most tiles with.
     votes = members.filter("node != led_by").groupBy(F.col("node").alias("a"), F.col("led_by").alias("b")).agg(F.count("*").alias("k"))
@@ -284,6 +287,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         pairs = (rest.alias("a").join(others.alias("b"), (F.col("a.key") == F.col("b.key")) & apart & _bound("a.{}", "b.{}"))
                  .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
         links = links.union(verified(f"{step}-links", pairs))
+        stash.drop(step)
     found = connected_components(links)
 
     placed = classes.join(found, "node", "left").select("low", "high", "n_shingles", F.coalesce("component", "node").alias("component_id"))

@@ -29,7 +29,8 @@ DOCUMENTS_AT_ONCE = 200
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall(text.lower()) if text else []
+    """Runs of letters in lower case. The pattern takes signs such as ½ or ² for letters too; runs of these alone are no words."""
+    return [w for w in WORD.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))] if text else []
 
 
 def count_pieces(docs: DataFrame, vocabulary_path: str) -> DataFrame:

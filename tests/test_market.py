@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import statistics
 from collections import defaultdict
+from decimal import Decimal
 
 import duckdb
 import pytest
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tests.conftest import listing, make_data_dir
 from vitrine.operators import market
-from vitrine.plans import etl, serving
+from vitrine.operators.warehouse_sql import REPORTS
+from vitrine.plans import etl, serving, warehouse
 from vitrine.plans import market as jobs
 from vitrine.plans.catalog import catalog
 
@@ -46,6 +48,15 @@ def test_reports_equal_sql(spark, layers, job, sql):
     same(got.collect(), db.sql(f"SELECT {', '.join(got.columns)} FROM ({sql})").fetchall())
 
 
+@pytest.mark.parametrize("name", list(REPORTS))
+def test_warehouse_reports_equal_sql(spark, layers, name):
+    folder, _, db = layers
+    got = getattr(warehouse, name)(spark, folder)
+    want = db.sql(REPORTS[name])
+    assert got.columns == want.columns
+    same(got.collect(), [tuple(float(x) if isinstance(x, Decimal) else x for x in r) for r in want.fetchall()])
+
+
 def test_correlations(spark, layers):
     folder, c, _ = layers
     rows = c.products.collect()

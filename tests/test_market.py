@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import listing, make_data_dir
-from vitrine.operators import market
+from vitrine.operators import market, serving_sql
 from vitrine.operators.warehouse_sql import REPORTS
 from vitrine.plans import etl, serving, warehouse
 from vitrine.plans import market as jobs
@@ -57,6 +57,16 @@ def test_warehouse_reports_equal_sql(spark, layers, name):
     same(got.collect(), [tuple(float(x) if isinstance(x, Decimal) else x for x in r) for r in want.fetchall()])
 
 
+@pytest.mark.parametrize("name", list(serving_sql.REPORTS))
+def test_serving_reports_equal_sql(spark, layers, name):
+    folder, _, db = layers
+    db.sql(f"CREATE OR REPLACE VIEW dashboard_filters AS SELECT * FROM '{folder}/dashboard_filters.parquet'")
+    got = getattr(serving, name)(spark, folder)
+    want = db.sql(serving_sql.REPORTS[name])
+    assert got.columns == want.columns
+    same(got.collect(), want.fetchall())
+
+
 def test_correlations(spark, layers):
     folder, c, _ = layers
     rows = c.products.collect()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.plans.catalog import catalog
-from vitrine.streaming import ingest, upsert
+from vitrine.streaming import ingest, snapshots, upsert
 
 
 def ingest_stream(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -27,3 +27,11 @@ def incremental_products_upsert(spark: SparkSession, data_dir: str) -> DataFrame
     c = catalog(spark, data_dir)
     products = upsert.merge_all(spark, f"{c.data_dir}/crawl_records.parquet", c.stash.path("out/upsert"), c.rules)
     return products.select("product_id", "n_listings", F.sort_array("listing_ids").alias("listing_ids"))
+
+
+def build_snapshot_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price, rating and stock history of every product, grown landing day by landing day."""
+    c = catalog(spark, data_dir)
+    needed = ["src_file", "src_index", "product_id", "snapshot_date", "crawled_at", "description", *snapshots.DAY_VALUES]
+    by_day = c.stash.put("listings_by_day", c.listings.select(needed), partition_by=["snapshot_date"])  # so that a landing day reads only the days it touches
+    return snapshots.add_landing_days(spark, by_day, c.stash.path("out/snapshot_facts"))

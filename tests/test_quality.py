@@ -90,3 +90,13 @@ def test_a_failed_check_fails_the_run(spark, tmp_path, data_root):
     folder = make_data_dir(spark, tmp_path, data_root, [listing(1), listing(2, actual_price="10")])  # sold above its list price
     assert not quality.run_quality_gate(spark, folder, str(tmp_path / "out"))
     assert {r["run_failed"] for r in quality.quality_gate_run(spark, folder).collect()} == {True}
+
+
+def test_the_audit_finds_a_changed_value(spark, tmp_path, data_root):
+    records = [listing(i, pid=f"P{i % 3}", brand="Fern & Co", seller="Fern & Company") for i in range(1, 13)]
+    folder = make_data_dir(spark, tmp_path, data_root, records)
+    found = quality.reconcile_layers(spark, folder).collect()
+    assert len(found) == 18 and not [r["assertion"] for r in found if not r["ok"]]
+    products = CatalogBuild(spark, folder).products
+    changed = products.withColumn("title", F.when(F.col("product_id") == "P1", "other").otherwise(F.col("title")))
+    assert [q.same_values("x", products, t).first()["ok"] for t in (products.orderBy(F.desc("product_id")), changed, products.limit(2))] == [True, False, False]

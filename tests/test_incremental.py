@@ -61,6 +61,19 @@ def test_late_lines_of_a_merged_day_arrive(spark, folder, tmp_path):
     assert _rows(got.select(cols), cols) == _rows(c.products.select(cols), cols)
 
 
+def test_days_leave_larger_parts_of_the_state_alone(spark, tmp_path, data_root):
+    days = [f"2021-11-{d:02d}" for d in range(1, 17)]
+    recs = [listing(100 * i + j, pid=f"P{(i + j) % 20}") for i in range(16) for j in range(4)]
+    files = [f"landing/dt={d}/crawler-000-000.jsonl" for d in days for _ in range(4)]
+    folder, state = make_data_dir(spark, tmp_path, data_root, recs, files), str(tmp_path / "state")
+    c = CatalogBuild(spark, folder)
+    got = upsert.merge_all(spark, f"{folder}/crawl_records.parquet", state, c.rules)
+    cols = ["product_id", "n_listings", "listing_ids", "title"]
+    assert _rows(got.select(cols), cols) == _rows(c.products.select(cols), cols)
+    written = [r["parts"][-1]["n_lines"] for r in upsert.merge_log(spark, state)]
+    assert len(written) == 16 and sum(written) <= 64 * 5  # rewriting the whole state for each day would take 544
+
+
 def test_stream_equals_batch_listings(spark, folder, tmp_path):
     c = CatalogBuild(spark, folder)
     out = str(tmp_path / "stream")

@@ -252,6 +252,16 @@ def test_personal_data_spans_and_redaction(spark):
     assert clean[0] is None and clean[8] == texts[8] and clean[4].startswith("<card> and") and "@c." not in clean[2]
 
 
+def test_every_labelled_span_is_learnt_from(spark, monkeypatch):
+    spans = spark.range(25_000).selectExpr(
+        "id as doc_id", "0L as text_hash", "'phone' as kind", "0 as start", "9 as stop", "false as strict",
+        "if(id = 0, null, cast(id % 2 as double)) as label", "transform(sequence(1, 15), i -> cast(id % 2 * i as double)) as features")
+    learnt, fit = [], personal_data.GBTClassifier.fit
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", lambda self, rows: learnt.append(rows.filter("not made").groupBy().sum("n").first()[0]) or fit(self, rows))
+    personal_data._judge(spans, 0.95)
+    assert len(learnt) == 1 and 0.72 < learnt[0] / 24_999 < 0.78  # all but the held-out quarter
+
+
 def test_looser_personal_data_is_redacted_whatever_the_corpus_holds(spark):
     # Made-up addresses and numbers.
     loose = ["write to jo (at) mail (dot) com. Then wait", "or ann.b[at]post[dot]example now", "ring 1 (415) 555-0100 today", "host 10[.]20[.]30[.]144 is up", "paid by 4111.1111.1111.1111 then"]

@@ -92,3 +92,10 @@ def test_overrides_come_before_sellers(spark):
 def test_layers_reconcile(build):
     found = quality.q.reconcile_layers(build.records, build.validated, build.listings, build.products, build.attributes).collect()
     assert found and not [r for r in found if not r["ok"]]
+
+
+def test_choosing_the_best_listing_moves_no_texts(spark, build):
+    fresh = CatalogBuild(spark, build.data_dir)
+    assert fresh.products.count() == build.products.count()
+    stored = {name: spark.read.parquet(fresh.stash.path(name)).schema.simpleString() for name in fresh.stash._written}
+    assert {name for name, schema in stored.items() if "description:" in schema} == {"listings_core", "listings", "products"}

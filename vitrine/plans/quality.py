@@ -69,7 +69,7 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit of the written layers: counts and invariants, and whether every value still follows from the layer before it."""
     c = catalog(spark, data_dir)
     cleaned = clean_ops.listing_frame(c.validated.filter("accepted"), c.rules)
-    winners = product_ops.pick_best(c.product_agg).select("src_file", "line_no")
+    winners = product_ops.pick_best(c.product_ranks).select("src_file", "line_no")
     carried = [name for name in product_ops.PRODUCT_COLUMNS if name in c.listings.columns]
     values = [
         q.same_values("listings hold what cleaning the records gives", cleaned.drop("attrs"), c.listings_wide),

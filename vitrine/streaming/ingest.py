@@ -81,8 +81,7 @@ def settle(spark: SparkSession, out_dir: str, rules: Rules, n_parts: int, stash)
     bmap = brand_ops.build_brand_map(vocab, rules.brand_overrides)
     core = spark.read.parquet(f"{out_dir}/listings_stream").drop("batch").join(records.select(*KEY, "src_index"), KEY)
     core = stash.put("stream_listings_core", brand_ops.apply_brand_map(core, bmap))
-    agg = stash.put("stream_product_agg", product_ops.product_aggregate(core))
-    listings = product_ops.flag_duplicates(core, agg).select(*LISTING_COLUMNS)
+    listings = product_ops.flag_duplicates(core, product_ops.first_positions(core)).select(*LISTING_COLUMNS)
     sinks.write_parquet(listings, f"{out_dir}/listings")
     return spark.read.parquet(f"{out_dir}/listings")
 

@@ -108,6 +108,13 @@ def test_exports_report_what_they_wrote_and_read_back_the_same(spark, tmp_path,
     assert (written.rows, written.columns) == (0, 1)
 
 
+def test_a_large_csv_table_is_not_one_file(spark, tmp_path):
+    table = spark.range(0, 2 * sinks.ROWS_PER_CSV_FILE + 1, 1, 1)
+    assert sinks.write_csv(table, str(tmp_path / "t")).rows == table.count()
+    assert len(list((tmp_path / "t").glob("*.csv"))) == 3
+    assert sinks.read_csv(spark, str(tmp_path / "t"), table.schema).agg(F.count_distinct("id")).first()[0] == table.count()
+
+
 def test_a_fingerprint_ignores_order_and_sees_every_change(spark):
     rows = [(1, "a", None), (1, None, "a"), (2, "b", "c"), (2, "b", "c")]
     mark = lambda r: table_fingerprint(spark.createDataFrame(r, "i int, x string, y string"), "t").first()["fingerprint"]

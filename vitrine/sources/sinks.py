@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+ROWS_PER_CSV_FILE = 50_000  # a field may hold line breaks, so a reader takes a CSV file as a whole
+
+
 @dataclass(frozen=True)
 class Written:
     """What a writer has written, counted on the way."""
@@ -42,13 +45,16 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def write_csv(df: DataFrame, path: str) -> Written:
-    """CSV with a header; array columns become JSON text, NULL an empty field; outer white space stays."""
+    """CSV with a header; array columns become JSON text, NULL an empty field; outer white space stays.
+
+    A large table gets more files, not larger ones: one task reads each of them.
+    """
     cols = [
         F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)) else F.col(f.name)
         for f in df.schema.fields
     ]
     counted, seen = _counted(df.select(*cols))
-    counted.write.mode("overwrite").option("header", True).option("escape", '"').option(
+    counted.write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_CSV_FILE).option("header", True).option("escape", '"').option(
         "nullValue", ""
     ).option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     return Written(path, seen.get["rows"], len(cols))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from tests.conftest import listing, make_data_dir
+from vitrine.plans import streaming_jobs
 from vitrine.plans.catalog import catalog
 from vitrine.streaming import snapshots
 
@@ -29,3 +30,10 @@ def test_history_grows_by_landing_day(spark, tmp_path, data_root):
     day = {r[0]: r for r in at_once if str(r[1]) == "2025-09-05"}
     assert {p: r[14] for p, r in day.items()} == {"P0": 2, "P1": 1} and sum(r[14] for r in at_once) == 5
     assert snapshots.add_landing_days(spark, listings.limit(0), str(tmp_path / "none")).count() == 0
+
+
+def test_history_stores_no_texts(spark, tmp_path, data_root):
+    folder = make_data_dir(spark, tmp_path, data_root, [listing(1), listing(2, pid="P1")])
+    assert streaming_jobs.build_snapshot_facts(spark, folder).count() == 2
+    stored = spark.read.parquet(catalog(spark, folder).stash.path("listings_by_day")).columns
+    assert not {"description", "title", "url"} & set(stored)

@@ -32,6 +32,6 @@ def incremental_products_upsert(spark: SparkSession, data_dir: str) -> DataFrame
 def build_snapshot_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price, rating and stock history of every product, grown landing day by landing day."""
     c = catalog(spark, data_dir)
-    needed = ["src_file", "src_index", "product_id", "snapshot_date", "crawled_at", "description", *snapshots.DAY_VALUES]
+    needed = ["src_file", "src_index", "product_id", "snapshot_date", "crawled_at", "has_no_description", *snapshots.DAY_VALUES]
     by_day = c.stash.put("listings_by_day", c.listings.select(needed), partition_by=["snapshot_date"])  # so that a landing day reads only the days it touches
     return snapshots.add_landing_days(spark, by_day, c.stash.path("out/snapshot_facts"))

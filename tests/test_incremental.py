@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.conftest import listing, make_data_dir
 from vitrine.plans import etl, streaming_jobs
 from vitrine.plans.catalog import CatalogBuild
-from vitrine.streaming import upsert
+from vitrine.streaming import ingest, upsert
 
 
 @pytest.fixture(scope="module")
@@ -80,11 +82,18 @@ def test_stream_equals_batch_listings(spark, folder, tmp_path):
     streamed = streaming_jobs.ingest_stream(spark, folder, out)
     cols = c.listings.columns
     assert _rows(streamed.select(cols), cols) == _rows(c.listings, cols)
-    from vitrine.streaming import ingest
-
     q = ingest.quarantine(spark, out)
     assert _rows(q, ["src_file", "line_no", "reason", "record"]) == _rows(
         etl.validate_ops.rejects(c.validated), ["src_file", "line_no", "reason", "record"])
     # a second run resumes from the checkpoint: nothing new, nothing written twice
     again = streaming_jobs.ingest_stream(spark, folder, out)
     assert again.count() == c.listings.count()
+
+
+def test_small_landing_files_share_a_batch(spark, folder, tmp_path):
+    c, lines, out = CatalogBuild(spark, folder), str(tmp_path / "lines"), str(tmp_path / "stream")
+    spark.read.parquet(f"{folder}/crawl_records.parquet").repartition(5, "line_no").write.parquet(lines)
+    ingest.run_stream(spark, lines, out, c.rules)
+    assert [d for d in os.listdir(f"{out}/staged_raw") if d.startswith("batch=")] == ["batch=0"]
+    cols = c.listings.columns
+    assert _rows(ingest.settle(spark, out, c.rules, 4, c.stash).select(cols), cols) == _rows(c.listings, cols)

@@ -50,6 +50,16 @@ def test_token_counts_equal_the_library_at_every_prefix(spark, tokenizer):
     assert all((stored[i][-1] if stored[i] else 0) == count(t) for i, t in enumerate(texts))
 
 
+def test_words_before_any_punctuation_are_encoded_together(tokenizer, monkeypatch):
+    singly = []
+    learn_each = WordEncoder._learn_each
+    monkeypatch.setattr(WordEncoder, "_learn_each", lambda self, texts: (singly.extend(texts), learn_each(self, texts))[1])
+    chunks = ["river;", "stone)", "café'", "lamp:", "Σίσυφοσ", "ΟΔΟΣ", "İstanbul!", "house", "house", "#1", "o'clock", "..."]
+    encoder = WordEncoder(tokenizer_file())
+    assert encoder.encode(chunks) == [np.array(tokenizer.encode(c, add_special_tokens=False).ids, "<u4").tobytes() for c in chunks]
+    assert not {"river;", "stone)", "café'", "lamp:"} & set(singly)
+
+
 def test_packing_places_every_token_once(spark, tokenizer):
     texts = [*ODD, *(prose(i, 10 * i) for i in range(60)), prose(1, 3000), prose(1, 3000)]
     rows = packing.pack(documents(spark, texts).repartition(3), tokenizer_file(), capacity=256).toPandas()

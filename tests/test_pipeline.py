@@ -10,7 +10,8 @@ import json
 import pytest
 
 from tests.conftest import DROP, listing, listing_id, make_data_dir
-from vitrine.operators.brands import build_brand_map
+from vitrine.operators import clean, profiling
+from vitrine.operators.brands import brand_seller_vocabulary, build_brand_map
 from vitrine.plans import etl, quality
 from vitrine.plans.catalog import CatalogBuild
 
@@ -99,3 +100,15 @@ def test_choosing_the_best_listing_moves_no_texts(spark, build):
     assert fresh.products.count() == build.products.count()
     stored = {name: spark.read.parquet(fresh.stash.path(name)).schema.simpleString() for name in fresh.stash._written}
     assert {name for name, schema in stored.items() if "description:" in schema} == {"listings_core", "listings", "products"}
+
+
+def test_records_are_stored_as_text_and_parsed_once_by_each_reader(spark, build):
+    assert build.records.count() and "variant" not in spark.read.parquet(build.stash.path("records")).schema.simpleString()
+    readers = {
+        "listings": clean.listing_frame(build.validated.filter("accepted"), build.rules),
+        "vocabulary": brand_seller_vocabulary(build.objects()),
+        "attribute keys": clean.attribute_key_mapping(build.validated.filter("accepted"), build.rules),
+        "fields": profiling.raw_fields(build.objects()),
+    }
+    parsed = {name: df._jdf.queryExecution().optimizedPlan().toString().count("parseJson(") for name, df in readers.items()}
+    assert parsed == dict.fromkeys(readers, 1)

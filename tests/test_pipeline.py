@@ -112,3 +112,7 @@ def test_records_are_stored_as_text_and_parsed_once_by_each_reader(spark, build)
     }
     parsed = {name: df._jdf.queryExecution().optimizedPlan().toString().count("parseJson(") for name, df in readers.items()}
     assert parsed == dict.fromkeys(readers, 1)
+
+
+def test_marking_listings_moves_no_attribute_lists(spark, build):
+    assert build.listings.count() and "attrs" not in spark.read.parquet(build.stash.path("listings")).columns

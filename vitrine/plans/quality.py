@@ -73,7 +73,7 @@ def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     carried = [name for name in product_ops.PRODUCT_COLUMNS if name in c.listings.columns]
     values = [
         q.same_values("listings hold what cleaning the records gives", cleaned.drop("attrs"), c.listings_wide),
-        q.same_values("attributes hold what the listings hold", clean_ops.attribute_rows(c.listings_wide), c.attributes),
+        q.same_values("attributes hold what the listings hold", clean_ops.attribute_rows(c.listings_core), c.attributes),
         q.same_values("products hold the values of their best listings", c.listings.join(winners, ["src_file", "line_no"]).select(carried), c.products),
         q.same_values("the product dimension holds the products' values", c.products.select("product_id", "title", "description", "channel", "n_listings"), c.dim_product),
     ]
